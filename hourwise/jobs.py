@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans import cost_series as cost_plan
+from hourwise.plans import features as fe
+from hourwise.plans import reports as rp
 from hourwise.session import prepare_session, work_dir
 from hourwise.sources.tables import read_table
 
@@ -48,3 +51,123 @@ def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _series(spark, data_dir)
     active = alerts_plan.budget_alert_job(series, read_table(spark, data_dir, "alert_dismissals"))
     return alerts_plan.alert_totals(series, active)
+
+
+_SK = ["series_id", "ts"]
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_lags(_series(spark, data_dir)).select(*_SK, *fe.lag_names(fe.LONG_LAGS))
+
+
+def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_rolling(_series(spark, data_dir)).select(*_SK, *fe.roll_names(fe.LONG_WINDOWS))
+
+
+def ewma_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_ewma(_series(spark, data_dir)).select(*_SK, *fe.EWMA_NAMES)
+
+
+def log_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_log_lags(_series(spark, data_dir)).select(*_SK, *fe.LOG_LAG_NAMES)
+
+
+def cost_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_deltas(_series(spark, data_dir)).select(
+        *_SK, "cost_delta_1h", "cost_delta_2h", "cost_delta_24h", "cost_accel_1h")
+
+
+def current_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = fe.with_current_observation(fe.with_ewma(_series(spark, data_dir), spans=(6,)))
+    return df.select(*_SK, "lag_cost_0h", "lag_log_cost_0h", "lag_cost_1h_sq", "ar_residual_0h")
+
+
+def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_range_position(_series(spark, data_dir)).select(*_SK, "cost_pctile_24h")
+
+
+def lag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.with_lag_ratios(_series(spark, data_dir)).select(*_SK, "lag_ratio_1h_6h", "lag_pct_of_3h_max")
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap filling shown on the lag columns."""
+    names = fe.lag_names(fe.LONG_LAGS)
+    return fe.fill_gaps(fe.with_lags(_series(spark, data_dir)), names).select(*_SK, *names)
+
+
+def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.feature_matrix(_series(spark, data_dir), long=True)
+
+
+def feature_matrix_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.feature_matrix(_series(spark, data_dir), long=False)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.calendar_features(_series(spark, data_dir))
+
+
+def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.load_factor_table(_series(spark, data_dir))
+
+
+def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.horizon_targets(_series(spark, data_dir)).select("series_id", "ts", "horizon", "target", "label")
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.chronological_split(fe.horizon_targets(_series(spark, data_dir))).select(
+        "series_id", "ts", "horizon", "row_no", "split")
+
+
+# ---- reports over the history and the weekly stand-in forecast ------------------------------------------
+
+def _naive(spark: SparkSession, data_dir: str):
+    series = _series(spark, data_dir)
+    return series, alerts_plan.weekly_naive_forecast(series)
+
+
+def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.history_stats(_series(spark, data_dir))
+
+
+def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    series, fc = _naive(spark, data_dir)
+    return rp.forecast_summary(fc, alerts_plan.budget_threshold(series), hours=24)
+
+
+def provider_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.provider_comparison(_naive(spark, data_dir)[1], hours=48)
+
+
+def hourly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.hourly_comparison(_naive(spark, data_dir)[1])
+
+
+def forecast_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.forecast_union(_naive(spark, data_dir)[1])
+
+
+def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    series, fc = _naive(spark, data_dir)
+    return rp.forecast_timeline(series, fc, alerts_plan.budget_threshold(series))
+
+
+def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the combined forecast as CSV with a header and returns the files read back."""
+    path = work_dir(spark, "forecast_csv")
+    rp.write_forecast_csv(_naive(spark, data_dir)[1], path)
+    return rp.read_forecast_csv(spark, path)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.forecast_accuracy(rp.weekly_naive_scored(_series(spark, data_dir)))
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.baseline_comparison(spark, rp.weekly_naive_scored(_series(spark, data_dir)))
+
+
+def variance_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.variance_budget(_series(spark, data_dir))
