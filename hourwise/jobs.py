@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans import cost_series as cost_plan
 from hourwise.plans import features as fe
+from hourwise.plans import pricing as pr
 from hourwise.plans import reports as rp
+from hourwise.plans import usage as us
+from hourwise.plans import validation as va
+from hourwise.sources import catalogs as cat
 from hourwise.session import prepare_session, work_dir
-from hourwise.sources.tables import read_table
+from hourwise.sources.tables import read_table, read_table_or_empty
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +175,81 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.variance_budget(_series(spark, data_dir))
+
+
+# ---- catalogs, rates and usage ----------------------------------------------------------------------------
+
+def _catalogs(spark: SparkSession, data_dir: str):
+    prepare_session(spark)
+    return (read_table_or_empty(spark, data_dir, "aws_products"),
+            read_table_or_empty(spark, data_dir, "azure_prices"))
+
+
+def aws_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.aws_catalog_flatten(_catalogs(spark, data_dir)[0])
+
+
+def azure_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.azure_catalog_flatten(_catalogs(spark, data_dir)[1])
+
+
+def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.catalog_counts(*_catalogs(spark, data_dir))
+
+
+def _rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.rate_card(*_catalogs(spark, data_dir))
+
+
+def rate_card_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-row rate card, published to the shared folder and read back."""
+    path = work_dir(spark, "rate_card")
+    _rate_card(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*pr.RATE_CARD_COLUMNS)
+
+
+def _rates(spark: SparkSession, data_dir: str) -> dict:
+    return pr.collect_rates(_rate_card(spark, data_dir))
+
+
+def provider_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.provider_reprice(_series(spark, data_dir), _rates(spark, data_dir))
+
+
+def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, data_dir, "usage_samples")
+
+
+def usage_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned usage table, published to the shared folder and read back."""
+    rows = us.usage_trace_ingest(_usage(spark, data_dir))
+    path = work_dir(spark, "usage_clean")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("sample_id", "series_id", "start_time", "hour_index", "ts",
+                                           "cpu_usage", "memory_usage")
+
+
+def sanitize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return us.sanitize_numeric(_usage(spark, data_dir))
+
+
+def trace_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return us.trace_sample(_usage(spark, data_dir))
+
+
+def usage_priced_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return us.usage_priced_cost(us.usage_trace_ingest(_usage(spark, data_dir)), _rates(spark, data_dir))
+
+
+# ---- request validation -------------------------------------------------------------------------------------
+
+def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return va.validate_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
+
+
+def validate_action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return va.validate_action_requests(read_table(spark, data_dir, "action_requests")).select(
+        "request_id", "kind", "current_cost", "provider", "scale_factor", "hours", "error")
