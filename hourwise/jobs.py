@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans import cost_series as cost_plan
+from hourwise.plans import explain as ex
+from hourwise.plans import forecast as fc
 from hourwise.plans import features as fe
 from hourwise.plans import pricing as pr
 from hourwise.plans import reports as rp
 from hourwise.plans import usage as us
 from hourwise.plans import validation as va
 from hourwise.sources import catalogs as cat
+from hourwise.sources import model_store as ms
 from hourwise.session import prepare_session, work_dir
 from hourwise.sources.tables import read_table, read_table_or_empty
 
@@ -253,3 +256,59 @@ def validate_action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return va.validate_action_requests(read_table(spark, data_dir, "action_requests")).select(
         "request_id", "kind", "current_cost", "provider", "scale_factor", "hours", "error")
+
+
+# ---- saved models: store, selection, scoring and explanations -------------------------------------------
+
+def _models(spark: SparkSession, data_dir: str):
+    prepare_session(spark)
+    return read_table(spark, data_dir, "forecast_models"), read_table(spark, data_dir, "model_trees")
+
+
+def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves every model and its nodes to a store partitioned by horizon, quantile and version, reloads, checks."""
+    models, nodes = _models(spark, data_dir)
+    store = work_dir(spark, "model_store")
+    ms.save_models(models, nodes, store)
+    back_models, back_nodes = ms.load_models(spark, store)
+    if not (ms.same_rows(models, back_models) and ms.same_rows(nodes, back_nodes)):
+        raise RuntimeError("the reloaded model store differs from the saved models")
+    return ms.model_summary(back_models, back_nodes)
+
+
+def model_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.model_latest(_models(spark, data_dir)[0])
+
+
+def direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.direct_forecast(_series(spark, data_dir), *_models(spark, data_dir))
+
+
+def _scales(spark: SparkSession, data_dir: str) -> dict:
+    return pr.price_scale(_rates(spark, data_dir))
+
+
+def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir))
+    return paths.select("series_id", "provider", "hour_ahead", "ts", "predicted_cost")
+
+
+def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir),
+                                 with_bands=True)
+
+
+def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.feature_attributions(_series(spark, data_dir), *_models(spark, data_dir))
+
+
+def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.top_attributions(feature_attributions(spark, data_dir))
+
+
+def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.explanation_text(top_attributions(spark, data_dir))
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.global_importance(feature_attributions(spark, data_dir))

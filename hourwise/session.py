@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -22,14 +23,40 @@ _SQL_SETTINGS = {
 }
 
 
+_SHIPPED: set = set()
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC clock and adaptive execution."""
+    """Pin the settings every job relies on (UTC clock, adaptive execution) and ship the package."""
     for key, value in _SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (Arrow-batched steps run there).
+
+    The package is zipped once per Spark context and added with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="hourwise-pkg-"), "hourwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a private one only if none is set."""
     sc = spark.sparkContext
