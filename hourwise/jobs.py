@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans import cost_series as cost_plan
+from hourwise.plans import decisions as dc
 from hourwise.plans import explain as ex
 from hourwise.plans import forecast as fc
 from hourwise.plans import features as fe
@@ -312,3 +313,72 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.global_importance(feature_attributions(spark, data_dir))
+
+
+# ---- decisions --------------------------------------------------------------------------------------------
+
+def _policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, data_dir, "policy_weights")
+
+
+def decision_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.decision_state(_series(spark, data_dir))
+
+
+def action_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.action_values(dc.decision_state(_series(spark, data_dir)), _policy(spark, data_dir))
+
+
+def select_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.select_action(action_values(spark, data_dir))
+
+
+def _costed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.costed_steps(read_table(spark, data_dir, "scaling_actions"), _series(spark, data_dir))
+
+
+def action_log_costing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _costed(spark, data_dir).select(*dc.COSTED_COLUMNS)
+
+
+def decision_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.decision_rewards(_costed(spark, data_dir))
+
+
+def episode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.episode_windows(_series(spark, data_dir))
+
+
+def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.backtest_summary(_costed(spark, data_dir))
+
+
+def policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.policy_evaluation(dc.rewarded_steps(_costed(spark, data_dir)))
+
+
+def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.learning_curves(dc.rewarded_steps(_costed(spark, data_dir)))
+
+
+def alert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = _series(spark, data_dir)
+    forecast = alerts_plan.weekly_naive_forecast(series)
+    active = alerts_plan.budget_alerts(forecast, alerts_plan.budget_threshold(series),
+                                       read_table(spark, data_dir, "alert_dismissals"), unrounded=True)
+    return dc.alert_actions(active, forecast, _policy(spark, data_dir), alerts_plan.AS_OF)
+
+
+def _action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return va.validate_action_requests(read_table(spark, data_dir, "action_requests"))
+
+
+def action_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.action_recommendations(_action_requests(spark, data_dir), _series(spark, data_dir),
+                                     _policy(spark, data_dir))
+
+
+def policy_simulation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.policy_simulation(_action_requests(spark, data_dir), _series(spark, data_dir), _policy(spark, data_dir))
