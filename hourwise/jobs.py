@@ -108,7 +108,8 @@ def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.feature_matrix(_series(spark, data_dir), long=True)
 
 
-def feature_matrix_short(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60-column short-horizon feature set per series-hour."""
     return fe.feature_matrix(_series(spark, data_dir), long=False)
 
 

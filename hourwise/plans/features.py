@@ -224,3 +224,63 @@ def load_factor_table(series: DataFrame) -> DataFrame:
     return with_load_factor(series.select("series_id", "ts"), with_parts=True).select(
         "series_id", "ts", "diurnal_log", "weekly_log", "load_factor", "cpu_usage", "memory_usage")
 
+
+
+# DuckDB statements over a ``cost_series`` view of the hourly series.
+_W = "PARTITION BY series_id ORDER BY hour"
+
+LAG_FEATURES_SQL = ("SELECT series_id, ts, "
+                    + ", ".join(f"lag(cost, {k}) OVER ({_W}) AS lag_cost_{k}h" for k in LONG_LAGS)
+                    + " FROM cost_series")
+
+ROLLING_STATS_SQL = ("SELECT series_id, ts, " + ", ".join(
+    f"avg(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) "
+    f"AS roll_mean_{w}h, "
+    f"coalesce(stddev_samp(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN {w} PRECEDING "
+    f"AND 1 PRECEDING), 0) AS roll_std_{w}h, "
+    f"min(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) "
+    f"AS roll_min_{w}h, "
+    f"max(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) "
+    f"AS roll_max_{w}h" for w in LONG_WINDOWS) + " FROM cost_series")
+
+LOG_LAGS_SQL = f"""
+SELECT series_id, ts,
+  CASE WHEN coalesce(lag(cost, 1) OVER ({_W}), m) > -1 THEN ln(1 + coalesce(lag(cost, 1) OVER ({_W}), m)) END
+    AS lag_log_cost_1h,
+  CASE WHEN coalesce(lag(cost, 24) OVER ({_W}), m) > -1 THEN ln(1 + coalesce(lag(cost, 24) OVER ({_W}), m)) END
+    AS lag_log_cost_24h
+FROM (SELECT *, median(cost) OVER (PARTITION BY series_id) AS m FROM cost_series)
+"""
+
+COST_DELTAS_SQL = f"""
+SELECT series_id, ts, l1 - l2 AS cost_delta_1h, l1 - l3 AS cost_delta_2h, l1 - l25 AS cost_delta_24h,
+       l1 - 2 * l2 + l3 AS cost_accel_1h
+FROM (SELECT series_id, ts, lag(cost, 1) OVER ({_W}) AS l1, lag(cost, 2) OVER ({_W}) AS l2,
+             lag(cost, 3) OVER ({_W}) AS l3, lag(cost, 25) OVER ({_W}) AS l25 FROM cost_series)
+"""
+
+RANGE_POSITION_SQL = """
+SELECT series_id, ts,
+  CASE WHEN n < 6 THEN 0.5
+       ELSE least(greatest((cost - lo) / CASE WHEN hi - lo = 0 THEN 1e-6 ELSE hi - lo END, 0), 1) END
+    AS cost_pctile_24h
+FROM (SELECT series_id, ts, cost,
+        min(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS lo,
+        max(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS hi,
+        count(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS n
+      FROM cost_series)
+"""
+
+HORIZON_TARGETS_SQL = """
+SELECT a.series_id, a.ts, CAST(h.horizon AS INTEGER) AS horizon, b.cost AS target,
+       CASE WHEN b.cost > -1 THEN ln(1 + b.cost) END AS label
+FROM cost_series a, (VALUES (1), (6), (24), (48)) h(horizon), cost_series b
+WHERE b.series_id = a.series_id AND b.hour = a.hour + h.horizon
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT series_id, ts, horizon, CAST(row_no AS INTEGER) AS row_no,
+       CASE WHEN row_no <= floor(n * 0.8) THEN 'train' ELSE 'test' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY series_id, horizon ORDER BY ts) AS row_no,
+             count(*) OVER (PARTITION BY series_id, horizon) AS n FROM ({HORIZON_TARGETS_SQL}))
+"""

@@ -217,3 +217,31 @@ def variance_budget(series: DataFrame) -> DataFrame:
     return agg.select("series_id", "n_hours", "total_var", "diurnal_var", "weekly_var", "trend_var", "ar_coef",
                       "ar_var", F.when(F.col("total_var") > 0, ceiling).alias("ceiling"))
 
+
+
+# DuckDB statements over ``cost_series`` and the stand-in forecast as ``forecast``.
+HISTORY_STATS_SQL = """
+SELECT series_id, count(*) AS n, round(min(cost), 4) AS min_cost, round(max(cost), 4) AS max_cost,
+       round(avg(cost), 4) AS mean_cost, round(stddev_pop(cost), 4) AS std_cost,
+       round(quantile_cont(cost, 0.9), 4) AS budget
+FROM cost_series WHERE hour >= 1984 GROUP BY series_id
+"""
+
+FORECAST_UNION_SQL = """
+SELECT series_id, CAST(row_number() OVER (PARTITION BY series_id ORDER BY provider, ts) AS INTEGER) AS row_no,
+       provider, CAST(row_number() OVER (PARTITION BY series_id, provider ORDER BY ts) AS INTEGER) AS hour_ahead,
+       ts AS timestamp, predicted_cost
+FROM forecast
+"""
+
+HOURLY_COMPARISON_SQL = """
+SELECT series_id, hour_ahead, ts, max(predicted_cost) FILTER (provider = 'aws') AS aws_cost,
+       max(predicted_cost) FILTER (provider = 'azure') AS azure_cost,
+       max(predicted_cost) FILTER (provider = 'aws') < max(predicted_cost) FILTER (provider = 'azure') AS aws_cheaper
+FROM forecast GROUP BY series_id, hour_ahead, ts
+UNION ALL
+SELECT series_id, NULL, NULL,
+       CAST(sum(CAST(predicted_cost AS DECIMAL(38,18))) FILTER (provider = 'aws') AS DOUBLE),
+       CAST(sum(CAST(predicted_cost AS DECIMAL(38,18))) FILTER (provider = 'azure') AS DOUBLE), NULL
+FROM forecast GROUP BY series_id
+"""

@@ -90,3 +90,37 @@ def _norm(rows, digits):
             return tuple(fix(x) for x in v)
         return v
     return sorted((tuple(fix(v) for v in r) for r in rows), key=repr)
+
+
+def assert_same(df, con, sql, cols, tol=1e-9):
+    """Spark result and DuckDB statement hold the same rows; floats compared with a tolerance."""
+    import datetime
+    import math
+
+    def norm(v):
+        if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+            return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if isinstance(v, list):
+            return tuple(v)
+        return v
+
+    got = [tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    exp = [tuple(norm(v) for v in r) for r in con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()]
+    assert len(got) == len(exp)
+    keys = [i for i, v in enumerate(got[0] if got else []) if not isinstance(v, float)]
+
+    def key(r):
+        return repr(tuple(r[i] for i in keys))
+    got.sort(key=key)
+    exp.sort(key=key)
+    for g, e in zip(got, exp):
+        for a, b in zip(g, e):
+            if isinstance(a, float) or isinstance(b, float):
+                if a is None or b is None:
+                    assert a is b, (g, e)
+                elif math.isnan(a) or math.isnan(b):
+                    assert math.isnan(a) and math.isnan(b), (g, e)
+                else:
+                    assert math.isclose(a, float(b), rel_tol=tol, abs_tol=tol), (g, e)
+            else:
+                assert a == b, (g, e)
