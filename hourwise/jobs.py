@@ -8,6 +8,7 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from hourwise.plans import alerts as alerts_plan
@@ -18,10 +19,12 @@ from hourwise.plans import forecast as fc
 from hourwise.plans import features as fe
 from hourwise.plans import pricing as pr
 from hourwise.plans import reports as rp
+from hourwise.plans import training as tr
 from hourwise.plans import usage as us
 from hourwise.plans import validation as va
 from hourwise.sources import catalogs as cat
 from hourwise.sources import model_store as ms
+from hourwise.operators.metrics import error_metrics
 from hourwise.session import prepare_session, work_dir
 from hourwise.sources.tables import read_table, read_table_or_empty
 
@@ -383,3 +386,64 @@ def action_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_simulation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dc.policy_simulation(_action_requests(spark, data_dir), _series(spark, data_dir), _policy(spark, data_dir))
+
+
+# ---- training --------------------------------------------------------------------------------------------
+
+def _training(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
+    return tr.training_table(_series(spark, data_dir), horizon).checkpoint()
+
+
+def train_point_model(spark: SparkSession, data_dir: str, horizon: int = 1,
+                      presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
+    """Fits the point model of one horizon, saves it to a model store and reports its test error."""
+    table = _training(spark, data_dir, horizon)
+    store = work_dir(spark, "trained_models")
+    _, _, info, test = tr.train_point(spark, table, horizon, presets, store, tr.new_version())
+    err = test.agg(F.avg(F.abs(F.col("target") - F.col("predicted"))).alias("mae"),
+                   (F.lit(100.0) * F.median(F.abs(F.col("target") - F.col("predicted"))
+                                            / F.greatest(F.col("target"), F.lit(1e-6)))).alias("mdape"))
+    return err.select(F.lit(horizon).cast("int").alias("horizon"), F.lit(info["n_trees"]).cast("int").alias("n_trees"),
+                      F.lit(info["n_train"]).cast("bigint").alias("n_train"), "mae", "mdape")
+
+
+def train_quantile_models(spark: SparkSession, data_dir: str, horizon: int = 1,
+                          presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
+    """Fits the 0.10 and 0.90 quantile models of one horizon and reports the share of actuals below each."""
+    table = _training(spark, data_dir, horizon)
+    store = work_dir(spark, "trained_models")
+    version = tr.new_version()
+    out = None
+    for q in (0.1, 0.9):
+        _, _, n_trees, test = tr.train_band(spark, table, horizon, q, presets, store, version)
+        part = test.agg(F.avg(F.when(F.col("target") < F.col("predicted"), 1.0).otherwise(0.0)).alias("below_share"))
+        part = part.select(F.lit(horizon).cast("int").alias("horizon"), F.lit(q).alias("quantile"),
+                           F.lit(n_trees).cast("int").alias("n_trees"), "below_share").checkpoint()
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def train_forecast_models(spark: SparkSession, data_dir: str, presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
+    """Trains 4 horizons x 3 quantiles from one cached feature table, saves them and reports test metrics."""
+    series = _series(spark, data_dir)
+    shared = fe.feature_table(series).checkpoint()
+    store = work_dir(spark, "trained_models")
+    version = tr.new_version()
+    out = None
+    for h in fe.HORIZONS:
+        table = tr.training_table_from(shared, h).checkpoint()
+        _, _, info, point = tr.train_point(spark, table, h, presets, store, version)
+        bands = []
+        for q in (0.1, 0.9):
+            bands.append(tr.train_band(spark, table, h, q, presets, store, version)[3])
+        scored = (point.alias("p")
+                  .join(bands[0].select("series_id", "ts", F.col("predicted").alias("lower")), ["series_id", "ts"])
+                  .join(bands[1].select("series_id", "ts", F.col("predicted").alias("upper")), ["series_id", "ts"])
+                  .select("series_id", F.lit(h).alias("horizon"), F.col("target").alias("actual"), "predicted",
+                          "lower", "upper"))
+        metrics = error_metrics(scored, ["horizon"]).withColumnRenamed("n", "n_test")
+        row = metrics.select(F.col("horizon").cast("int"), F.lit(info["n_train"]).cast("bigint").alias("n_train"),
+                             F.col("n_test").cast("bigint"), "mae", "rmse", "r2", "r2_log", "mdape", "rmsle",
+                             "coverage", "avg_width").checkpoint()
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -115,8 +115,14 @@ def ewma_columns_frame(df: DataFrame, value: str, keys: Sequence[str], order: st
 
 
 def fill_forward_backward(cols: Iterable[str], keys: Sequence[str], order: str) -> dict:
-    """Nulls take the nearest earlier non-null value, then the nearest later one."""
+    """Nulls take the nearest earlier non-null value, then the nearest later one.
+
+    After the forward fill only leading nulls remain, and the nearest later value of
+    a leading null is the first non-null value of the partition. That value comes
+    from one whole-partition frame, evaluated once per partition, instead of a
+    frame running to the partition end, which would be re-evaluated for every row.
+    """
     fwd = ordered(keys, order).rowsBetween(UNBOUNDED_PRECEDING, 0)
-    bwd = ordered(keys, order).rowsBetween(0, UNBOUNDED_FOLLOWING)
-    return {c: F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(bwd))
+    everything = ordered(keys, order).rowsBetween(UNBOUNDED_PRECEDING, UNBOUNDED_FOLLOWING)
+    return {c: F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(everything))
             for c in cols}
