@@ -20,6 +20,7 @@ from hourwise.plans import features as fe
 from hourwise.plans import pricing as pr
 from hourwise.plans import reports as rp
 from hourwise.plans import training as tr
+from hourwise.plans import upsert as up
 from hourwise.plans import usage as us
 from hourwise.plans import validation as va
 from hourwise.sources import catalogs as cat
@@ -447,3 +448,11 @@ def train_forecast_models(spark: SparkSession, data_dir: str, presets: dict = tr
                              "coverage", "avg_width").checkpoint()
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def cost_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges billing lines day by day into a stored series table and returns the table after the last day."""
+    prepare_session(spark)
+    store = up.CostSeriesStore(work_dir(spark, "cost_series_store"))
+    store.merge_by_day(spark, read_table(spark, data_dir, "cost_records"))
+    return store.read_series(spark)
