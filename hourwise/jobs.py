@@ -456,3 +456,49 @@ def cost_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = up.CostSeriesStore(work_dir(spark, "cost_series_store"))
     store.merge_by_day(spark, read_table(spark, data_dir, "cost_records"))
     return store.read_series(spark)
+
+
+def transition_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged steps paired with their next state and one-step Bellman target under the newest policy."""
+    return dc.transition_targets(dc.rewarded_steps(_costed(spark, data_dir)), _policy(spark, data_dir))
+
+
+def fit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted Q-iteration on the logged transitions, starting from the newest policy; returns the new weights."""
+    weights = _policy(spark, data_dir)
+    _, initial = dc.newest_policy(weights)
+    trans = dc.transition_table(dc.rewarded_steps(_costed(spark, data_dir)))
+    if "logged_at" in trans.columns:
+        trans = dc.latest_rows(trans, "logged_at", dc.REPLAY_SIZE)
+    store = work_dir(spark, "policy_rounds")
+    policy, _ = dc.fit_policy(trans, initial, store=store)
+    return dc.policy_rows(spark, policy, "fitted_from_log")
+
+
+def policy_training_job(spark: SparkSession, data_dir: str, episodes: int = 10, rounds: int = dc.FIT_ROUNDS) -> DataFrame:
+    """Learns a policy from random-action episodes of every series and evaluates it greedily on held-out episodes.
+
+    One row per fitting round with its Bellman error, then the greedy policy's mean cost, reward and saving
+    against the fixed baseline on held-out episodes, beside a random policy's. The fitted weights are saved
+    under the shared folder.
+    """
+    series = _series(spark, data_dir)
+    weights = _policy(spark, data_dir)
+    _, initial = dc.newest_policy(weights)
+    train_eps = dc.episode_windows(series, episodes=episodes, seed=101)
+    log = dc.random_action_log(train_eps)
+    trans = dc.transition_table(dc.rewarded_steps(dc.costed_steps(log, series)))
+    store = work_dir(spark, "trained_policy")
+    policy, stats = dc.fit_policy(trans, initial, rounds=rounds, store=store)
+    dc.policy_rows(spark, policy, "trained").write.mode("overwrite").parquet(store + "/final")
+    held_out = dc.episode_windows(series, episodes=episodes, seed=202)
+    greedy = dc.evaluate_greedy(held_out, series, policy).agg(F.avg("avg_cost"), F.avg("reward")).first()
+    rand_log = dc.random_action_log(held_out, seed=303)
+    rand = dc.episode_table(dc.rewarded_steps(dc.costed_steps(rand_log, series))).agg(
+        F.avg("avg_cost"), F.avg("reward")).first()
+    rows = [(s["round"], s["n_transitions"], s["bellman_mse"], float(greedy[0]), float(greedy[1]),
+             float(rand[0]), float(rand[1]), 100.0 * (dc.BASELINE_COST - float(greedy[0])) / dc.BASELINE_COST)
+            for s in stats]
+    return spark.createDataFrame(rows, "round int, n_transitions bigint, bellman_mse double, greedy_avg_cost double, "
+                                       "greedy_reward double, random_avg_cost double, random_reward double, "
+                                       "greedy_vs_baseline_pct double")

@@ -11,6 +11,7 @@ than one episode in a task.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -193,7 +194,8 @@ def costed_steps(actions: DataFrame, series: DataFrame) -> DataFrame:
     Carries, beside the costing columns, the provider before each action and the
     next-three-hours mean and forecasts that rewards and states read.
     """
-    steps = actions.select("series_id", "episode_id", "step", "ts", "start_provider", "action_id").distinct()
+    extra = ["logged_at"] if "logged_at" in actions.columns else []
+    steps = actions.select("series_id", "episode_id", "step", "ts", "start_provider", "action_id", *extra).distinct()
     look = series_lookup(series)
     joined = steps.join(look.drop("hour"), ["series_id", "ts"], "left")
     item = F.struct("step", "ts", "action_id", "base_cost", "prev_base", "start_provider")
@@ -208,12 +210,13 @@ def costed_steps(actions: DataFrame, series: DataFrame) -> DataFrame:
                                F.aggregate("items", init, _replay_step)["out"].alias("out"))
     rows = replayed.select("episode_id", "series_id", F.explode("out").alias("r")).select(
         "episode_id", "series_id", "r.*")
-    keep = joined.select("episode_id", "step", "ts", "action_id", "start_provider", "next3_mean", "f1", "f3", "f6")
+    keep = joined.select("episode_id", "step", "ts", "action_id", "start_provider", "next3_mean", "f1", "f3", "f6",
+                         "prev_base", *(["logged_at"] if "logged_at" in joined.columns else []))
     out = rows.join(keep, ["episode_id", "step"])
     w = Window.partitionBy("episode_id").orderBy("step")
     return out.withColumns({
         "provider_before": F.coalesce(F.lag("provider", 1).over(w), F.col("start_provider")),
-        "prev_cost": F.lag("cost", 1).over(w)})
+        "prev_cost": F.coalesce(F.lag("cost", 1).over(w), F.col("prev_base"), F.lit(0.0))})
 
 
 def action_log_costing(actions: DataFrame, series: DataFrame) -> DataFrame:
@@ -484,3 +487,163 @@ def policy_simulation(requests: DataFrame, series: DataFrame, weights: DataFrame
         F.array_sort(F.collect_list(F.struct("_k", F.coalesce("cost", F.lit(0.0)).alias("c")))).alias("_b"))
     packed = packed.select("request_id", "_s", "provider", "hours", F.transform("_b", lambda e: e["c"]).alias("b"))
     return packed.mapInPandas(simulate_batches(w), SIM_SCHEMA)
+
+
+# ---- learning a policy from transitions -------------------------------------------------------------------
+
+REPLAY_SIZE = 50_000
+FIT_ROUNDS = 5
+RIDGE = 1e-3
+
+
+def step_state(prefix: str = "") -> Column:
+    """The state a logged step's action was taken in: previous cost, forecasts, the hour before, provider."""
+    cols = state_columns(F.col("prev_cost"), F.col("f1"), F.col("f3"), F.col("f6"),
+                         F.col("ts") - F.expr("INTERVAL 1 HOUR"), F.col("provider_before"))
+    return F.array(*[cols[c] for c in STATE_COLUMNS])
+
+
+def q_of_array(policy: dict, state: Column) -> list[Column]:
+    out = []
+    for a in range(len(ACTIONS)):
+        w = policy.get(a, {})
+        q = F.lit(float(w.get("bias", 0.0)))
+        for j, c in enumerate(STATE_COLUMNS):
+            if w.get(c):
+                q = q + F.lit(float(w[c])) * F.element_at(state, j + 1)
+        out.append(q)
+    return out
+
+
+def transition_table(rewarded: DataFrame) -> DataFrame:
+    """``state, action_id, reward, next_state, done`` per logged step; ``next_state`` is null at an episode's end."""
+    w = Window.partitionBy("episode_id").orderBy("step")
+    with_state = rewarded.withColumn("state", step_state())
+    cols = ["series_id", "episode_id", "step", "state", "action_id", "reward",
+            F.lead("state", 1).over(w).alias("next_state"), "done"]
+    if "logged_at" in rewarded.columns:
+        cols.append("logged_at")
+    return with_state.select(*cols)
+
+
+def latest_rows(df: DataFrame, time_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the latest ``time_col`` (ties broken by the remaining key columns).
+
+    Rows are counted per hour of ``time_col``; the small table of hourly counts gives
+    the hour where the newest ``n`` rows begin, and only that hour's rows are ranked.
+    """
+    hour = F.date_trunc("hour", time_col)
+    counts = df.groupBy(hour.alias("_h")).count()
+    newer = Window.orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = counts.select("_h", "count", F.coalesce(F.sum("count").over(newer), F.lit(0)).alias("_before"))
+    full = [r["_h"] for r in bounds.where(F.col("_before") + F.col("count") <= n).collect()]
+    edge = bounds.where((F.col("_before") < n) & (F.col("_before") + F.col("count") > n)).collect()
+    kept = df.where(hour.isin(full)) if full else df.limit(0)
+    if edge:
+        h, before = edge[0]["_h"], edge[0]["_before"]
+        w = Window.partitionBy(hour).orderBy(F.col(time_col).desc(), F.col("episode_id").desc(), F.col("step").desc())
+        part = df.where(hour == F.lit(h)).withColumn("_r", F.row_number().over(w)).where(
+            F.col("_r") <= n - before).drop("_r")
+        kept = kept.unionByName(part)
+    return kept
+
+
+def bellman_targets(trans: DataFrame, policy: dict, gamma: float = GAMMA) -> DataFrame:
+    qs = q_of_array(policy, F.col("next_state"))
+    boot = F.when(F.col("next_state").isNull() | F.col("done"), F.lit(0.0)).otherwise(F.greatest(*qs))
+    return trans.withColumn("target", F.col("reward") + F.lit(gamma) * boot)
+
+
+def transition_targets(rewarded: DataFrame, weights: DataFrame, keep: int = REPLAY_SIZE) -> DataFrame:
+    _, policy = newest_policy(weights)
+    trans = transition_table(rewarded)
+    if "logged_at" in trans.columns:
+        trans = latest_rows(trans, "logged_at", keep)
+    return bellman_targets(trans, policy).select("series_id", "episode_id", "step", "state", "action_id", "reward",
+                                                 "next_state", "done", "target")
+
+
+def _normal_equations(targets: DataFrame):
+    """Per action: sums of x x^T and x y with x = [1, state], from one grouped aggregation."""
+    k = len(STATE_COLUMNS) + 1
+    x = [F.lit(1.0)] + [F.element_at("state", j + 1) for j in range(len(STATE_COLUMNS))]
+    aggs = [F.count("*").alias("n")]
+    for i in range(k):
+        aggs.append(F.sum(x[i] * F.col("target")).alias(f"b{i}"))
+        for j in range(i, k):
+            aggs.append(F.sum(x[i] * x[j]).alias(f"a{i}_{j}"))
+    rows = targets.groupBy("action_id").agg(*aggs).collect()
+    out = {}
+    for r in rows:
+        a = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                a[i, j] = a[j, i] = r[f"a{i}_{j}"]
+        out[int(r["action_id"])] = (a, np.array([r[f"b{i}"] for i in range(k)]), r["n"])
+    return out
+
+
+def fit_policy(trans: DataFrame, initial: dict, rounds: int = FIT_ROUNDS, gamma: float = GAMMA,
+               ridge: float = RIDGE, store: str | None = None):
+    """Fitted Q-iteration with one linear model per action; returns (policy, per-round statistics).
+
+    The transition table is checkpointed once; each round recomputes the Bellman
+    targets from it with the previous round's weights (literals in the plan), solves
+    the per-action least squares from one aggregation, and, with ``store``, writes the
+    round's weights there.
+    """
+    trans = trans.select("state", "action_id", "reward", "next_state", "done").checkpoint()
+    policy, stats = initial, []
+    features = ["bias", *STATE_COLUMNS]
+    for k in range(rounds):
+        targets = bellman_targets(trans, policy, gamma)
+        eqs = _normal_equations(targets)
+        new = {}
+        for a in range(len(ACTIONS)):
+            if a not in eqs:
+                new[a] = dict(policy.get(a, {}))
+                continue
+            mat, vec, _ = eqs[a]
+            w = np.linalg.solve(mat + ridge * np.eye(len(vec)), vec)
+            new[a] = {f: float(v) for f, v in zip(features, w)}
+        fitted = F.element_at(F.array(*q_of_array(new, F.col("state"))), F.col("action_id") + 1)
+        mse = targets.agg(F.avg((fitted - F.col("target")) ** 2)).first()[0]
+        stats.append({"round": k + 1, "n_transitions": int(sum(e[2] for e in eqs.values())), "bellman_mse": mse})
+        policy = new
+        if store:
+            policy_rows(trans.sparkSession, policy, f"fitted_round_{k + 1}").write.mode("overwrite").parquet(
+                os.path.join(store, f"round={k + 1}"))
+    return policy, stats
+
+
+def policy_rows(spark, policy: dict, policy_id: str, version: str | None = None) -> DataFrame:
+    from datetime import datetime, timezone
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    version = version or now.strftime("%Y%m%d_%H%M%S")
+    rows = [(policy_id, version, now, a, f, float(w)) for a, ws in sorted(policy.items()) for f, w in sorted(ws.items())]
+    return spark.createDataFrame(rows, "policy_id string, version string, created_at timestamp, action_id int, "
+                                       "feature string, weight double")
+
+
+def random_action_log(episodes: DataFrame, seed: int = 23) -> DataFrame:
+    """A uniformly random action per episode step, shaped like the logged scaling actions."""
+    return episodes.select(
+        "series_id", F.xxhash64(F.lit(seed), "series_id", "episode_no").alias("episode_id"), "step", "ts",
+        "start_provider", F.floor(uniform(seed, "series_id", "episode_no", "step") * len(ACTIONS)).cast("int")
+        .alias("action_id"), F.col("ts").alias("logged_at"))
+
+
+def evaluate_greedy(episodes: DataFrame, series: DataFrame, policy: dict) -> DataFrame:
+    """Per episode: mean cost and total reward when the policy acts greedily from the episode start."""
+    starts = (episodes.groupBy("series_id", "episode_no", "start_provider")
+              .agg(F.min("ts").alias("first_ts"))
+              .select(F.xxhash64("series_id", "episode_no").alias("request_id"), "series_id",
+                      (F.col("first_ts") - F.expr("INTERVAL 1 HOUR")).alias("requested_at"),
+                      F.col("start_provider").alias("provider"), F.lit(EPISODE_STEPS).alias("hours")))
+    look = _request_hours(starts, F.sequence(F.lit(-SIM_BEFORE), F.lit(SIM_AFTER)))
+    look = look.join(series.select("series_id", F.col("ts").alias("_at"), "cost"), ["series_id", "_at"], "left")
+    packed = look.groupBy("request_id", "series_id", "_s", "provider", "hours").agg(
+        F.array_sort(F.collect_list(F.struct("_k", F.coalesce("cost", F.lit(0.0)).alias("c")))).alias("_b"))
+    packed = packed.select("request_id", "_s", "provider", "hours", F.transform("_b", lambda e: e["c"]).alias("b"))
+    steps = packed.mapInPandas(simulate_batches(policy_matrix(policy)), SIM_SCHEMA)
+    return steps.groupBy("request_id").agg(F.avg("cost").alias("avg_cost"), F.sum("reward").alias("reward"))
