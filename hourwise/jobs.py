@@ -502,3 +502,33 @@ def policy_training_job(spark: SparkSession, data_dir: str, episodes: int = 10,
     return spark.createDataFrame(rows, "round int, n_transitions bigint, bellman_mse double, greedy_avg_cost double, "
                                        "greedy_reward double, random_avg_cost double, random_reward double, "
                                        "greedy_vs_baseline_pct double")
+
+
+def seasonal_cost_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded scenario cost per series hour from seasonality, an AR(1) residual, rare spikes and noise."""
+    return fe.seasonal_cost_series(_series(spark, data_dir))
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving-form feature row per series from its last 200 costs, for the first hour after the span."""
+    return fc.serving_features(_series(spark, data_dir), alerts_plan.AS_OF)
+
+
+def _recursive_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir),
+                                 with_bands=True)
+
+
+def forecast_request_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid forecast request answered with the model forecast, fixed bands and a budget summary."""
+    prepare_session(spark)
+    requests = va.validate_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
+    series = _series(spark, data_dir)
+    paths = fc.fixed_bands(_recursive_bands(spark, data_dir).drop("lower", "upper"))
+    return fc.answer_forecast_requests(requests, paths, alerts_plan.budget_threshold(series))
+
+
+def provider_compare_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model forecasts of both providers per series, compared over 48 hours."""
+    paths = fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir))
+    return rp.provider_comparison(paths, hours=48)

@@ -284,3 +284,38 @@ SELECT series_id, ts, horizon, CAST(row_no AS INTEGER) AS row_no,
 FROM (SELECT *, row_number() OVER (PARTITION BY series_id, horizon ORDER BY ts) AS row_no,
              count(*) OVER (PARTITION BY series_id, horizon) AS n FROM ({HORIZON_TARGETS_SQL}))
 """
+
+
+# ---- scenario costs ----------------------------------------------------------------------------------------
+
+AR_COEF, AR_SIGMA, NOISE_SIGMA = 0.7, 0.12, 0.10
+SPIKE_PROB, SPIKE_RANGE = 0.01, (0.41, 0.92)
+SCENARIO_FLOOR = 0.05
+
+
+def seasonal_cost_series(series: DataFrame, seed: int = 42, ar_coef: float = AR_COEF, ar_sigma: float = AR_SIGMA,
+                         noise_sigma: float = NOISE_SIGMA, spikes: bool = True) -> DataFrame:
+    """A scenario cost for every hour: ``max(0.05, load_factor * exp(z + spike + noise))``.
+
+    ``z`` is an AR(1) residual, ``z[0] = 0`` and ``z[t] = 0.7 z[t-1] + N(0, 0.12)``, computed
+    with the same blocked prefix scan as the EWMA; draws come from seeded hashes of the
+    series and hour, so a recomputed partition draws the same values.
+    """
+    from hourwise.functions.draws import normal, uniform
+    from hourwise.operators.windows import linear_recurrences
+    first = F.row_number().over(ordered(KEYS, ORDER)) == 1
+    df = series.select("series_id", "ts", "hour", "cost").withColumn("_first", first)
+    shock = F.when(F.col("_first"), F.lit(0.0)).otherwise(F.lit(ar_sigma) * normal(seed, F.lit("ar"), "series_id",
+                                                                                      "hour"))
+    df = linear_recurrences(df.withColumn("_u", shock), KEYS, ORDER, [(F.col("_u"), ar_coef, "ar_residual")])
+    spike = F.lit(0.0)
+    if spikes:
+        hit = uniform(seed, F.lit("spike"), "series_id", "hour") < F.lit(SPIKE_PROB)
+        size = F.lit(SPIKE_RANGE[0]) + F.lit(SPIKE_RANGE[1] - SPIKE_RANGE[0]) * uniform(
+            seed, F.lit("size"), "series_id", "hour")
+        spike = F.when(hit, size).otherwise(F.lit(0.0))
+    noise = F.lit(noise_sigma) * normal(seed, F.lit("noise"), "series_id", "hour")
+    lf = load_factor(F.col("ts"))
+    return df.select("series_id", "ts", "hour", F.col("cost").alias("observed_cost"), lf.alias("load_factor"),
+                     "ar_residual", spike.alias("spike"), noise.alias("noise"),
+                     F.greatest(F.lit(SCENARIO_FLOOR), lf * F.exp(F.col("ar_residual") + spike + noise)).alias("cost"))

@@ -206,3 +206,54 @@ def fixed_bands(forecast: DataFrame, band: float = 0.15) -> DataFrame:
         "lower": F.round(F.col("predicted_cost") * F.lit(1 - band), 4),
         "upper": F.round(F.col("predicted_cost") * F.lit(1 + band), 4)})
 
+
+
+# ---- serving-form features -------------------------------------------------------------------------------
+
+def serving_features(series: DataFrame, target_ts: str, rows: int = recursion.SERVING_HISTORY) -> DataFrame:
+    """One serving-form feature row per series from its last ``rows`` costs, for the hour ``target_ts``."""
+    hist = (series.withColumn("_desc", F.row_number().over(Window.partitionBy(*fe.KEYS).orderBy(F.col("hour").desc())))
+            .where(F.col("_desc") <= rows)
+            .groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("hour", "cost"))).alias("_h"))
+            .select("series_id", F.transform("_h", lambda x: x["cost"]).alias("history")))
+    names = fe.SHORT_FEATURES
+    schema = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("ts", T.TimestampType())]
+                          + [T.StructField(n, T.DoubleType()) for n in names])
+    target = pd.Timestamp(target_ts, tz="UTC")
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            hist = np.full((n, rows), np.nan)
+            for i, h in enumerate(pdf["history"]):
+                arr = np.asarray(h, dtype=float)[-rows:]
+                hist[i, rows - len(arr):] = arr
+            feats = recursion.serving_row_features(hist, np.full(n, target.timestamp()))
+            x = recursion.feature_matrix_np(feats, names, n)
+            out = pd.DataFrame(x, columns=names)
+            out.insert(0, "ts", target)
+            out.insert(0, "series_id", pdf["series_id"].to_numpy())
+            yield out
+    return hist.mapInPandas(run, schema)
+
+
+def answer_forecast_requests(requests: DataFrame, paths: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per valid request: its provider's forecast cut to the requested hours, with a budget summary.
+
+    Forecasts are computed once per series and provider and joined to the requests,
+    however many requests ask for the same series.
+    """
+    valid = requests.where(F.col("error").isNull()).select("request_id", "series_id", "provider", "service_type",
+                                                           "hours")
+    rows = (valid.join(paths, ["series_id", "provider"]).where(F.col("hour_ahead") <= F.col("hours"))
+            .join(thresholds.select("series_id", "threshold"), "series_id", "left"))
+    c4 = F.round("predicted_cost", 4)
+    return rows.groupBy("request_id", "series_id", "provider", "service_type", "hours").agg(
+        F.round(F.sum(c4.cast("decimal(24,4)")), 2).cast("double").alias("total_cost"),
+        F.round(F.avg(c4), 4).alias("avg_cost"), F.min(c4).alias("min_cost"), F.max(c4).alias("max_cost"),
+        F.round(F.first("threshold"), 4).alias("budget_threshold"),
+        F.count_if(c4 > F.col("threshold")).alias("hours_over_budget"),
+        F.array_sort(F.collect_list(F.struct("hour_ahead", "ts", c4.alias("predicted_cost"), "lower", "upper")))
+        .alias("forecast"))
