@@ -37,7 +37,12 @@ def lag_columns(value: str, keys: Sequence[str], order: str, lags: Iterable[int]
 
 
 def rolling_columns(value: str, keys: Sequence[str], order: str, widths: Iterable[int]) -> dict:
-    """Mean, sample std (0 for fewer than two values), min and max of the previous rows."""
+    """Mean, sample std (0 for fewer than two values), min and max of the previous rows, as sliding frames.
+
+    Spark re-evaluates a sliding frame over all its rows for every row, so the cost
+    grows with the width; :func:`with_rolling_stats` computes the same values in
+    constant work per row and is what the feature jobs use.
+    """
     out = {}
     for w in widths:
         frame = trailing(keys, order, w)
@@ -48,6 +53,84 @@ def rolling_columns(value: str, keys: Sequence[str], order: str, widths: Iterabl
     return out
 
 
+def _merge_moments(a, b):
+    """Pairwise merge of (count, mean, M2) moments (Chan, Golub and LeVeque); empty sides are skipped."""
+    na, ma, qa = a
+    nb, mb, qb = b
+    n = na + nb
+    d = mb - ma
+    safe = F.when(n > 0, n).otherwise(F.lit(1.0))
+    mean = F.when(na == 0, mb).when(nb == 0, ma).otherwise(ma + d * nb / safe)
+    m2 = F.when(na == 0, qb).when(nb == 0, qa).otherwise(qa + qb + d * d * na * nb / safe)
+    return n, mean, m2
+
+
+def with_rolling_stats(df: DataFrame, value: str, keys: Sequence[str], order: str,
+                       widths: Sequence[int]) -> DataFrame:
+    """Adds ``roll_{mean,std,min,max}_{w}h`` over the ``w`` previous rows in O(log w) work per row.
+
+    Doubling: level ``k`` holds, for each row, the count, mean and sum of squared
+    deviations (and the min and max) of the last ``2^k`` rows, built from level
+    ``k - 1`` and its lag by ``2^(k-1)``. A window of ``w`` rows is the merge of the
+    blocks of ``w``'s binary decomposition, combined with the stable pairwise update
+    formula, so no large sums are subtracted. Min and max use two overlapping blocks.
+    Nulls are skipped, as in the equivalent frames (see :func:`rolling_columns`).
+    """
+    w_ord = ordered(keys, order)
+    levels = max(1, max(int(math.floor(math.log2(w))) for w in widths))
+    v = F.col(value)
+    df = df.withColumns({"_n0": F.when(v.isNull(), 0.0).otherwise(1.0), "_m0": F.coalesce(v, F.lit(0.0)),
+                         "_q0": F.lit(0.0), "_lo0": v, "_hi0": v})
+    for k in range(1, levels + 1):
+        step = 1 << (k - 1)
+
+        def older(c):
+            return F.lag(f"_{c}{k - 1}", step).over(w_ord)
+        a = (F.coalesce(older("n"), F.lit(0.0)), F.coalesce(older("m"), F.lit(0.0)), F.coalesce(older("q"), F.lit(0.0)))
+        b = (F.col(f"_n{k - 1}"), F.col(f"_m{k - 1}"), F.col(f"_q{k - 1}"))
+        df = df.withColumns({"_an": a[0], "_am": a[1], "_aq": a[2],
+                             f"_lo{k}": F.least(F.col(f"_lo{k - 1}"), older("lo")),
+                             f"_hi{k}": F.greatest(F.col(f"_hi{k - 1}"), older("hi"))})
+        n, m, q = _merge_moments((F.col("_an"), F.col("_am"), F.col("_aq")), b)
+        df = df.withColumns({f"_n{k}": n, f"_m{k}": m, f"_q{k}": q}).drop("_an", "_am", "_aq")
+    zero = F.lit(0.0)
+    plans = {}
+    lagged = {}
+    for w in widths:
+        blocks, offset = [], 1
+        for k in range(levels, -1, -1):
+            if w & (1 << k):
+                blocks.append((k, offset))
+                offset += 1 << k
+        plans[w] = blocks
+        for i, (k, off) in enumerate(blocks):
+            for c in ("n", "m", "q"):
+                lagged[f"_b{w}_{i}{c}"] = F.coalesce(F.lag(f"_{c}{k}", off).over(w_ord), zero)
+    df = df.withColumns(lagged)
+    temp = list(lagged)
+    # Merge the blocks one projection at a time, so no expression repeats its inputs.
+    for w, blocks in plans.items():
+        acc = tuple(F.col(f"_b{w}_0{c}") for c in ("n", "m", "q"))
+        for i in range(1, len(blocks)):
+            n, m, q = _merge_moments(acc, tuple(F.col(f"_b{w}_{i}{c}") for c in ("n", "m", "q")))
+            names = [f"_acc{w}_{i}{c}" for c in ("n", "m", "q")]
+            df = df.withColumns(dict(zip(names, (n, m, q))))
+            temp += names
+            acc = tuple(F.col(x) for x in names)
+        plans[w] = acc
+    cols = {}
+    for w in widths:
+        n, m, q = plans[w]
+        cols[f"roll_mean_{w}h"] = F.when(n > 0, m)
+        cols[f"roll_std_{w}h"] = F.when(n > 1, F.sqrt(F.greatest(q / (n - F.lit(1.0)), zero))).otherwise(zero)
+        k = int(math.floor(math.log2(w)))
+        far = w - (1 << k) + 1
+        cols[f"roll_min_{w}h"] = F.least(F.lag(f"_lo{k}", 1).over(w_ord), F.lag(f"_lo{k}", far).over(w_ord))
+        cols[f"roll_max_{w}h"] = F.greatest(F.lag(f"_hi{k}", 1).over(w_ord), F.lag(f"_hi{k}", far).over(w_ord))
+    df = df.withColumns(cols)
+    return df.drop(*temp, *[f"_{c}{k}" for c in ("n", "m", "q", "lo", "hi") for k in range(levels + 1)])
+
+
 def _block_size(ratios: Sequence[float], cap: int = 256) -> int:
     """Largest block whose negative powers ``r**-B`` stay far from overflow."""
     size = cap

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from hourwise.functions.calendar import calendar_columns, cpu_proxy, diurnal_log, load_factor, memory_proxy
 from hourwise.functions.calendar import day_of_week, hour_of_day, weekly_log
 from hourwise.functions.numeric import clip, finite_or_zero
-from hourwise.operators.windows import (ewma_columns_frame, fill_forward_backward, lag_columns, ordered,
-                                        rolling_columns, trailing, whole)
+from hourwise.operators.windows import (ewma_columns_frame, fill_forward_backward, lag_columns, ordered, trailing,
+                                        whole, with_rolling_stats)
 
 KEYS = ("series_id",)
 ORDER = "hour"
@@ -74,7 +74,7 @@ def with_lags(df: DataFrame, lags=LONG_LAGS) -> DataFrame:
 
 
 def with_rolling(df: DataFrame, widths=LONG_WINDOWS) -> DataFrame:
-    return df.withColumns(rolling_columns("cost", KEYS, ORDER, widths))
+    return with_rolling_stats(df, "cost", KEYS, ORDER, widths)
 
 
 def with_ewma(df: DataFrame, spans=EWMA_SPANS) -> DataFrame:
@@ -173,9 +173,23 @@ def fill_gaps(df: DataFrame, cols=None, keys=KEYS, order: str = ORDER) -> DataFr
     return df.withColumns(fill_forward_backward(cols, keys, order))
 
 
+# On a dense series (no null costs) only log lags can be null after their warm-up rows: log1p of a
+# cost at or below -1 has no value. Every other fill column is null only in a leading run.
+INTERIOR_NULL_PREFIXES = ("lag_log_",)
+
+
 def finish_features(df: DataFrame, names) -> DataFrame:
-    """Fill the warm-up gaps, then zero what is still null, NaN or infinite."""
-    df = fill_gaps(df, [c for c in names if c.startswith(FILL_PREFIXES)])
+    """Fill the warm-up gaps, then zero what is still null, NaN or infinite.
+
+    Columns that can only have leading nulls take the first non-null value of the
+    series (what forward-then-backward filling gives them) from one whole-series frame.
+    """
+    fill = [c for c in names if c.startswith(FILL_PREFIXES)]
+    full = [c for c in fill if c.startswith(INTERIOR_NULL_PREFIXES)]
+    leading = [c for c in fill if c not in full]
+    everything = ordered(KEYS, ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = fill_gaps(df, full)
+    df = df.withColumns({c: F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(everything)) for c in leading})
     return df.withColumns({c: finite_or_zero(c) for c in names})
 
 
