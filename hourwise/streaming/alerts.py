@@ -104,7 +104,7 @@ class AlertSink:
 
 def start_alert_stream(records_stream: DataFrame, events_stream: DataFrame, sink: AlertSink,
                        available_now: bool = True):
-    hourly = _as_common(rollup_stream(records_stream), "hourly")
+    hourly = _as_common(rollup_stream(records_stream).where(~F.col("closed")).drop("closed"), "hourly")
     events = _as_common(events_stream.select(*EVENT_COLUMNS), "event")
     writer = (hourly.unionByName(events).writeStream.foreachBatch(sink.writer())
               .option("checkpointLocation", sink.checkpoint).outputMode("update"))

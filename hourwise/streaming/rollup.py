@@ -63,9 +63,21 @@ def _micros(s: pd.Series) -> np.ndarray:
     return ((pd.to_datetime(s, utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).to_numpy()
 
 
+CLOSED_SCHEMA = T.StructType(list(ROLLUP_SCHEMA.fields) + [T.StructField("closed", T.BooleanType())])
+
+
 def _update_hour(key, pdfs, state):
     series_id, window_start = key
     if state.hasTimedOut:
+        # The allowance has passed: emit the hour's final value once, then drop its state.
+        if state.exists:
+            ids, ing, costs = state.get
+            start = pd.Timestamp(window_start)
+            start = start.tz_localize("UTC") if start.tzinfo is None else start.tz_convert("UTC")
+            yield pd.DataFrame({"series_id": [series_id], "window_start": [start],
+                                "window_end": [start + pd.Timedelta(hours=1)],
+                                "cost": [float(np.sum(np.asarray(costs, dtype=np.float64)))],
+                                "n_lines": [len(ids)], "closed": [True]})
         state.remove()
         return
     if state.exists:
@@ -89,18 +101,35 @@ def _update_hour(key, pdfs, state):
     state.setTimeoutTimestamp(int(expire.timestamp() * 1000))
     total = float(np.sum(np.array([current[r][1] for r in ids], dtype=np.float64))) if ids else 0.0
     yield pd.DataFrame({"series_id": [series_id], "window_start": [start], "window_end": [start + pd.Timedelta(hours=1)],
-                        "cost": [total], "n_lines": [len(ids)]})
+                        "cost": [total], "n_lines": [len(ids)], "closed": [False]})
 
 
 def rollup_stream(records: DataFrame) -> DataFrame:
     """Streaming updates of (series, hour) totals; each emitted row is the hour's current value."""
     lines = counted_lines(records).withWatermark("ingested_at", WATERMARK_DELAY)
     return lines.groupBy("series_id", "window_start").applyInPandasWithState(
-        _update_hour, ROLLUP_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        _update_hour, CLOSED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def changelog_writer(sink: str, closed_sink: str | None = None):
+    """A ``foreachBatch`` function writing each batch's updates to ``sink/batch_id=<id>``.
+
+    With ``closed_sink``, hours whose allowance has passed are also appended there,
+    once each, for consumers that need final hourly values in order.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.where(~F.col("closed")).drop("closed").write.mode("overwrite").parquet(
+            os.path.join(sink, f"batch_id={batch_id}"))
+        if closed_sink:
+            batch.where(F.col("closed")).drop("closed").write.mode("overwrite").parquet(
+                os.path.join(closed_sink, f"batch_id={batch_id}"))
+        batch.unpersist()
+    return write
 
 
-def changelog_writer(sink: str):
-    """A ``foreachBatch`` function writing each batch's rows to ``sink/batch_id=<id>``."""
+def changelog_writer_plain(sink: str):
+    """A ``foreachBatch`` function writing each batch as it is to ``sink/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
     return write
@@ -116,8 +145,9 @@ def read_changelog(spark: SparkSession, sink: str, keys=("series_id", "window_st
             .select(*keys, *[F.col("r")[c].alias(c) for c in cols]))
 
 
-def start_rollup(records_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    writer = rollup_stream(records_stream).writeStream.foreachBatch(changelog_writer(sink)) \
+def start_rollup(records_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                 closed_sink: str | None = None):
+    writer = rollup_stream(records_stream).writeStream.foreachBatch(changelog_writer(sink, closed_sink)) \
         .option("checkpointLocation", checkpoint).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
