@@ -209,3 +209,10 @@ SELECT series_id, provider || '-' || CAST(hour_ahead AS VARCHAR) AS id, hour_ahe
             round(overage, 4) DESC, provider, hour_ahead) AS INTEGER) AS rank
 FROM act
 """
+
+ALERT_TOTALS_SQL = f"""
+WITH al AS ({BUDGET_ALERT_JOB_SQL}), th AS ({BUDGET_THRESHOLD_SQL})
+SELECT th.series_id, 24 AS forecast_hours, round(th.threshold, 4) AS threshold,
+       (SELECT count(*) FROM al WHERE al.series_id = th.series_id AND al.hour_ahead <= 24) AS total_alerts
+FROM th
+"""

@@ -647,3 +647,28 @@ def evaluate_greedy(episodes: DataFrame, series: DataFrame, policy: dict) -> Dat
     packed = packed.select("request_id", "_s", "provider", "hours", F.transform("_b", lambda e: e["c"]).alias("b"))
     steps = packed.mapInPandas(simulate_batches(policy_matrix(policy)), SIM_SCHEMA)
     return steps.groupBy("request_id").agg(F.avg("cost").alias("avg_cost"), F.sum("reward").alias("reward"))
+
+
+def _decision_state_sql() -> str:
+    from hourwise.plans.features import LOAD_FACTOR_EXPR_SQL
+    utc = "(ts AT TIME ZONE 'UTC')"
+    h, d = f"hour({utc})", f"(isodow({utc}) - 1)"
+
+    def n(x):
+        return f"least(greatest(({x}) / 6.0, 0), 1)"
+    return f"""
+SELECT series_id, ts, provider, {n('cost')} AS cost_n, {n('greatest(0.05, l1)')} AS forecast_1h_n,
+       {n('greatest(0.05, l3)')} AS forecast_3h_n, {n('greatest(0.05, l6)')} AS forecast_6h_n,
+       least(greatest({LOAD_FACTOR_EXPR_SQL} / 1.5, 0), 1) AS load_factor_n,
+       sin(2 * pi() * {h} / 24) AS hour_sin, cos(2 * pi() * {h} / 24) AS hour_cos,
+       sin(2 * pi() * {d} / 7) AS dow_sin, cos(2 * pi() * {d} / 7) AS dow_cos,
+       CASE WHEN provider = 'aws' THEN 1.0 ELSE 0.0 END AS is_aws,
+       CASE WHEN provider = 'azure' THEN 1.0 ELSE 0.0 END AS is_azure
+FROM (SELECT *, lag(cost, 167) OVER w AS l1, lag(cost, 165) OVER w AS l3, lag(cost, 162) OVER w AS l6
+      FROM cost_series WINDOW w AS (PARTITION BY series_id ORDER BY hour)) s, (VALUES ('aws'), ('azure')) p(provider)
+WHERE hour >= 168
+"""
+
+
+# DuckDB statement over a ``cost_series`` view of the hourly series.
+DECISION_STATE_SQL = _decision_state_sql()

@@ -333,3 +333,27 @@ def seasonal_cost_series(series: DataFrame, seed: int = 42, ar_coef: float = AR_
     return df.select("series_id", "ts", "hour", F.col("cost").alias("observed_cost"), lf.alias("load_factor"),
                      "ar_residual", spike.alias("spike"), noise.alias("noise"),
                      F.greatest(F.lit(SCENARIO_FLOOR), lf * F.exp(F.col("ar_residual") + spike + noise)).alias("cost"))
+
+
+_UTC = "(ts AT TIME ZONE 'UTC')"
+_H, _D, _M = f"hour({_UTC})", f"(isodow({_UTC}) - 1)", f"month({_UTC})"
+_DIURNAL = (f"(0.35 * exp(-0.5 * pow(({_H} - 14) / 3.5, 2)) + 0.15 * exp(-0.5 * pow(({_H} - 9) / 2.0, 2))"
+            f" - 0.25 * exp(-0.5 * pow(({_H} - 4) / 2.5, 2)))")
+_WEEKLY = f"(CASE WHEN {_D} <= 4 THEN 0.05 ELSE -0.55 END)"
+LOAD_FACTOR_EXPR_SQL = f"exp({_DIURNAL} + {_WEEKLY} + ({_M} - 1) * ln(1.008))"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT series_id, ts, CAST({_H} AS INTEGER) AS hour_of_day, CAST({_D} AS INTEGER) AS day_of_week,
+       CAST({_M} AS INTEGER) AS month,
+       sin(2 * pi() * {_H} / 24) AS hour_sin, cos(2 * pi() * {_H} / 24) AS hour_cos,
+       sin(2 * pi() * {_D} / 7) AS dow_sin, cos(2 * pi() * {_D} / 7) AS dow_cos,
+       sin(2 * pi() * {_M} / 12) AS month_sin, cos(2 * pi() * {_M} / 12) AS month_cos,
+       sin(2 * pi() * {_H} / 24) * sin(2 * pi() * {_D} / 7) AS hour_x_dow
+FROM cost_series
+"""
+
+LOAD_FACTOR_SQL = f"""
+SELECT series_id, ts, {_DIURNAL} AS diurnal_log, {_WEEKLY} AS weekly_log, lf AS load_factor,
+       least(greatest(32 * lf, 3.2), 64) AS cpu_usage, least(greatest(128 * lf, 12.8), 256) AS memory_usage
+FROM (SELECT *, {LOAD_FACTOR_EXPR_SQL} AS lf FROM cost_series)
+"""

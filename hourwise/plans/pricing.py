@@ -1,6 +1,6 @@
 """Rate card from the two price catalogs, and repricing per provider.
 
-The reference instance is an m5.xlarge (4 vCPU, 16 GB) on aws and a D4s v3 on
+The rate instance is an m5.xlarge (4 vCPU, 16 GB) on aws and a D4s v3 on
 azure; its hourly price split per vCPU and per GB gives the unit rates. A
 missing, unmatched or corrupt catalog falls back to default rates.
 """
@@ -14,10 +14,10 @@ from hourwise.functions.numeric import decimal_number
 from hourwise.plans.alerts import AS_OF, HORIZON, PRICE_FLOOR, WEEK, hours_from
 from hourwise.plans.cost_series import SPAN_START
 
-# Exact attributes of the aws reference instance.
+# Exact attributes of the aws rate instance.
 AWS_MATCH = {"instanceType": "m5.xlarge", "location": "US East (N. Virginia)", "operatingSystem": "Linux",
              "tenancy": "Shared", "capacitystatus": "Used"}
-# The azure reference item: SKU text contained, region, price type, and a product name without Windows.
+# The azure rate item: SKU text contained, region, price type, and a product name without Windows.
 AZURE_SKU_TEXT, AZURE_REGION, AZURE_TYPE, AZURE_EXCLUDED_PRODUCT = "D4s v3", "eastus", "Consumption", "Windows"
 VCPUS, MEMORY_GB = 4.0, 16.0
 # provider: (vCPU-hour, memory GB-hour, storage GB-hour, network GB) defaults.
@@ -28,7 +28,7 @@ RATE_CARD_COLUMNS = ("provider", "hourly_price", "cpu_per_vcpu_hr", "mem_per_gb_
                      "network_per_gb", "price_source")
 
 
-def aws_reference_price(products: DataFrame) -> DataFrame:
+def aws_instance_price(products: DataFrame) -> DataFrame:
     """One row: the first matching product's first offer's first price, or null."""
     match = None
     for field, value in AWS_MATCH.items():
@@ -39,7 +39,7 @@ def aws_reference_price(products: DataFrame) -> DataFrame:
             .select(F.lit("aws").alias("provider"), decimal_number(F.col("txt")).alias("p")))
 
 
-def azure_reference_price(items: DataFrame) -> DataFrame:
+def azure_instance_price(items: DataFrame) -> DataFrame:
     cond = (F.col("skuName").contains(AZURE_SKU_TEXT) & (F.col("armRegionName") == AZURE_REGION)
             & (F.col("type") == AZURE_TYPE)
             & ~F.coalesce(F.col("productName"), F.lit("")).contains(AZURE_EXCLUDED_PRODUCT))
@@ -50,7 +50,7 @@ def azure_reference_price(items: DataFrame) -> DataFrame:
 
 def rate_card(products: DataFrame, items: DataFrame) -> DataFrame:
     """Two rows, aws and azure, with catalog-derived or default unit rates."""
-    prices = aws_reference_price(products).unionByName(azure_reference_price(items))
+    prices = aws_instance_price(products).unionByName(azure_instance_price(items))
 
     def default(i):
         out = None
@@ -119,3 +119,11 @@ SELECT provider, p AS hourly_price,
        CASE WHEN p IS NOT NULL THEN 'catalog' ELSE 'default' END AS price_source
 FROM pr
 """
+
+# DuckDB statement over ``cost_series`` and the raw catalogs.
+PROVIDER_REPRICE_SQL = f"""
+WITH rc AS ({RATE_CARD_SQL})
+SELECT s.series_id, rc.provider, CAST(s.hour - 2015 AS INTEGER) AS hour_ahead, s.ts + INTERVAL 168 HOUR AS ts,
+       s.cost AS base_cost, greatest(s.cost * rc.cpu_per_vcpu_hr / 0.048, 0.05) AS predicted_cost
+FROM cost_series s, rc WHERE s.hour BETWEEN 2016 AND 2063
+"""

@@ -245,3 +245,54 @@ SELECT series_id, NULL, NULL,
        CAST(sum(CAST(predicted_cost AS DECIMAL(38,18))) FILTER (provider = 'azure') AS DOUBLE), NULL
 FROM forecast GROUP BY series_id
 """
+
+FORECAST_SUMMARY_SQL = """
+WITH th AS (SELECT series_id, quantile_cont(cost, 0.9) AS threshold FROM cost_series WHERE hour >= 1984
+            GROUP BY series_id),
+f AS (SELECT series_id, provider, CAST(round(predicted_cost, 4) AS DECIMAL(24,4)) AS c4 FROM forecast
+      WHERE hour_ahead <= 24)
+SELECT f.series_id, provider, 24 AS hours, CAST(round(sum(c4), 2) AS DOUBLE) AS total_cost,
+       CAST(round(sum(c4) / 24, 4) AS DOUBLE) AS avg_cost, CAST(min(c4) AS DOUBLE) AS min_cost,
+       CAST(max(c4) AS DOUBLE) AS max_cost, round(any_value(threshold), 4) AS budget_threshold,
+       count(*) FILTER (CAST(c4 AS DOUBLE) > threshold) AS hours_over_budget
+FROM f JOIN th USING (series_id) GROUP BY f.series_id, provider
+"""
+
+PROVIDER_COMPARISON_SQL = """
+WITH f AS (SELECT series_id, provider, CAST(round(predicted_cost, 4) AS DECIMAL(24,4)) AS c4 FROM forecast
+           WHERE hour_ahead <= 48),
+t AS (SELECT series_id, coalesce(round(sum(c4) FILTER (provider = 'aws'), 2), 0) AS a,
+             coalesce(round(sum(c4) FILTER (provider = 'azure'), 2), 0) AS z FROM f GROUP BY series_id),
+s AS (SELECT *, CASE WHEN a < z THEN 'aws' ELSE 'azure' END AS cheaper, round(abs(a - z), 2) AS saving,
+             CASE WHEN greatest(a, z) <> 0 THEN round(round(abs(a - z), 2) / greatest(a, z) * 100, 1) END AS pct
+      FROM t)
+SELECT series_id, 48 AS hours, CAST(a AS DOUBLE) AS aws_total, CAST(z AS DOUBLE) AS azure_total,
+       CAST(round(a / 48, 4) AS DOUBLE) AS aws_avg, CAST(round(z / 48, 4) AS DOUBLE) AS azure_avg,
+       cheaper AS cheaper_provider, CAST(saving AS DOUBLE) AS saving, CAST(pct AS DOUBLE) AS saving_pct,
+       'Use ' || upper(cheaper) || ' — saves $' || CAST(CAST(saving AS DOUBLE) AS VARCHAR) || ' over 48 hours ('
+         || coalesce(CAST(CAST(pct AS DOUBLE) AS VARCHAR), '0.0') || '%)' AS recommendation
+FROM s
+"""
+
+FORECAST_ACCURACY_SQL = """
+WITH t AS (
+  SELECT series_id, ts, lead(cost, 1) OVER w AS y1, lag(cost, 167) OVER w AS p1, lead(cost, 6) OVER w AS y6, lag(cost, 162) OVER w AS p6, lead(cost, 24) OVER w AS y24, lag(cost, 144) OVER w AS p24, lead(cost, 48) OVER w AS y48, lag(cost, 120) OVER w AS p48,
+         row_number() OVER w AS r, count(*) OVER (PARTITION BY series_id) AS total
+  FROM cost_series WINDOW w AS (PARTITION BY series_id ORDER BY hour)
+), u AS (
+  SELECT series_id, ts, 1 AS horizon, y1 AS y, p1 AS yhat, r, total - 1 AS n FROM t WHERE y1 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 6 AS horizon, y6 AS y, p6 AS yhat, r, total - 6 AS n FROM t WHERE y6 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 24 AS horizon, y24 AS y, p24 AS yhat, r, total - 24 AS n FROM t WHERE y24 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 48 AS horizon, y48 AS y, p48 AS yhat, r, total - 48 AS n FROM t WHERE y48 IS NOT NULL
+), x AS (
+  SELECT *, ln(1 + greatest(y, 1e-6)) AS ly, ln(1 + greatest(yhat, 1e-6)) AS lp FROM u WHERE r > floor(n * 0.8)
+)
+SELECT series_id, horizon, count(*) AS n, avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) * (y - yhat))) AS rmse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - yhat) * (y - yhat)) / var_pop(y) END AS r2,
+       100 * quantile_cont(abs(y - yhat) / greatest(y, 1e-6), 0.5) AS mdape,
+       sqrt(avg((ly - lp) * (ly - lp))) AS rmsle,
+       CASE WHEN var_pop(ly) > 0 THEN 1 - avg((ly - lp) * (ly - lp)) / var_pop(ly) END AS r2_log,
+       100 * avg(CASE WHEN y BETWEEN 0.85 * yhat AND 1.15 * yhat THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(0.3 * yhat) AS avg_width
+FROM x GROUP BY series_id, horizon
+"""
