@@ -536,16 +536,18 @@ def latest_rows(df: DataFrame, time_col: str, n: int) -> DataFrame:
     counts = df.groupBy(hour.alias("_h")).count()
     newer = Window.orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = counts.select("_h", "count", F.coalesce(F.sum("count").over(newer), F.lit(0)).alias("_before"))
-    full = [r["_h"] for r in bounds.where(F.col("_before") + F.col("count") <= n).collect()]
+    if n <= 0:
+        return df.limit(0)
     edge = bounds.where((F.col("_before") < n) & (F.col("_before") + F.col("count") > n)).collect()
-    kept = df.where(hour.isin(full)) if full else df.limit(0)
-    if edge:
-        h, before = edge[0]["_h"], edge[0]["_before"]
-        w = Window.partitionBy(hour).orderBy(F.col(time_col).desc(), F.col("episode_id").desc(), F.col("step").desc())
-        part = df.where(hour == F.lit(h)).withColumn("_r", F.row_number().over(w)).where(
-            F.col("_r") <= n - before).drop("_r")
-        kept = kept.unionByName(part)
-    return kept
+    if not edge:
+        # The newest n rows end exactly at an hour boundary (or are all rows).
+        oldest = bounds.where(F.col("_before") + F.col("count") <= n).agg(F.min("_h")).first()[0]
+        return df.where(hour >= F.lit(oldest)) if oldest is not None else df.limit(0)
+    h, before = edge[0]["_h"], edge[0]["_before"]
+    w = Window.partitionBy(hour).orderBy(F.col(time_col).desc(), F.col("episode_id").desc(), F.col("step").desc())
+    part = df.where(hour == F.lit(h)).withColumn("_r", F.row_number().over(w)).where(
+        F.col("_r") <= n - before).drop("_r")
+    return df.where(hour > F.lit(h)).unionByName(part)
 
 
 def bellman_targets(trans: DataFrame, policy: dict, gamma: float = GAMMA) -> DataFrame:

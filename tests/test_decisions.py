@@ -63,3 +63,12 @@ def test_greedy_ties_take_lowest_id(spark):
                                         "0.0 AS q_migrate_aws", "0.0 AS q_migrate_azure")
     share = DC.select_action(many, epsilon=0.2).where("action_id != 0").count() / 4000
     assert abs(share - 0.15) < 0.03
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 500, 999, 1000, 5000])
+def test_latest_rows_keeps_exactly_the_newest(spark, n):
+    from pyspark.sql import functions as F
+    df = spark.range(1000).select(F.col("id").alias("episode_id"), F.lit(1).alias("step"),
+                                  F.timestamp_seconds(F.col("id") * 600).alias("logged_at"))
+    got = sorted(r[0] for r in DC.latest_rows(df, "logged_at", n).select("episode_id").collect())
+    assert got == list(range(1000 - min(n, 1000), 1000))
