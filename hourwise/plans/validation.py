@@ -98,3 +98,30 @@ WITH r AS (
 SELECT request_id, series_id, provider, service_type,
        CAST(CASE WHEN error IS NULL THEN h END AS INTEGER) AS hours, error FROM e
 """
+
+VALIDATE_ACTION_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id, kind, coalesce(lower(provider), 'aws') AS provider, current_cost AS txt,
+         CASE WHEN regexp_matches(current_cost, '^"(?s:.*)"$')
+              THEN regexp_extract(current_cost, '^"((?s:.*))"$', 1) ELSE current_cost END AS u,
+         scale_factor, coalesce(hours, 24) AS sh
+  FROM action_requests
+), p AS (
+  SELECT *, CASE WHEN regexp_matches(u, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+                 THEN TRY_CAST(trim(u) AS DOUBLE) END AS c
+  FROM r
+)
+SELECT request_id, kind, CASE WHEN kind = 'recommend' THEN c END AS current_cost, provider,
+       CASE WHEN kind = 'recommend' THEN coalesce(scale_factor, 1.0) END AS scale_factor,
+       CAST(CASE WHEN kind = 'simulate' THEN sh END AS INTEGER) AS hours,
+       CASE WHEN kind = 'recommend' THEN
+              CASE WHEN txt IS NULL THEN 'current_cost is required'
+                   WHEN c IS NULL THEN 'current_cost must be a number'
+                   WHEN c <= 0 THEN 'current_cost must be positive'
+                   WHEN provider NOT IN ('aws', 'azure') THEN 'provider must be ''aws'' or ''azure''' END
+            WHEN kind = 'simulate' THEN
+              CASE WHEN sh < 1 OR sh > 48 THEN 'hours must be between 1 and 48'
+                   WHEN provider NOT IN ('aws', 'azure') THEN 'provider must be ''aws'' or ''azure''' END
+            ELSE 'unknown kind' END AS error
+FROM p
+"""

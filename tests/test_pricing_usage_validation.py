@@ -100,3 +100,18 @@ def test_trace_sample_is_uniform_and_ordered(spark, sf01):
     q = got["series_id"].value_counts() / k
     for sid, share in p.items():
         assert abs(q.get(sid, 0.0) - share) <= 4 * np.sqrt(share * (1 - share) / k) + 1 / k
+
+
+def test_forecast_hours_json_forms(spark):
+    # Made-up request bodies covering the JSON forms of forecast_hours.
+    texts = [None, "24", " 7 ", "12.0", '"24"', "true", "false", "abc", "0", "72", "-3", "1e1", "048"]
+    rows = [(i, "s", None, "aws", "vm", t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "request_id bigint, series_id string, requested_at timestamp, "
+                                     "cloud_provider string, service_type string, forecast_hours string")
+    got = {r.request_id: (r.hours, r.error) for r in VA.validate_forecast_requests(df).collect()}
+    ok = {0: 24, 1: 24, 2: 7, 5: 1}
+    for i in range(len(texts)):
+        if i in ok:
+            assert got[i] == (ok[i], None), (texts[i], got[i])
+        else:
+            assert got[i] == (None, VA.FORECAST_HOURS_ERROR), (texts[i], got[i])
