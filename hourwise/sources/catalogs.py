@@ -85,3 +85,48 @@ WITH r AS (SELECT 'aws' AS provider, service_code AS service FROM aws_products
 SELECT provider, service, count(*) AS n FROM r GROUP BY provider, service
 UNION ALL SELECT provider, NULL, count(*) FROM r GROUP BY provider
 """
+
+
+# ---- raw downloads ---------------------------------------------------------------------------------------
+
+def read_usage_json(spark, path: str) -> DataFrame:
+    """A JSON-lines usage trace with the declared usage schema (fields absent from a line read as null)."""
+    from hourwise.sources import schemas
+    return spark.read.schema(schemas.USAGE_SAMPLES).json(path)
+
+
+def read_aws_offer_document(spark, path: str) -> DataFrame:
+    """An offer document (``products`` and ``terms.OnDemand`` maps keyed by SKU) as product rows.
+
+    Map entries keep their order in the document, which gives ``file_pos`` and the
+    order of offers and price dimensions.
+    """
+    from pyspark.sql import types as T
+    from hourwise.sources import schemas
+    attrs = schemas.AWS_ATTRIBUTES
+    product = T.StructType([T.StructField("sku", T.StringType()), T.StructField("productFamily", T.StringType()),
+                            T.StructField("attributes", attrs)])
+    dim = T.StructType([T.StructField("rateCode", T.StringType()), T.StructField("unit", T.StringType()),
+                        T.StructField("description", T.StringType()),
+                        T.StructField("pricePerUnit", T.StructType([T.StructField("USD", T.StringType())]))])
+    offer = T.StructType([T.StructField("offerTermCode", T.StringType()), T.StructField("effectiveDate", T.StringType()),
+                          T.StructField("priceDimensions", T.MapType(T.StringType(), dim))])
+    schema = T.StructType([
+        T.StructField("offerCode", T.StringType()),
+        T.StructField("products", T.MapType(T.StringType(), product)),
+        T.StructField("terms", T.StructType([T.StructField(
+            "OnDemand", T.MapType(T.StringType(), T.MapType(T.StringType(), offer)))]))])
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
+    products = doc.select(F.posexplode(F.map_entries("products")).alias("pos", "e"), "offerCode").select(
+        F.col("e.key").alias("sku"), (F.col("pos") + 1).cast("bigint").alias("file_pos"),
+        F.col("offerCode").alias("service_code"), F.col("e.value.productFamily").alias("product_family"),
+        F.col("e.value.attributes").alias("attributes"))
+    terms = doc.select(F.explode(F.map_entries("terms.OnDemand")).alias("t")).select(
+        F.col("t.key").alias("sku"),
+        F.transform(F.map_values("t.value"), lambda o: F.struct(
+            o["offerTermCode"].alias("offer_term_code"), o["effectiveDate"].alias("effective_date"),
+            F.transform(F.map_values(o["priceDimensions"]), lambda d: F.struct(
+                d["rateCode"].alias("rate_code"), d["unit"].alias("unit"), d["pricePerUnit"]["USD"].alias("usd"),
+                d["description"].alias("description"))).alias("price_dimensions"))).alias("on_demand"))
+    return products.join(terms, "sku", "left").select("sku", "file_pos", "service_code", "product_family",
+                                                      "attributes", "on_demand")

@@ -115,3 +115,25 @@ def test_forecast_hours_json_forms(spark):
             assert got[i] == (ok[i], None), (texts[i], got[i])
         else:
             assert got[i] == (None, VA.FORECAST_HOURS_ERROR), (texts[i], got[i])
+
+
+def test_offer_document_reads_into_products(spark, tmp_path):
+    import json
+    from hourwise.sources import catalogs as CAT2
+    # A made-up offer document with two products, one without on-demand terms.
+    doc = {"offerCode": "AmazonEC2",
+           "products": {"SKU1": {"sku": "SKU1", "productFamily": "Compute Instance",
+                                 "attributes": {"instanceType": "m5.xlarge", "location": "US East (N. Virginia)",
+                                                "operatingSystem": "Linux", "tenancy": "Shared",
+                                                "capacitystatus": "Used"}},
+                        "SKU2": {"sku": "SKU2", "productFamily": "Storage", "attributes": {"location": "x"}}},
+           "terms": {"OnDemand": {"SKU1": {"SKU1.T": {"offerTermCode": "T", "effectiveDate": "d", "priceDimensions": {
+               "SKU1.T.R": {"rateCode": "R", "unit": "Hrs", "description": "x", "pricePerUnit": {"USD": "0.192"}}}}}}}}
+    path = tmp_path / "offer.json"
+    path.write_text(json.dumps(doc))
+    products = CAT2.read_aws_offer_document(spark, str(path))
+    rows = {r.sku: r for r in products.collect()}
+    assert rows["SKU1"].file_pos == 1 and rows["SKU2"].file_pos == 2 and rows["SKU2"].on_demand is None
+    from hourwise.sources import schemas
+    rates = PR.collect_rates(PR.rate_card(products, spark.createDataFrame([], schemas.AZURE_PRICES)))
+    assert abs(rates["aws"]["cpu_per_vcpu_hr"] - 0.048) < 1e-12
