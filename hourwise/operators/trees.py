@@ -1,8 +1,13 @@
 """Saved tree ensembles: scoring as Spark expressions or NumPy, and exact TreeSHAP.
 
 A model is a base score plus one leaf value per tree; a row goes left when
-``feature <= threshold``. Models are small and bounded by their own size (not
-by the data), so they are collected once and either compiled into nested
+``feature <= threshold``. Damaged node rows follow SQL semantics: a split
+whose feature or threshold is missing compares NULL and always goes right, so
+it is folded into its right child; a node without both children is a leaf;
+a missing leaf value counts as 0; a tree without a root node is ignored.
+
+Models are small and bounded by their own size (not by the data), so they
+are collected once and either compiled into nested
 ``CASE WHEN`` expressions, which run inside whole-stage code generation, or,
 past a size limit, shipped to Arrow-batched Python workers as flat arrays.
 """
@@ -87,6 +92,19 @@ def build_ensembles(models: Iterable[dict], nodes: Iterable[dict]) -> dict[str,
         key = {}
         for r in sorted(rows, key=lambda r: (r["tree"], r["node"])):
             key.setdefault((r["tree"], r["node"]), len(key))
+        by_key = {(r["tree"], r["node"]): r for r in rows}
+
+        def is_split(r):
+            return (r["left_node"] is not None and r["right_node"] is not None
+                    and (r["tree"], r["left_node"]) in by_key and (r["tree"], r["right_node"]) in by_key)
+
+        def resolve(t, n, seen=()):
+            # A split without a feature or threshold compares NULL and always goes right: fold it away.
+            r = by_key[(t, n)]
+            if is_split(r) and (r["feature"] is None or r["threshold"] is None) and n not in seen:
+                return resolve(t, r["right_node"], seen + (n,))
+            return n
+
         size = len(key)
         feat = np.full(size, -1, dtype=np.int64)
         thr = np.zeros(size)
@@ -94,22 +112,22 @@ def build_ensembles(models: Iterable[dict], nodes: Iterable[dict]) -> dict[str,
         right = np.zeros(size, dtype=np.int64)
         val = np.zeros(size)
         cov = np.zeros(size)
-        for r in rows:
-            j = key[(r["tree"], r["node"])]
+        for (t, n), r in by_key.items():
+            j = key[(t, n)]
             cov[j] = float(r["cover"] or 0.0)
-            if r["feature"] is None:
-                val[j] = float(r["value"] or 0.0)
-            else:
+            if is_split(r) and r["feature"] is not None and r["threshold"] is not None:
                 # A split on a feature the model does not name reads 0 (it is appended as a zero column).
                 if r["feature"] not in pos:
                     pos[r["feature"]] = len(names)
                     names.append(r["feature"])
                 feat[j] = pos[r["feature"]]
                 thr[j] = float(r["threshold"])
-                left[j] = key[(r["tree"], r["left_node"])]
-                right[j] = key[(r["tree"], r["right_node"])]
+                left[j] = key[(t, resolve(t, r["left_node"]))]
+                right[j] = key[(t, resolve(t, r["right_node"]))]
+            elif not is_split(r):
+                val[j] = float(r["value"] or 0.0)
         trees = sorted({t for t, _ in key})
-        roots = np.array([key[(t, 0)] for t in trees], dtype=np.int64)
+        roots = np.array([key[(t, resolve(t, 0))] for t in trees if (t, 0) in key], dtype=np.int64)
         ens = TreeEnsemble(m["model_id"], float(m["base_score"]), names, feat, thr, left, right, val, cov, roots,
                            depth=0, horizon=int(m.get("horizon") or 0), quantile=float(m.get("quantile") or 0.5),
                            family=m.get("family") or "", version=m.get("version") or "")

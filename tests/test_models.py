@@ -108,3 +108,21 @@ def test_zero_model_forecast_is_floor(spark, sf01):
     got = FC.recursive_forecast(series, models, nodes, {"aws": 1.0, "azure": 1.1}).toPandas()
     assert len(got) == 48 * 2 * series.select("series_id").distinct().count()
     assert np.allclose(got["predicted_cost"], 0.05)
+
+
+def test_damaged_nodes_follow_null_semantics():
+    # Made-up damaged tree: the root has no threshold, so every row goes to its right child.
+    models = [{"model_id": "d", "base_score": 0.0, "feature_names": ["a"]}]
+    nodes = [
+        dict(model_id="d", tree=0, node=0, feature="a", threshold=None, left_node=1, right_node=2, value=None, cover=10.0),
+        dict(model_id="d", tree=0, node=1, feature=None, threshold=None, left_node=None, right_node=None, value=5.0,
+             cover=4.0),
+        dict(model_id="d", tree=0, node=2, feature="a", threshold=1.0, left_node=3, right_node=9, value=None, cover=6.0),
+        dict(model_id="d", tree=0, node=3, feature=None, threshold=None, left_node=None, right_node=None, value=None,
+             cover=3.0),
+    ]
+    ens = build_ensembles(models, nodes)["d"]
+    x = np.array([[0.0], [2.0]])
+    # Node 2 lacks its right child, so it is a leaf with no value: every prediction is 0.
+    assert np.allclose(ens.predict_log(x), [0.0, 0.0])
+    assert np.allclose(tree_shap_row(ens, x[0]), brute_force_shap(ens, x[0]))
