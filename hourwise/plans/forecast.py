@@ -56,13 +56,32 @@ def _feature_reader(available):
 
 
 def score_expression(ens: TreeEnsemble, available) -> F.Column:
-    """``expm1(max(p, 0))`` of a model as an expression over the available feature columns."""
+    """``expm1(max(p, 0))`` of a model over the available feature columns.
+
+    Models up to ``EXPRESSION_NODE_LIMIT`` nodes become one JVM expression; larger ones
+    are scored in Arrow batches by the vectorised NumPy ensemble, broadcast once.
+    """
     if ens.n_nodes > EXPRESSION_NODE_LIMIT:
-        raise ValueError(f"model {ens.model_id} has {ens.n_nodes} nodes; score it with score_batches")
+        return batch_score_column(ens, available)
     p = ensemble_expression(ens, _feature_reader(available))
     return F.expm1(F.greatest(p, F.lit(0.0)))
 
 
+def batch_score_column(ens: TreeEnsemble, available) -> F.Column:
+    """A pandas UDF column scoring ``ens`` on a struct of its feature columns."""
+    from pyspark.sql import SparkSession
+    read = _feature_reader(available)
+    shipped = SparkSession.getActiveSession().sparkContext.broadcast(ens)
+
+    @F.pandas_udf("double")
+    def score(x: pd.DataFrame) -> pd.Series:
+        p = shipped.value.predict_log(x.to_numpy(dtype=float))
+        return pd.Series(np.expm1(np.maximum(p, 0.0)))
+
+    cols = [read(n).cast("double").alias(f"f{i}") for i, n in enumerate(ens.feature_names)]
+    return score(F.struct(*cols))
+
+
 def direct_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, horizons=fe.HORIZONS) -> DataFrame:
     """``series_id, ts, horizon, actual, predicted, lower, upper`` on the test split of every horizon."""
     latest, ens = chosen_models(models, nodes)

@@ -126,3 +126,13 @@ def test_damaged_nodes_follow_null_semantics():
     # Node 2 lacks its right child, so it is a leaf with no value: every prediction is 0.
     assert np.allclose(ens.predict_log(x), [0.0, 0.0])
     assert np.allclose(tree_shap_row(ens, x[0]), brute_force_shap(ens, x[0]))
+
+
+def test_large_models_score_in_batches(spark, sf01, model_tables, monkeypatch):
+    series = CS.hourly_cost_series(read_table(spark, sf01, "cost_records")).cache()
+    compiled = FC.direct_forecast(series, *model_tables).toPandas().sort_values(["series_id", "ts", "horizon"])
+    monkeypatch.setattr(FC, "EXPRESSION_NODE_LIMIT", 10)
+    batched = FC.direct_forecast(series, *model_tables).toPandas().sort_values(["series_id", "ts", "horizon"])
+    for c in ("predicted", "lower", "upper"):
+        assert np.allclose(compiled[c].to_numpy(dtype=float), batched[c].to_numpy(dtype=float), rtol=1e-12,
+                           equal_nan=True)
