@@ -276,3 +276,31 @@ def answer_forecast_requests(requests: DataFrame, paths: DataFrame, thresholds:
         F.count_if(c4 > F.col("threshold")).alias("hours_over_budget"),
         F.array_sort(F.collect_list(F.struct("hour_ahead", "ts", c4.alias("predicted_cost"), "lower", "upper")))
         .alias("forecast"))
+
+
+# DuckDB statements over the raw model tables.
+MODEL_LATEST_SQL = """
+WITH m AS (SELECT * FROM forecast_models),
+pick AS (
+  SELECT horizon,
+         arg_max(model_id, version) FILTER (family = 'v2' AND quantile = 0.5) AS v2,
+         arg_max(model_id, version) FILTER (family = 'v1' AND quantile = 0.5) AS v1,
+         arg_max(model_id, version) FILTER (family = 'v2' AND quantile = 0.1) AS q10,
+         arg_max(model_id, version) FILTER (family = 'v2' AND quantile = 0.9) AS q90
+  FROM m GROUP BY horizon
+)
+SELECT horizon, coalesce(v2, v1) AS point_model_id,
+       CASE WHEN v2 IS NOT NULL THEN 'v2' WHEN v1 IS NOT NULL THEN 'v1' END AS point_family,
+       CASE WHEN q10 IS NOT NULL AND q90 IS NOT NULL THEN q10 END AS q10_model_id,
+       CASE WHEN q10 IS NOT NULL AND q90 IS NOT NULL THEN q90 END AS q90_model_id,
+       q10 IS NOT NULL AND q90 IS NOT NULL AS has_bands
+FROM pick
+"""
+
+MODEL_STORE_SQL = """
+SELECT m.model_id, family, version, m.horizon, m.quantile, base_score, feature_names,
+       coalesce(n_trees, 0) AS n_trees, coalesce(n_nodes, 0) AS n_nodes, coalesce(n_leaves, 0) AS n_leaves
+FROM forecast_models m LEFT JOIN (
+  SELECT model_id, count(DISTINCT tree) AS n_trees, count(*) AS n_nodes, count(*) FILTER (feature IS NULL) AS n_leaves
+  FROM model_trees GROUP BY model_id) t USING (model_id)
+"""

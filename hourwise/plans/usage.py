@@ -159,3 +159,59 @@ def usage_priced_cost(usage_rows: DataFrame, rates: dict) -> DataFrame:
             .select("series_id", F.col("r.provider").alias("provider"), "ts", "vcpu_hours", "gb_hours",
                     (F.col("vcpu_hours") * F.col("r.cpu_per_vcpu_hr") + F.col("gb_hours") * F.col("r.mem_per_gb_hr"))
                     .alias("cost")))
+
+
+# DuckDB statements over the raw ``usage_samples`` table.
+_NUM = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+
+def _loose_sql(col: str) -> str:
+    v = f"CASE WHEN regexp_matches({col}, {_NUM}) THEN TRY_CAST(trim({col}) AS DOUBLE) END"
+    return f"(CASE WHEN ({v}) IS NULL OR isnan({v}) OR isinf({v}) THEN 0.0 ELSE ({v}) END)"
+
+
+def _fraction_sql(v: str) -> str:
+    clean = f"(CASE WHEN ({v}) IS NULL OR isnan({v}) OR isinf({v}) THEN 0.0 ELSE ({v}) END)"
+    return f"greatest(least(greatest({clean}, 0.0), 1.0), 0.05)"
+
+
+USAGE_TRACE_INGEST_SQL = f"""
+WITH d AS (SELECT * FROM usage_samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
+flag AS (SELECT bool_or(average_usage IS NOT NULL) AS nested FROM usage_samples),
+v AS (
+  SELECT d.sample_id, d.series_id, d.start_time,
+         CASE WHEN flag.nested THEN coalesce(d.average_usage.cpus, 0.0) ELSE {_loose_sql('d.cpu_usage')} END AS c,
+         CASE WHEN flag.nested THEN coalesce(d.average_usage.memory, 0.0) ELSE {_loose_sql('d.memory_usage')} END AS m
+  FROM d, flag
+)
+SELECT sample_id, series_id, start_time,
+       row_number() OVER (PARTITION BY series_id ORDER BY start_time, sample_id) - 1 AS hour_index,
+       to_timestamp(1672531200 + (row_number() OVER (PARTITION BY series_id ORDER BY start_time, sample_id) - 1) * 3600)
+         AS ts,
+       {_fraction_sql('c')} * 64 AS cpu_usage, {_fraction_sql('m')} * 256 AS memory_usage
+FROM v
+"""
+
+
+def _nan0(x: str) -> str:
+    return f"coalesce(CASE WHEN isnan({x}) THEN 0.0 ELSE {x} END, 0.0)"
+
+
+def _finite0(x: str) -> str:
+    return f"(CASE WHEN ({x}) IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE ({x}) END)"
+
+
+SANITIZE_NUMERIC_SQL = f"""
+WITH d AS (SELECT * FROM usage_samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1)
+SELECT sample_id, {_loose_sql('cpu_usage')} AS cpu_text_value, {_loose_sql('memory_usage')} AS memory_text_value,
+       {_finite0(f"CASE WHEN cpu_usage_distribution IS NULL OR len(cpu_usage_distribution) = 0 THEN 0.0 ELSE list_sum(list_transform(cpu_usage_distribution, lambda x: {_nan0('x')})) / len(cpu_usage_distribution) END")}
+         AS dist_mean,
+       {_finite0(f"CASE WHEN maximum_usage IS NULL THEN 0.0 ELSE ({_nan0('maximum_usage.cpus')} + {_nan0('maximum_usage.memory')}) / 2 END")}
+         AS max_usage_mean
+FROM d
+"""
+
+# With fewer lines than the sample size, the sample is the whole input in sample_id order.
+TRACE_SAMPLE_SQL = """
+SELECT row_number() OVER (ORDER BY sample_id) AS pos, sample_id, series_id, start_time FROM usage_samples
+"""
