@@ -296,3 +296,24 @@ SELECT series_id, horizon, count(*) AS n, avg(abs(y - yhat)) AS mae, sqrt(avg((y
        avg(0.3 * yhat) AS avg_width
 FROM x GROUP BY series_id, horizon
 """
+
+FORECAST_TIMELINE_SQL = """
+WITH th AS (SELECT series_id, quantile_cont(cost, 0.9) AS threshold FROM cost_series WHERE hour >= 1984
+            GROUP BY series_id),
+u AS (
+  SELECT series_id, 'actual' AS kind, CAST(NULL AS VARCHAR) AS provider, ts, cost, CAST(NULL AS DOUBLE) AS lower,
+         CAST(NULL AS DOUBLE) AS upper FROM cost_series WHERE hour BETWEEN 2160 AND 2183
+  UNION ALL
+  SELECT series_id, 'forecast', provider, ts, predicted_cost, round(predicted_cost * 0.85, 4),
+         round(predicted_cost * 1.15, 4) FROM forecast
+)
+SELECT u.series_id, kind, provider, ts, cost, lower, upper, th.threshold AS budget,
+       isodow(ts AT TIME ZONE 'UTC') >= 6 AS is_weekend
+FROM u JOIN th USING (series_id)
+"""
+
+FORECAST_CSV_EXPORT_SQL = """
+SELECT series_id, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS timestamp, predicted_cost, provider,
+       CAST(row_number() OVER (PARTITION BY series_id, provider ORDER BY ts) AS INTEGER) AS hour_ahead
+FROM forecast
+"""

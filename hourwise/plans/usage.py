@@ -179,12 +179,12 @@ USAGE_TRACE_INGEST_SQL = f"""
 WITH d AS (SELECT * FROM usage_samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
 flag AS (SELECT bool_or(average_usage IS NOT NULL) AS nested FROM usage_samples),
 v AS (
-  SELECT d.sample_id, d.series_id, d.start_time,
+  SELECT d.sample_id, d.series_id, d.start_time, d.end_time,
          CASE WHEN flag.nested THEN coalesce(d.average_usage.cpus, 0.0) ELSE {_loose_sql('d.cpu_usage')} END AS c,
          CASE WHEN flag.nested THEN coalesce(d.average_usage.memory, 0.0) ELSE {_loose_sql('d.memory_usage')} END AS m
   FROM d, flag
 )
-SELECT sample_id, series_id, start_time,
+SELECT sample_id, series_id, start_time, end_time,
        row_number() OVER (PARTITION BY series_id ORDER BY start_time, sample_id) - 1 AS hour_index,
        to_timestamp(1672531200 + (row_number() OVER (PARTITION BY series_id ORDER BY start_time, sample_id) - 1) * 3600)
          AS ts,
@@ -215,3 +215,24 @@ FROM d
 TRACE_SAMPLE_SQL = """
 SELECT row_number() OVER (ORDER BY sample_id) AS pos, sample_id, series_id, start_time FROM usage_samples
 """
+
+
+def _usage_priced_cost_sql() -> str:
+    from hourwise.plans.pricing import RATE_CARD_SQL
+    return f"""
+WITH u AS ({USAGE_TRACE_INGEST_SQL}), rc AS ({RATE_CARD_SQL}),
+h AS (
+  SELECT series_id, to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS ts,
+         CAST(sum(CAST(cpu_usage * greatest(coalesce((epoch_us(end_time) - epoch_us(start_time)) / 3.6e9, 0), 0)
+                       AS DECIMAL(38,18))) AS DOUBLE) AS vcpu_hours,
+         CAST(sum(CAST(memory_usage * greatest(coalesce((epoch_us(end_time) - epoch_us(start_time)) / 3.6e9, 0), 0)
+                       AS DECIMAL(38,18))) AS DOUBLE) AS gb_hours
+  FROM u GROUP BY ALL
+)
+SELECT h.series_id, rc.provider, h.ts, vcpu_hours, gb_hours,
+       vcpu_hours * rc.cpu_per_vcpu_hr + gb_hours * rc.mem_per_gb_hr AS cost
+FROM h, rc
+"""
+
+
+USAGE_PRICED_COST_SQL = _usage_priced_cost_sql()
