@@ -674,3 +674,120 @@ WHERE hour >= 168
 
 # DuckDB statement over a ``cost_series`` view of the hourly series.
 DECISION_STATE_SQL = _decision_state_sql()
+
+
+# Replay of logged episodes as a recursive DuckDB statement over ``cost_series`` and ``scaling_actions``.
+_REPLAY_STEP_SQL = """
+       CASE a.action_id WHEN 0 THEN least({scale} * 1.4::DOUBLE, 3.0::DOUBLE) WHEN 1 THEN greatest({scale} * 0.75::DOUBLE, 0.3::DOUBLE)
+            ELSE {scale} END AS scale,
+       CASE WHEN a.action_id IN (2, 3) AND (CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END) <> {provider}
+            THEN CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END ELSE {provider} END AS provider,
+       CASE WHEN a.action_id IN (2, 3) AND (CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END) <> {provider}
+            THEN 2.0::DOUBLE * {prev} * (CASE WHEN {last} IS NOT NULL AND a.step - {last} < 6 THEN 2.0::DOUBLE ELSE 1.0::DOUBLE END)
+            ELSE 0.0::DOUBLE END AS penalty,
+       CASE WHEN a.action_id IN (2, 3) AND (CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END) <> {provider}
+            THEN a.step ELSE {last} END AS last_mig,
+       a.b * (CASE a.action_id WHEN 0 THEN least({scale} * 1.4::DOUBLE, 3.0::DOUBLE) WHEN 1 THEN greatest({scale} * 0.75::DOUBLE, 0.3::DOUBLE)
+                  ELSE {scale} END)
+           * (CASE WHEN (CASE WHEN a.action_id IN (2, 3)
+                              AND (CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END) <> {provider}
+                              THEN CASE a.action_id WHEN 2 THEN 'aws' ELSE 'azure' END ELSE {provider} END) = 'aws'
+                   THEN 1.0::DOUBLE ELSE 1.1::DOUBLE END) AS cost"""
+
+ACTION_LOG_COSTING_SQL = f"""
+WITH RECURSIVE st AS (
+  SELECT DISTINCT series_id, episode_id, step, ts, start_provider, action_id FROM scaling_actions
+), a AS (
+  SELECT st.*, row_number() OVER (PARTITION BY episode_id ORDER BY step) AS k,
+         coalesce(cs.cost, 0.0) AS b, coalesce(cp.cost, 0.0) AS pb
+  FROM st LEFT JOIN cost_series cs ON cs.series_id = st.series_id AND cs.ts = st.ts
+          LEFT JOIN cost_series cp ON cp.series_id = st.series_id AND cp.ts = st.ts - INTERVAL 1 HOUR
+), r AS (
+  SELECT a.episode_id, a.k, a.step, a.series_id, a.ts, a.action_id, a.b AS base_cost,
+         {_REPLAY_STEP_SQL.format(scale='1.0::DOUBLE', provider='a.start_provider', prev='a.pb', last='CAST(NULL AS INTEGER)')}
+  FROM a WHERE a.k = 1
+  UNION ALL
+  SELECT a.episode_id, a.k, a.step, a.series_id, a.ts, a.action_id, a.b AS base_cost,
+         {_REPLAY_STEP_SQL.format(scale='r.scale', provider='r.provider', prev='r.cost', last='r.last_mig')}
+  FROM r JOIN a ON a.episode_id = r.episode_id AND a.k = r.k + 1
+), costed AS (SELECT * FROM r)
+SELECT episode_id, step, series_id, ts, action_id, scale, provider, penalty, base_cost, cost FROM costed
+"""
+
+BACKTEST_SUMMARY_SQL = f"""
+WITH c AS ({ACTION_LOG_COSTING_SQL}),
+e AS (
+  SELECT episode_id, series_id, count(*) AS n, sum(CAST(round(cost, 4) AS DECIMAL(24,4))) AS s,
+         arg_max(provider, step) AS final_provider,
+         count(*) FILTER (action_id = 0) AS n_scale_up, count(*) FILTER (action_id = 1) AS n_scale_down,
+         count(*) FILTER (action_id = 2) AS n_migrate_aws, count(*) FILTER (action_id = 3) AS n_migrate_azure
+  FROM c GROUP BY episode_id, series_id
+)
+SELECT episode_id, series_id, CAST(n AS INTEGER) AS hours, CAST(round(s, 2) AS DOUBLE) AS total_cost,
+       CAST(round(s / n, 4) AS DOUBLE) AS avg_cost, CAST(round(n * 1.10, 2) AS DOUBLE) AS baseline_cost,
+       CAST(round(round(n * 1.10, 2) - round(s, 2), 2) AS DOUBLE) AS cost_saving,
+       CAST(round(round(round(n * 1.10, 2) - round(s, 2), 2) / round(n * 1.10, 2) * 100, 1) AS DOUBLE)
+         AS cost_saving_pct,
+       final_provider, n_scale_up, n_scale_down, n_migrate_aws, n_migrate_azure
+FROM e
+"""
+
+_REWARDED_SQL = f"""
+WITH c AS ({ACTION_LOG_COSTING_SQL}),
+m AS (
+  SELECT series_id, ts, (coalesce(lead(cost, 1) OVER w, 0) + coalesce(lead(cost, 2) OVER w, 0)
+                         + coalesce(lead(cost, 3) OVER w, 0)) / 3.0 AS m
+  FROM cost_series WINDOW w AS (PARTITION BY series_id ORDER BY hour)
+), x AS (
+  SELECT c.*, m.m,
+         avg(cost) OVER (PARTITION BY episode_id ORDER BY step RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS tail
+  FROM c LEFT JOIN m ON m.series_id = c.series_id AND m.ts = c.ts
+)
+SELECT episode_id, step,
+       - least(greatest(cost / 6.0, 0), 1) - least(greatest(penalty / 6.0, 0), 1)
+       + CASE WHEN (provider = 'aws' AND m < 1.1 * m) OR (provider = 'azure' AND 1.1 * m < m) THEN 0.05 ELSE 0 END
+       + CASE WHEN cost < 1 AND scale >= 0.4 AND scale <= 1.2 THEN 0.1 ELSE 0 END
+       + CASE WHEN step >= 48 AND tail < 1 THEN 1.0 ELSE 0 END AS reward,
+       step >= 48 AS done,
+       series_id, cost, action_id, provider,
+       coalesce(lag(provider) OVER (PARTITION BY episode_id ORDER BY step), (SELECT any_value(start_provider)
+         FROM scaling_actions s WHERE s.episode_id = x.episode_id)) AS provider_before
+FROM x
+"""
+
+DECISION_REWARDS_SQL = f"SELECT episode_id, step, reward, done FROM ({_REWARDED_SQL})"
+
+LEARNING_CURVES_SQL = f"""
+WITH r AS ({_REWARDED_SQL}),
+e AS (SELECT series_id, episode_id, sum(reward) AS reward, avg(cost) AS avg_cost FROM r GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY episode_id) AS k FROM e)
+SELECT series_id, CAST(k AS INTEGER) AS k, episode_id, reward, avg_cost,
+       100.0 * sum(CASE WHEN avg_cost < 1 THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY series_id ORDER BY k
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / k AS success_rate,
+       CASE WHEN k >= 20 THEN avg(reward) OVER (PARTITION BY series_id ORDER BY k ROWS BETWEEN 19 PRECEDING AND
+         CURRENT ROW) END AS reward_ma20,
+       CASE WHEN k % 50 = 0 THEN avg(reward) OVER (PARTITION BY series_id ORDER BY k ROWS BETWEEN 49 PRECEDING AND
+         CURRENT ROW) END AS block_mean_reward,
+       CASE WHEN k % 50 = 0 THEN avg(avg_cost) OVER (PARTITION BY series_id ORDER BY k ROWS BETWEEN 49 PRECEDING AND
+         CURRENT ROW) END AS block_mean_cost,
+       greatest(0.05, pow(0.997, k)) AS epsilon
+FROM k
+"""
+
+POLICY_EVALUATION_SQL = f"""
+WITH r AS ({_REWARDED_SQL}),
+e AS (SELECT series_id, episode_id, sum(reward) AS reward, avg(cost) AS avg_cost FROM r GROUP BY ALL),
+a AS (SELECT series_id, count(*) AS n_episodes, avg(reward) AS reward_mean, stddev_pop(reward) AS reward_std,
+             avg(avg_cost) AS cost_mean, stddev_pop(avg_cost) AS cost_std FROM e GROUP BY series_id),
+s AS (SELECT series_id, 100.0 * avg(CASE WHEN action_id = 0 THEN 1.0 ELSE 0.0 END) AS share_scale_up,
+             100.0 * avg(CASE WHEN action_id = 1 THEN 1.0 ELSE 0.0 END) AS share_scale_down,
+             100.0 * avg(CASE WHEN action_id = 2 THEN 1.0 ELSE 0.0 END) AS share_migrate_aws,
+             100.0 * avg(CASE WHEN action_id = 3 THEN 1.0 ELSE 0.0 END) AS share_migrate_azure,
+             100.0 * avg(CASE WHEN provider_before = 'aws' THEN 1.0 ELSE 0.0 END) AS aws_share,
+             100.0 * avg(CASE WHEN provider_before = 'azure' THEN 1.0 ELSE 0.0 END) AS azure_share
+      FROM r GROUP BY series_id)
+SELECT a.series_id, n_episodes, reward_mean, reward_std, cost_mean, cost_std,
+       (1.10 - cost_mean) / 1.10 * 100.0 AS vs_baseline_pct, share_scale_up, share_scale_down, share_migrate_aws,
+       share_migrate_azure, aws_share, azure_share
+FROM a JOIN s USING (series_id)
+"""

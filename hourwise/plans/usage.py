@@ -175,7 +175,7 @@ def _fraction_sql(v: str) -> str:
     return f"greatest(least(greatest({clean}, 0.0), 1.0), 0.05)"
 
 
-USAGE_TRACE_INGEST_SQL = f"""
+_USAGE_ROWS_SQL = f"""
 WITH d AS (SELECT * FROM usage_samples QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
 flag AS (SELECT bool_or(average_usage IS NOT NULL) AS nested FROM usage_samples),
 v AS (
@@ -193,6 +193,10 @@ FROM v
 """
 
 
+USAGE_TRACE_INGEST_SQL = (f"SELECT sample_id, series_id, start_time, hour_index, ts, cpu_usage, memory_usage "
+                          f"FROM ({_USAGE_ROWS_SQL})")
+
+
 def _nan0(x: str) -> str:
     return f"coalesce(CASE WHEN isnan({x}) THEN 0.0 ELSE {x} END, 0.0)"
 
@@ -220,7 +224,7 @@ SELECT row_number() OVER (ORDER BY sample_id) AS pos, sample_id, series_id, star
 def _usage_priced_cost_sql() -> str:
     from hourwise.plans.pricing import RATE_CARD_SQL
     return f"""
-WITH u AS ({USAGE_TRACE_INGEST_SQL}), rc AS ({RATE_CARD_SQL}),
+WITH u AS ({_USAGE_ROWS_SQL}), rc AS ({RATE_CARD_SQL}),
 h AS (
   SELECT series_id, to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS ts,
          CAST(sum(CAST(cpu_usage * greatest(coalesce((epoch_us(end_time) - epoch_us(start_time)) / 3.6e9, 0), 0)
