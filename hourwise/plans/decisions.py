@@ -791,3 +791,34 @@ SELECT a.series_id, n_episodes, reward_mean, reward_std, cost_mean, cost_std,
        share_migrate_azure, aws_share, azure_share
 FROM a JOIN s USING (series_id)
 """
+
+
+def _action_values_sql() -> str:
+    feats = ["bias", *STATE_COLUMNS]
+    pivot = ", ".join(f"coalesce(max(weight) FILTER (feature = '{f}'), 0.0) AS w_{f}" for f in feats)
+    q = " + ".join(["w_bias"] + [f"w_{c} * st.{c}" for c in STATE_COLUMNS])
+    qs = ", ".join(f"coalesce((SELECT {q} FROM wp WHERE wp.action_id = {a}), 0.0) AS q_{name}"
+                   for a, name in enumerate(ACTIONS))
+    return f"""
+WITH st AS ({DECISION_STATE_SQL}),
+pol AS (SELECT arg_max(policy_id, created_at) AS pid FROM policy_weights),
+wp AS (SELECT action_id, {pivot}
+       FROM (SELECT DISTINCT action_id, feature, weight FROM policy_weights
+             WHERE policy_id = (SELECT pid FROM pol)) GROUP BY action_id)
+SELECT st.series_id, st.ts, st.provider, (SELECT pid FROM pol) AS policy_id, {qs}
+FROM st
+"""
+
+
+ACTION_VALUES_SQL = _action_values_sql()
+
+SELECT_ACTION_SQL = f"""
+WITH v AS ({ACTION_VALUES_SQL}),
+b AS (SELECT *, greatest(q_scale_up, q_scale_down, q_migrate_aws, q_migrate_azure) AS best FROM v),
+a AS (SELECT series_id, ts, provider,
+             CAST(CASE WHEN q_scale_up = best THEN 0 WHEN q_scale_down = best THEN 1
+                       WHEN q_migrate_aws = best THEN 2 ELSE 3 END AS INTEGER) AS action_id FROM b)
+SELECT series_id, ts, provider, action_id,
+       ['scale_up', 'scale_down', 'migrate_aws', 'migrate_azure'][action_id + 1] AS action
+FROM a
+"""

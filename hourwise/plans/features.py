@@ -357,3 +357,21 @@ SELECT series_id, ts, {_DIURNAL} AS diurnal_log, {_WEEKLY} AS weekly_log, lf AS
        least(greatest(32 * lf, 3.2), 64) AS cpu_usage, least(greatest(128 * lf, 12.8), 256) AS memory_usage
 FROM (SELECT *, {LOAD_FACTOR_EXPR_SQL} AS lf FROM cost_series)
 """
+
+
+def _finite0_sql(x: str) -> str:
+    return f"(CASE WHEN ({x}) IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE ({x}) END)"
+
+
+LAG_RATIOS_SQL = f"""
+SELECT series_id, ts,
+       {_finite0_sql("l / (avg(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) + 1e-6)")}
+         AS lag_ratio_1h_6h,
+       {_finite0_sql("l / (max(cost) OVER (PARTITION BY series_id ORDER BY hour ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) + 1e-6)")}
+         AS lag_pct_of_3h_max
+FROM (SELECT *, coalesce(lag(cost, 1) OVER ({_W}), median(cost) OVER (PARTITION BY series_id)) AS l FROM cost_series)
+"""
+
+FILL_GAPS_SQL = ("SELECT series_id, ts, " + ", ".join(
+    f"coalesce(lag(cost, {k}) OVER ({_W}), first_value(cost) OVER ({_W})) AS lag_cost_{k}h" for k in LONG_LAGS)
+    + " FROM cost_series")
