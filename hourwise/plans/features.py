@@ -375,3 +375,25 @@ FROM (SELECT *, coalesce(lag(cost, 1) OVER ({_W}), median(cost) OVER (PARTITION
 FILL_GAPS_SQL = ("SELECT series_id, ts, " + ", ".join(
     f"coalesce(lag(cost, {k}) OVER ({_W}), first_value(cost) OVER ({_W})) AS lag_cost_{k}h" for k in LONG_LAGS)
     + " FROM cost_series")
+
+EWMA_FEATURES_SQL = """
+WITH RECURSIVE r AS (
+  SELECT series_id, hour, ts, cost AS y6, cost AS y24, cost AS y168,
+         CAST(NULL AS DOUBLE) AS e6, CAST(NULL AS DOUBLE) AS e24, CAST(NULL AS DOUBLE) AS e168
+  FROM cost_series WHERE hour = 0
+  UNION ALL
+  SELECT c.series_id, c.hour, c.ts,
+         (2.0 / 7) * c.cost + (1 - 2.0 / 7) * r.y6, (2.0 / 25) * c.cost + (1 - 2.0 / 25) * r.y24,
+         (2.0 / 169) * c.cost + (1 - 2.0 / 169) * r.y168, r.y6, r.y24, r.y168
+  FROM r JOIN cost_series c ON c.series_id = r.series_id AND c.hour = r.hour + 1
+)
+SELECT series_id, ts, e6 AS ewma_6h, e24 AS ewma_24h, e168 AS ewma_168h FROM r
+"""
+
+CURRENT_OBSERVATION_SQL = f"""
+WITH e AS ({EWMA_FEATURES_SQL}),
+s AS (SELECT *, coalesce(lag(cost, 1) OVER ({_W}), median(cost) OVER (PARTITION BY series_id)) AS p FROM cost_series)
+SELECT s.series_id, s.ts, s.cost AS lag_cost_0h, CASE WHEN s.cost > -1 THEN ln(1 + s.cost) END AS lag_log_cost_0h,
+       s.p * s.p AS lag_cost_1h_sq, coalesce(s.cost - e.ewma_6h, 0.0) AS ar_residual_0h
+FROM s JOIN e USING (series_id, ts)
+"""
