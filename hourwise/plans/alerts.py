@@ -183,7 +183,7 @@ FROM cost_series s, (VALUES ('aws', 1.0::DOUBLE), ('azure', 0.053 / 0.048)) p(pr
 WHERE s.hour BETWEEN 2016 AND 2063
 """
 
-BUDGET_ALERT_JOB_SQL = f"""
+ACTIVE_ALERTS_SQL = f"""
 WITH fc AS ({WEEKLY_NAIVE_FORECAST_SQL}), th AS ({BUDGET_THRESHOLD_SQL}),
 al AS (
   SELECT fc.*, th.threshold, fc.predicted_cost - th.threshold AS overage
@@ -201,6 +201,11 @@ dis AS (
   FROM al WHERE NOT EXISTS (SELECT 1 FROM dis WHERE dis.series_id = al.series_id
                             AND dis.provider = al.provider AND dis.ts = al.ts)
 )
+SELECT * FROM act
+"""
+
+BUDGET_ALERT_JOB_SQL = f"""
+WITH act AS ({ACTIVE_ALERTS_SQL})
 SELECT series_id, provider || '-' || CAST(hour_ahead AS VARCHAR) AS id, hour_ahead, ts, provider,
        round(predicted_cost, 4) AS predicted_cost, round(threshold, 4) AS threshold,
        round(overage, 4) AS overage, severity,

@@ -822,3 +822,50 @@ SELECT series_id, ts, provider, action_id,
        ['scale_up', 'scale_down', 'migrate_aws', 'migrate_azure'][action_id + 1] AS action
 FROM a
 """
+
+
+def _alert_actions_sql() -> str:
+    from hourwise.plans.alerts import ACTIVE_ALERTS_SQL, WEEKLY_NAIVE_FORECAST_SQL
+    from hourwise.plans.features import LOAD_FACTOR_EXPR_SQL
+    feats = ["bias", *STATE_COLUMNS]
+    pivot = ", ".join(f"coalesce(max(weight) FILTER (feature = '{f}'), 0.0) AS w_{f}" for f in feats)
+    q = " + ".join(["w_bias"] + [f"w_{c} * s.{c}" for c in STATE_COLUMNS])
+    qs = ", ".join(f"coalesce((SELECT {q} FROM wp WHERE wp.action_id = {a}), 0.0) AS q{a}"
+                   for a in range(len(ACTIONS)))
+    as_of = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+    lf = LOAD_FACTOR_EXPR_SQL.replace("(ts AT TIME ZONE 'UTC')", f"({as_of} AT TIME ZONE 'UTC')")
+    h, d = f"hour({as_of} AT TIME ZONE 'UTC')", f"(isodow({as_of} AT TIME ZONE 'UTC') - 1)"
+
+    def n(x):
+        return f"least(greatest(({x}) / 6.0, 0), 1)"
+    reasons = ", ".join(f"'{REASONS[a]}'" for a in ACTIONS)
+    return f"""
+WITH al AS ({ACTIVE_ALERTS_SQL}),
+fc AS ({WEEKLY_NAIVE_FORECAST_SQL}),
+f AS (SELECT series_id, max(predicted_cost) FILTER (hour_ahead = 1) AS f1, max(predicted_cost) FILTER (hour_ahead = 3) AS f3,
+             max(predicted_cost) FILTER (hour_ahead = 6) AS f6 FROM fc WHERE provider = 'aws' GROUP BY series_id),
+pol AS (SELECT arg_max(policy_id, created_at) AS pid FROM policy_weights),
+wp AS (SELECT action_id, {pivot}
+       FROM (SELECT DISTINCT action_id, feature, weight FROM policy_weights
+             WHERE policy_id = (SELECT pid FROM pol)) GROUP BY action_id),
+s AS (
+  SELECT al.series_id, al.provider || '-' || CAST(al.hour_ahead AS VARCHAR) AS id, al.provider, al.hour_ahead,
+         {n('al.predicted_cost')} AS cost_n, {n('f.f1')} AS forecast_1h_n, {n('f.f3')} AS forecast_3h_n,
+         {n('f.f6')} AS forecast_6h_n, least(greatest({lf} / 1.5, 0), 1) AS load_factor_n,
+         sin(2 * pi() * {h} / 24) AS hour_sin, cos(2 * pi() * {h} / 24) AS hour_cos,
+         sin(2 * pi() * {d} / 7) AS dow_sin, cos(2 * pi() * {d} / 7) AS dow_cos,
+         CASE WHEN al.provider = 'aws' THEN 1.0 ELSE 0.0 END AS is_aws,
+         CASE WHEN al.provider = 'azure' THEN 1.0 ELSE 0.0 END AS is_azure
+  FROM al LEFT JOIN f USING (series_id)
+), q AS (SELECT s.*, {qs} FROM s),
+a AS (SELECT *, CASE WHEN q0 = greatest(q0, q1, q2, q3) THEN 0 WHEN q1 = greatest(q0, q1, q2, q3) THEN 1
+                     WHEN q2 = greatest(q0, q1, q2, q3) THEN 2 ELSE 3 END AS act FROM q)
+SELECT series_id, id, provider, hour_ahead,
+       CASE WHEN (SELECT pid FROM pol) IS NULL THEN '{FALLBACK_ACTION}'
+            ELSE ['scale_up', 'scale_down', 'migrate_aws', 'migrate_azure'][act + 1] END AS rl_action,
+       CASE WHEN (SELECT pid FROM pol) IS NULL THEN '{FALLBACK_REASON}' ELSE [{reasons}][act + 1] END AS rl_reasoning
+FROM a
+"""
+
+
+ALERT_ACTIONS_SQL = _alert_actions_sql()
