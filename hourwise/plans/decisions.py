@@ -869,3 +869,61 @@ FROM a
 
 
 ALERT_ACTIONS_SQL = _alert_actions_sql()
+
+
+def _spark_round_sql(x: str, digits: int) -> str:
+    """Half-away rounding of the shortest decimal form of a double, as Spark's ``round`` does."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
+
+
+def _action_recommendation_sql() -> str:
+    from hourwise.plans.features import LOAD_FACTOR_EXPR_SQL
+    from hourwise.plans.validation import VALIDATE_ACTION_REQUESTS_SQL
+    feats = ["bias", *STATE_COLUMNS]
+    pivot = ", ".join(f"coalesce(max(weight) FILTER (feature = '{f}'), 0.0) AS w_{f}" for f in feats)
+    qs = ", ".join("coalesce((SELECT " + " + ".join(["w_bias"] + [f"w_{c} * s.{c}" for c in STATE_COLUMNS])
+                   + f" FROM wp WHERE wp.action_id = {a}), 0.0) AS q{a}" for a in range(len(ACTIONS)))
+    lf = LOAD_FACTOR_EXPR_SQL.replace("ts AT TIME ZONE 'UTC'", "t1 AT TIME ZONE 'UTC'")
+    h, d = "hour(t1 AT TIME ZONE 'UTC')", "(isodow(t1 AT TIME ZONE 'UTC') - 1)"
+
+    def n(x):
+        return f"least(greatest(({x}) / 6.0, 0), 1)"
+
+    def f_at(k):
+        return (f"greatest(0.05, coalesce((SELECT c.cost FROM cost_series c WHERE c.series_id = r.series_id "
+                f"AND c.ts = r.s - INTERVAL {168 - k} HOUR), 0.0))")
+    reasons = ", ".join(f"'{REASONS[a]}'" for a in ACTIONS)
+    effects = ", ".join(f"{e}::DOUBLE" for e in ACTION_EFFECT)
+    return f"""
+WITH v AS ({VALIDATE_ACTION_REQUESTS_SQL}),
+r AS (
+  SELECT v.request_id, q.series_id, v.current_cost, v.provider, v.scale_factor,
+         to_timestamp(floor(epoch(q.requested_at) / 3600) * 3600) AS s
+  FROM v JOIN action_requests q USING (request_id) WHERE v.kind = 'recommend' AND v.error IS NULL
+), pol AS (SELECT arg_max(policy_id, created_at) AS pid FROM policy_weights),
+wp AS (SELECT action_id, {pivot}
+       FROM (SELECT DISTINCT action_id, feature, weight FROM policy_weights
+             WHERE policy_id = (SELECT pid FROM pol)) GROUP BY action_id),
+f AS (SELECT r.*, {f_at(1)} AS f1, {f_at(3)} AS f3, {f_at(6)} AS f6, r.s + INTERVAL 1 HOUR AS t1 FROM r),
+s AS (
+  SELECT f.*, {n('current_cost')} AS cost_n, {n('f1')} AS forecast_1h_n, {n('f3')} AS forecast_3h_n,
+         {n('f6')} AS forecast_6h_n, least(greatest({lf} / 1.5, 0), 1) AS load_factor_n,
+         sin(2 * pi() * {h} / 24) AS hour_sin, cos(2 * pi() * {h} / 24) AS hour_cos,
+         sin(2 * pi() * {d} / 7) AS dow_sin, cos(2 * pi() * {d} / 7) AS dow_cos,
+         CASE WHEN provider = 'aws' THEN 1.0 ELSE 0.0 END AS is_aws,
+         CASE WHEN provider = 'azure' THEN 1.0 ELSE 0.0 END AS is_azure
+  FROM f
+), q AS (SELECT s.*, {qs} FROM s),
+a AS (SELECT *, CASE WHEN q0 = greatest(q0, q1, q2, q3) THEN 0 WHEN q1 = greatest(q0, q1, q2, q3) THEN 1
+                     WHEN q2 = greatest(q0, q1, q2, q3) THEN 2 ELSE 3 END AS act FROM q),
+e AS (SELECT *, f1 * scale_factor * [{effects}][act + 1] AS after FROM a)
+SELECT request_id, series_id, ['scale_up', 'scale_down', 'migrate_aws', 'migrate_azure'][act + 1] AS action,
+       CAST(act AS INTEGER) AS action_id, [{reasons}][act + 1] AS reasoning,
+       {_spark_round_sql('f1', 4)} AS forecast_1h,
+       {_spark_round_sql('greatest(after, 0.05)', 4)} AS estimated_cost_after,
+       {_spark_round_sql('100.0 * (current_cost - after) / current_cost', 1)} AS cost_saving_pct
+FROM e
+"""
+
+
+ACTION_RECOMMENDATION_JOB_SQL = _action_recommendation_sql()
