@@ -317,3 +317,54 @@ SELECT series_id, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS timest
        CAST(row_number() OVER (PARTITION BY series_id, provider ORDER BY ts) AS INTEGER) AS hour_ahead
 FROM forecast
 """
+
+_SCORED_SQL = """
+WITH t AS (
+  SELECT series_id, ts, lead(cost, 1) OVER w AS y1, lag(cost, 167) OVER w AS p1, lead(cost, 6) OVER w AS y6, lag(cost, 162) OVER w AS p6, lead(cost, 24) OVER w AS y24, lag(cost, 144) OVER w AS p24, lead(cost, 48) OVER w AS y48, lag(cost, 120) OVER w AS p48,
+         row_number() OVER w AS r, count(*) OVER (PARTITION BY series_id) AS total
+  FROM cost_series WINDOW w AS (PARTITION BY series_id ORDER BY hour)
+), u AS (
+  SELECT series_id, ts, 1 AS horizon, y1 AS y, p1 AS yhat, r, total - 1 AS n FROM t WHERE y1 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 6 AS horizon, y6 AS y, p6 AS yhat, r, total - 6 AS n FROM t WHERE y6 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 24 AS horizon, y24 AS y, p24 AS yhat, r, total - 24 AS n FROM t WHERE y24 IS NOT NULL
+  UNION ALL SELECT series_id, ts, 48 AS horizon, y48 AS y, p48 AS yhat, r, total - 48 AS n FROM t WHERE y48 IS NOT NULL
+), x AS (
+  SELECT *, ln(1 + greatest(y, 1e-6)) AS ly, ln(1 + greatest(yhat, 1e-6)) AS lp FROM u WHERE r > floor(n * 0.8)
+)
+SELECT * FROM x
+"""
+
+BASELINE_COMPARISON_SQL = f"""
+WITH x AS ({_SCORED_SQL}),
+p AS (
+  SELECT horizon, CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - yhat) * (y - yhat)) / var_pop(y) END AS r2,
+         CASE WHEN var_pop(ly) > 0 THEN 1 - avg((ly - lp) * (ly - lp)) / var_pop(ly) END AS r2_log,
+         100 * quantile_cont(abs(y - yhat) / greatest(y, 1e-6), 0.5) AS mdape
+  FROM x GROUP BY horizon
+), b AS (SELECT * FROM (VALUES (1, 0.717::DOUBLE, 0.907::DOUBLE, 11.45::DOUBLE), (6, 0.650, 0.820, 13.20),
+                               (24, 0.520, 0.650, 17.80), (48, 0.410, 0.510, 22.50)) t(horizon, v1_r2, v1_r2_log, v1_mdape))
+SELECT CAST(horizon AS INTEGER) AS horizon, r2, r2_log, mdape, v1_r2, v1_r2_log, v1_mdape, r2 - v1_r2 AS r2_gain,
+       r2_log - v1_r2_log AS r2_log_gain
+FROM p JOIN b USING (horizon)
+"""
+
+VARIANCE_BUDGET_SQL = """
+WITH c AS (
+  SELECT series_id, hour, ln(cost) AS y,
+         0.35 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 14) / 3.5, 2))
+           + 0.15 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 9) / 2.0, 2))
+           - 0.25 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 4) / 2.5, 2)) AS d,
+         CASE WHEN isodow(ts AT TIME ZONE 'UTC') - 1 <= 4 THEN 0.05 ELSE -0.55 END AS w,
+         (month(ts AT TIME ZONE 'UTC') - 1) * ln(1.008) AS t
+  FROM cost_series WHERE cost > 0
+), r AS (SELECT *, y - d - w - t AS r FROM c),
+l AS (SELECT *, lag(r) OVER (PARTITION BY series_id ORDER BY hour) AS r_prev FROM r),
+a AS (SELECT series_id, count(*) AS n_hours, var_pop(y) AS total_var, var_pop(d) AS diurnal_var,
+             var_pop(w) AS weekly_var, var_pop(t) AS trend_var, var_pop(r) AS rvar, corr(r, r_prev) AS ar_coef
+      FROM l GROUP BY series_id)
+SELECT series_id, n_hours, total_var, diurnal_var, weekly_var, trend_var, ar_coef,
+       coalesce(ar_coef * ar_coef, 0.0) * rvar AS ar_var,
+       CASE WHEN total_var > 0 THEN (diurnal_var + weekly_var + trend_var + coalesce(ar_coef * ar_coef, 0.0) * rvar)
+            / total_var END AS ceiling
+FROM a
+"""
