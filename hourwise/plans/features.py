@@ -397,3 +397,74 @@ SELECT s.series_id, s.ts, s.cost AS lag_cost_0h, CASE WHEN s.cost > -1 THEN ln(1
        s.p * s.p AS lag_cost_1h_sq, coalesce(s.cost - e.ewma_6h, 0.0) AS ar_residual_0h
 FROM s JOIN e USING (series_id, ts)
 """
+
+
+def _feature_matrix_sql(names) -> str:
+    """The filled, zeroed feature set as one DuckDB statement over ``cost_series``."""
+    w = "PARTITION BY series_id ORDER BY hour"
+    allrows = f"({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    running = f"({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    raw = {}
+    for k in LONG_LAGS:
+        raw[f"lag_cost_{k}h"] = f"lag(cost, {k}) OVER ({w})"
+    for n in LONG_WINDOWS:
+        frame = f"({w} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+        raw[f"roll_mean_{n}h"] = f"avg(cost) OVER {frame}"
+        raw[f"roll_std_{n}h"] = f"coalesce(stddev_samp(cost) OVER {frame}, 0)"
+        raw[f"roll_min_{n}h"] = f"min(cost) OVER {frame}"
+        raw[f"roll_max_{n}h"] = f"max(cost) OVER {frame}"
+    for s in EWMA_SPANS:
+        raw[f"ewma_{s}h"] = f"e.ewma_{s}h"
+    med = "median(cost) OVER (PARTITION BY series_id)"
+    raw["lag_log_cost_1h"] = (f"CASE WHEN coalesce(lag(cost, 1) OVER ({w}), {med}) > -1 "
+                              f"THEN ln(1 + coalesce(lag(cost, 1) OVER ({w}), {med})) END")
+    raw["lag_log_cost_24h"] = (f"CASE WHEN coalesce(lag(cost, 24) OVER ({w}), {med}) > -1 "
+                               f"THEN ln(1 + coalesce(lag(cost, 24) OVER ({w}), {med})) END")
+    raw["cost_delta_1h"] = f"lag(cost, 1) OVER ({w}) - lag(cost, 2) OVER ({w})"
+    raw["cost_delta_24h"] = f"lag(cost, 1) OVER ({w}) - lag(cost, 25) OVER ({w})"
+    prev = f"coalesce(lag(cost, 1) OVER ({w}), {med})"
+    f24 = f"({w} ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)"
+    lo, hi, cnt = f"min(cost) OVER {f24}", f"max(cost) OVER {f24}", f"count(cost) OVER {f24}"
+    short = {
+        "lag_cost_0h": "cost",
+        "lag_log_cost_0h": "CASE WHEN cost > -1 THEN ln(1 + cost) END",
+        "lag_cost_1h_sq": f"{prev} * {prev}",
+        "ar_residual_0h": "coalesce(cost - e.ewma_6h, 0.0)",
+        "cost_pctile_24h": (f"CASE WHEN {cnt} < 6 THEN 0.5 ELSE least(greatest((cost - {lo}) / "
+                            f"CASE WHEN {hi} - {lo} = 0 THEN 1e-6 ELSE {hi} - {lo} END, 0), 1) END"),
+        "lag_ratio_1h_6h": _finite0_sql(f"{prev} / (avg(cost) OVER ({w} ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)"
+                                        f" + 1e-6)"),
+        "lag_pct_of_3h_max": _finite0_sql(f"{prev} / (max(cost) OVER ({w} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)"
+                                          f" + 1e-6)"),
+        "cost_delta_2h": f"lag(cost, 1) OVER ({w}) - lag(cost, 3) OVER ({w})",
+        "cost_accel_1h": f"lag(cost, 1) OVER ({w}) - 2 * lag(cost, 2) OVER ({w}) + lag(cost, 3) OVER ({w})",
+    }
+    raw.update({k: v for k, v in short.items() if k in names})
+    h, d, m = "hour(ts AT TIME ZONE 'UTC')", "(isodow(ts AT TIME ZONE 'UTC') - 1)", "month(ts AT TIME ZONE 'UTC')"
+    calendar = {"hour_sin": f"sin(2 * pi() * {h} / 24)", "hour_cos": f"cos(2 * pi() * {h} / 24)",
+                "dow_sin": f"sin(2 * pi() * {d} / 7)", "dow_cos": f"cos(2 * pi() * {d} / 7)",
+                "month_sin": f"sin(2 * pi() * {m} / 12)", "month_cos": f"cos(2 * pi() * {m} / 12)",
+                "hour_x_dow": f"sin(2 * pi() * {h} / 24) * sin(2 * pi() * {d} / 7)",
+                "load_factor": LOAD_FACTOR_EXPR_SQL,
+                "cpu_usage": f"least(greatest(32 * {LOAD_FACTOR_EXPR_SQL}, 3.2), 64)",
+                "memory_usage": f"least(greatest(128 * {LOAD_FACTOR_EXPR_SQL}, 12.8), 256)"}
+    inner = ", ".join(f"{v} AS {k}" for k, v in raw.items())
+    filled = []
+    for c in names:
+        if c in calendar:
+            expr = calendar[c]
+        elif c.startswith(FILL_PREFIXES):
+            expr = (f"coalesce(last_value({c} IGNORE NULLS) OVER {running}, "
+                    f"first_value({c} IGNORE NULLS) OVER {allrows})")
+        else:
+            expr = c
+        filled.append(f"CASE WHEN ({expr}) IS NULL OR isnan({expr}) OR isinf({expr}) THEN 0.0 ELSE ({expr}) END AS {c}")
+    return f"""
+WITH e AS ({EWMA_FEATURES_SQL}),
+r AS (SELECT s.series_id, s.ts, s.hour, {inner} FROM cost_series s JOIN e USING (series_id, ts))
+SELECT series_id, ts, {", ".join(filled)} FROM r
+"""
+
+
+FEATURE_MATRIX_LONG_SQL = _feature_matrix_sql(LONG_FEATURES)
+FEATURE_MATRIX_SQL = _feature_matrix_sql(SHORT_FEATURES)
