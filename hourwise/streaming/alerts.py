@@ -21,7 +21,7 @@ from hourwise.operators.hourly import dense_hourly_sum
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans.cost_series import SERIES_BUCKETS, SPAN_HOURS, SPAN_START
 from hourwise.sources import schemas
-from hourwise.streaming.rollup import ROLLUP_SCHEMA, read_changelog, rollup_stream
+from hourwise.streaming.rollup import ROLLUP_SCHEMA, STREAM_HOURLY_ROLLUP_SQL, read_changelog, rollup_stream
 
 EVENT_COLUMNS = ("event_id", "series_id", "provider", "alert_ts", "op", "event_time")
 _COMMON = T.StructType([
@@ -111,3 +111,15 @@ def start_alert_stream(records_stream: DataFrame, events_stream: DataFrame, sink
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# DuckDB statement of the dense series built from the roll-up rules, for the batch equivalent of the stream.
+STREAM_SERIES_SQL = f"""
+WITH h AS ({STREAM_HOURLY_ROLLUP_SQL}),
+i AS (SELECT * FROM (SELECT series_id, CAST(floor((epoch_us(window_start) - 1704067200000000) / 3600000000) AS BIGINT)
+                            AS hour, cost FROM h) WHERE hour >= 0 AND hour < 2184),
+spine AS (SELECT s.series_id, g.range AS hour FROM (SELECT DISTINCT series_id FROM i) s, range(0, 2184) g)
+SELECT sp.series_id, to_timestamp(1704067200 + sp.hour * 3600) AS ts, sp.hour,
+       CAST(coalesce(sum(CAST(i.cost AS DECIMAL(38,18))), 0) AS DOUBLE) AS cost
+FROM spine sp LEFT JOIN i USING (series_id, hour) GROUP BY sp.series_id, sp.hour
+"""

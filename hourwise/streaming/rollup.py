@@ -152,3 +152,17 @@ def start_rollup(records_stream: DataFrame, sink: str, checkpoint: str, availabl
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# DuckDB statement of the same rules over the whole ``cost_records`` table.
+STREAM_HOURLY_ROLLUP_SQL = """
+WITH l AS (
+  SELECT record_id, series_id, ingested_at, to_timestamp(floor(epoch(usage_start) / 3600) * 3600) AS window_start,
+         CASE WHEN cost IS NULL OR isnan(cost) OR isinf(cost) THEN 0.0 ELSE cost END AS cost
+  FROM cost_records
+), c AS (SELECT * FROM l WHERE ingested_at <= window_start + INTERVAL 25 HOUR),
+cur AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1)
+SELECT series_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(CAST(cost AS DECIMAL(38,18))) AS DOUBLE) AS cost, count(*) AS n_lines
+FROM cur GROUP BY series_id, window_start
+"""
