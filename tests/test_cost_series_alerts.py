@@ -54,3 +54,24 @@ def test_severity_edges(spark):
     df = spark.createDataFrame([(c,) for c in (10.0, 11.0, 13.0, 13.5)], "c double")
     got = df.select(F.when(F.col("c") > 10, A.severity(F.col("c") - 10, F.lit(10.0))).alias("s"))
     assert [r.s for r in got.collect()] == [None, "medium", "high", "critical"]
+
+
+def test_hot_series_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+    from hourwise.sources import schemas
+    # Made-up billing lines: series "hot" holds a third of them, spread over a few hours.
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(3000):
+        sid = "hot" if i % 3 == 0 else f"s{i % 50}"
+        t = base + dt.timedelta(hours=i % 7)
+        rows.append((i, sid, "aws", "vm", t, t, 0.5, "x", "{}", t + dt.timedelta(hours=1)))
+    records = spark.createDataFrame(rows, schemas.COST_RECORDS)
+    got = CS.hourly_cost_series(records)
+    hot = {r.hour: r.cost for r in got.where("series_id = 'hot' AND cost > 0").collect()}
+    expect = {}
+    for i in range(0, 3000, 3):
+        expect[i % 7] = expect.get(i % 7, 0.0) + 0.5
+    assert hot == expect
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "partial_max_by" in plan
