@@ -52,14 +52,17 @@ def budget_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 48 hours after the span per series and provider, repeating the same hour a week earlier."""
     return alerts_plan.weekly_naive_forecast(_series(spark, data_dir))
 
 
 def budget_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' budget threshold: the 90th percentile of its last 200 hourly costs."""
     return alerts_plan.budget_threshold(_series(spark, data_dir))
 
 
 def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active alert count per series within 24 hours, with the threshold used; zero when none."""
     series = _series(spark, data_dir)
     active = alerts_plan.budget_alert_job(series, read_table(spark, data_dir, "alert_dismissals"))
     return alerts_plan.alert_totals(series, active)
@@ -69,36 +72,44 @@ _SK = ["series_id", "ts"]
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly costs 1 to 12, 24, 48, 168 and 336 hours back for every series hour."""
     return fe.with_lags(_series(spark, data_dir)).select(*_SK, *fe.lag_names(fe.LONG_LAGS))
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample std, min and max of the previous 6 to 336 hours for every series hour."""
     return fe.with_rolling(_series(spark, data_dir)).select(*_SK, *fe.roll_names(fe.LONG_WINDOWS))
 
 
 def ewma_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted averages of previous costs with spans 6, 24 and 168 hours."""
     return fe.with_ewma(_series(spark, data_dir)).select(*_SK, *fe.EWMA_NAMES)
 
 
 def log_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log1p of the 1- and 24-hour lagged cost, missing lags filled with the series median."""
     return fe.with_log_lags(_series(spark, data_dir)).select(*_SK, *fe.LOG_LAG_NAMES)
 
 
 def cost_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences of previous costs over 1, 2 and 24 hours, and their acceleration."""
     return fe.with_deltas(_series(spark, data_dir)).select(
         *_SK, "cost_delta_1h", "cost_delta_2h", "cost_delta_24h", "cost_accel_1h")
 
 
 def current_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cost, its log, the squared previous cost and the deviation from the 6-hour EWMA."""
     df = fe.with_current_observation(fe.with_ewma(_series(spark, data_dir), spans=(6,)))
     return df.select(*_SK, "lag_cost_0h", "lag_log_cost_0h", "lag_cost_1h_sq", "ar_residual_0h")
 
 
 def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the current cost sits within the previous 24 hours' range, between 0 and 1."""
     return fe.with_range_position(_series(spark, data_dir)).select(*_SK, "cost_pctile_24h")
 
 
 def lag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The previous cost relative to the mean of the previous 6 hours and the max of the previous 3."""
     return fe.with_lag_ratios(_series(spark, data_dir)).select(*_SK, "lag_ratio_1h_6h", "lag_pct_of_3h_max")
 
 
@@ -109,6 +120,7 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 57-column long-horizon feature set per series-hour, gaps filled and non-finite values zeroed."""
     return fe.feature_matrix(_series(spark, data_dir), long=True)
 
 
@@ -118,18 +130,22 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, weekday and month of every series hour with sine and cosine encodings."""
     return fe.calendar_features(_series(spark, data_dir))
 
 
 def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal load factor of every series hour with its CPU and memory proxies."""
     return fe.load_factor_table(_series(spark, data_dir))
 
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost 1, 6, 24 and 48 hours ahead of every series hour, with its log label."""
     return fe.horizon_targets(_series(spark, data_dir)).select("series_id", "ts", "horizon", "target", "label")
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test parts of each series' target rows per horizon, earlier rows training."""
     return fe.chronological_split(fe.horizon_targets(_series(spark, data_dir))).select(
         "series_id", "ts", "horizon", "row_no", "split")
 
@@ -142,27 +158,33 @@ def _naive(spark: SparkSession, data_dir: str):
 
 
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, range, mean, spread and budget of each series' last 200 hourly costs."""
     return rp.history_stats(_series(spark, data_dir))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and provider over 24 forecast hours: total, mean, extremes and hours over budget."""
     series, fc = _naive(spark, data_dir)
     return rp.forecast_summary(fc, alerts_plan.budget_threshold(series), hours=24)
 
 
 def provider_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """aws and azure forecast totals over 48 hours per series, the cheaper provider and the saving."""
     return rp.provider_comparison(_naive(spark, data_dir)[1], hours=48)
 
 
 def hourly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both providers' forecasts side by side per hour, with a total row per series."""
     return rp.hourly_comparison(_naive(spark, data_dir)[1])
 
 
 def forecast_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both providers' forecasts stacked per series, aws first, numbered within each provider."""
     return rp.forecast_union(_naive(spark, data_dir)[1])
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last 24 actual hours joined to its banded forecast, budget and weekend flags."""
     series, fc = _naive(spark, data_dir)
     return rp.forecast_timeline(series, fc, alerts_plan.budget_threshold(series))
 
@@ -175,14 +197,17 @@ def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error, log-space fit and band coverage per series and horizon on the test split."""
     return rp.forecast_accuracy(rp.weekly_naive_scored(_series(spark, data_dir)))
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled accuracy per horizon against the published recursive-model figures."""
     return rp.baseline_comparison(spark, rp.weekly_naive_scored(_series(spark, data_dir)))
 
 
 def variance_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' log-cost variance split into seasonal and autoregressive parts, with the explainable share."""
     return rp.variance_budget(_series(spark, data_dir))
 
 
@@ -195,14 +220,17 @@ def _catalogs(spark: SparkSession, data_dir: str):
 
 
 def aws_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer catalog as one row per product, on-demand offer and price dimension."""
     return cat.aws_catalog_flatten(_catalogs(spark, data_dir)[0])
 
 
 def azure_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay-as-you-go virtual machine items of the retail price pages, in page order."""
     return cat.azure_catalog_flatten(_catalogs(spark, data_dir)[1])
 
 
 def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries per provider and service, with a total per provider."""
     return cat.catalog_counts(*_catalogs(spark, data_dir))
 
 
@@ -222,6 +250,7 @@ def _rates(spark: SparkSession, data_dir: str) -> dict:
 
 
 def provider_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-hour-last-week base forecast priced per provider with the catalog CPU rate."""
     return pr.provider_reprice(_series(spark, data_dir), _rates(spark, data_dir))
 
 
@@ -240,25 +269,30 @@ def usage_trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage text columns as numbers, nested cells as a mean of means, non-finite values zeroed."""
     return us.sanitize_numeric(_usage(spark, data_dir))
 
 
 def trace_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded uniform sample of at most 500,000 usage lines, in input order."""
     return us.trace_sample(_usage(spark, data_dir))
 
 
 def usage_priced_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly vCPU-hours, GB-hours and usage cost per series and provider."""
     return us.usage_priced_cost(us.usage_trace_ingest(_usage(spark, data_dir)), _rates(spark, data_dir))
 
 
 # ---- request validation -------------------------------------------------------------------------------------
 
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast requests normalised, defaulted and tagged with their first validation error."""
     prepare_session(spark)
     return va.validate_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
 
 
 def validate_action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation and simulation requests checked, defaulted and tagged with their first error."""
     prepare_session(spark)
     return va.validate_action_requests(read_table(spark, data_dir, "action_requests")).select(
         "request_id", "kind", "current_cost", "provider", "scale_factor", "hours", "error")
@@ -283,10 +317,12 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per horizon, the point model and the band models a forecast should use."""
     return fc.model_latest(_models(spark, data_dir)[0])
 
 
 def direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point forecasts and bands in dollars for every test row of every horizon."""
     return fc.direct_forecast(_series(spark, data_dir), *_models(spark, data_dir))
 
 
@@ -295,28 +331,34 @@ def _scales(spark: SparkSession, data_dir: str) -> dict:
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """48 one-hour steps per series and provider, each prediction appended to the history."""
     paths = fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir))
     return paths.select("series_id", "provider", "hour_ahead", "ts", "predicted_cost")
 
 
 def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate recursive paths of the q10, point and q90 models as a band per hour."""
     return fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir),
                                  with_bands=True)
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley attributions of each series' last-hour forecast, in log space."""
     return ex.feature_attributions(_series(spark, data_dir), *_models(spark, data_dir))
 
 
 def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen strongest attributions of each explained forecast, with their direction."""
     return ex.top_attributions(feature_attributions(spark, data_dir))
 
 
 def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sentence per explained forecast naming the features that raised and lowered it."""
     return ex.explanation_text(top_attributions(spark, data_dir))
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty features with the largest mean absolute attribution over all explained rows."""
     return ex.global_importance(feature_attributions(spark, data_dir))
 
 
@@ -328,14 +370,17 @@ def _policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven-value decision state of every series hour and provider."""
     return dc.decision_state(_series(spark, data_dir))
 
 
 def action_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the four actions for every decision state under the newest saved policy."""
     return dc.action_values(dc.decision_state(_series(spark, data_dir)), _policy(spark, data_dir))
 
 
 def select_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greedy action for every scored decision state, lowest action id on ties."""
     return dc.select_action(action_values(spark, data_dir))
 
 
@@ -344,30 +389,37 @@ def _costed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_log_costing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged episode replayed against the unscaled series: scale, provider, penalty and cost."""
     return _costed(spark, data_dir).select(*dc.COSTED_COLUMNS)
 
 
 def decision_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reward and done flag of every costed decision step."""
     return dc.decision_rewards(_costed(spark, data_dir))
 
 
 def episode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 48-hour decision episodes per series, each with 200 hours of history before it."""
     return dc.episode_windows(_series(spark, data_dir))
 
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged episode: total and mean cost, the fixed baseline, saving, final provider and action counts."""
     return dc.backtest_summary(_costed(spark, data_dir))
 
 
 def policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: reward and cost spread over episodes, saving against the baseline, action and provider shares."""
     return dc.policy_evaluation(dc.rewarded_steps(_costed(spark, data_dir)))
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, episode rewards and costs in order with running success rate and moving means."""
     return dc.learning_curves(dc.rewarded_steps(_costed(spark, data_dir)))
 
 
 def alert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest policy's action and reasoning for every active budget alert."""
     series = _series(spark, data_dir)
     forecast = alerts_plan.weekly_naive_forecast(series)
     active = alerts_plan.budget_alerts(forecast, alerts_plan.budget_threshold(series),
@@ -381,11 +433,13 @@ def _action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy's action, expected cost after it and saving for each valid recommendation request."""
     return dc.action_recommendations(_action_requests(spark, data_dir), _series(spark, data_dir),
                                      _policy(spark, data_dir))
 
 
 def policy_simulation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid simulation request run hour by hour under the newest policy."""
     return dc.policy_simulation(_action_requests(spark, data_dir), _series(spark, data_dir), _policy(spark, data_dir))
 
 
