@@ -40,8 +40,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text; a null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
+    """The words of a text; a null text has none. Splitting at one plain character needs no regular expression."""
+    spaced = F.coalesce(text, F.lit(""))
+    for gap in GAP_CHARS[1:]:
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def shingles(word_list: Column, size: int = 5) -> Column:
