@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from hourwise.llm.text import row_key, stored, words
 
 RANGE_BITS = 12
+#: Budgets of up to so many sources are broadcast; with more, no single source fills a task for long.
+BROADCAST_SOURCES = 100_000
 
 
 def _source() -> Column:
@@ -82,5 +84,8 @@ def mix_by_weight(docs: DataFrame, columns: list[str] | None = None, weights: tu
         "range", F.shiftright("key", 64 - RANGE_BITS))
     targets = source_targets(rows.groupBy("src").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     extra = (F.when(F.col("key") < F.col("cut"), F.col("size")).when(F.col("key") == F.col("cut"), F.col("part")).otherwise(0))
-    return sized.join(_cuts(rows, targets), "src").select(
+    cuts = stored(_cuts(rows, targets), "budgets")
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
+    return sized.join(cuts, "src").select(
         "doc.*", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken"))
