@@ -7,7 +7,7 @@ block at most two bits away: no fingerprint within ``RADIUS`` bits is missed. Th
 similarity is then computed exactly on shingles weighted by how few items hold them.
 
 Equal windows are compared once. Items of fewer than five words, null and empty ones match nothing, and
-equal items are all reported. Null and empty documents have no windows. Equal documents give equal rows.
+equal items are all reported. Null and empty documents have no windows. Equal rows are one document.
 """
 
 from __future__ import annotations
