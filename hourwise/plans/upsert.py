@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 from hourwise.operators.hourly import latest_version
 from hourwise.plans.cost_series import SERIES_BUCKETS, SPAN_HOURS, SPAN_START, hourly_cost_series
 from hourwise.sources import schemas
+from hourwise.sources.tables import read_written
 
 LINE_COLUMNS = ("record_id", "series_id", "usage_start", "cost", "ingested_at")
+PROGRESS = T.StructType([T.StructField("last_day", T.DateType())])
 
 
 def _bucket():
@@ -36,28 +38,20 @@ class CostSeriesStore:
         self.progress = os.path.join(root, "progress")
         self.span_start, self.span_hours = span_start, span_hours
 
-    def _exists(self, path: str) -> bool:
-        return os.path.exists(os.path.join(path, "_SUCCESS")) or (os.path.isdir(path) and any(
-            n.startswith("series_bucket=") for n in os.listdir(path)))
-
     def last_merged(self, spark: SparkSession):
-        if not os.path.exists(os.path.join(self.progress, "_SUCCESS")):
-            return None
-        return spark.read.parquet(self.progress).first()["last_day"]
+        return read_written(spark, PROGRESS, self.progress).agg(F.max("last_day")).first()[0]
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([f for f in schemas.COST_RECORDS.fields if f.name in LINE_COLUMNS]
                               + [T.StructField("series_bucket", T.LongType())])
-        if not self._exists(self.lines):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.lines)
+        return read_written(spark, schema, self.lines)
 
     def read_series(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(list(schemas.COST_SERIES.fields) + [T.StructField("series_bucket", T.LongType())])
         return spark.read.schema(schema).parquet(self.series).drop("series_bucket")
 
     def merge(self, spark: SparkSession, batch: DataFrame, day) -> None:
-        """Merge one day's lines; re-merging the same day leaves both tables unchanged."""
+        """Merge one day's lines. Merging a day again changes nothing, also when later corrections are stored."""
         new = latest_version(batch.select(*LINE_COLUMNS), "record_id", "ingested_at").withColumn(
             "series_bucket", _bucket())
         stored = self.read_lines(spark)
@@ -65,16 +59,20 @@ class CostSeriesStore:
         buckets = sorted({r[0] for r in new.select("series_bucket").union(old.select("series_bucket"))
                           .distinct().collect()})
         if buckets:
-            kept = stored.where(F.col("series_bucket").isin(buckets)).join(new.select("record_id"), "record_id",
-                                                                            "left_anti")
-            merged = kept.unionByName(new.select(*kept.columns)).checkpoint()
+            both = stored.where(F.col("series_bucket").isin(buckets)).unionByName(new)
+            merged = latest_version(both, "record_id", "ingested_at").checkpoint()
             (merged.repartition("series_bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("series_bucket").parquet(self.lines))
             series = hourly_cost_series(merged.drop("series_bucket"), self.span_start, self.span_hours)
             (series.withColumn("series_bucket", _bucket()).repartition("series_bucket")
              .sortWithinPartitions("series_id", "hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("series_bucket").parquet(self.series))
-        spark.createDataFrame([(day,)], "last_day date").coalesce(1).write.mode("overwrite").parquet(self.progress)
+        done = self.last_merged(spark)
+        if done is None or day > done:
+            self._mark(spark, day)
+
+    def _mark(self, spark: SparkSession, day) -> None:
+        spark.createDataFrame([(day,)], PROGRESS).coalesce(1).write.mode("overwrite").parquet(self.progress)
 
     def merge_by_day(self, spark: SparkSession, records: DataFrame) -> None:
         """Merge every ingestion day after the last merged one, oldest first."""

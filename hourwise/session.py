@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables (model stores, exported files, streaming
 checkpoints) put them under the checkpoint folder that the cluster names in
-``spark.checkpoint.dir``. Only when nothing is configured (a laptop or a test)
-is a private folder created and registered as the checkpoint folder.
+``spark.checkpoint.dir``. Only a local session without that setting (a laptop or
+a test) gets a private folder, since executors elsewhere could not read it.
 """
 
 from __future__ import annotations
@@ -58,13 +58,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one only if none is set."""
+    """The shared checkpoint folder of the session; a local session without one gets a private folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hourwise-checkpoint-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
@@ -72,7 +74,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "hourwise", job, uuid.uuid4().hex)
+    return os.path.join(checkpoint_root(spark), "hourwise", job, uuid.uuid4().hex)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from hourwise.sources import schemas
 
@@ -20,16 +22,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but a missing or unreadable file gives an empty table.
+    """Like :func:`read_table`, but a table that is missing or has a damaged file counts as empty.
 
     Price catalogs are optional inputs: without them the rate card falls back to
-    default rates instead of failing the job.
+    default rates. A catalog is used whole or not at all.
     """
-    schema = schemas.BY_NAME[name]
-    path = table_path(data_dir, name)
     try:
-        # Resolving the relation here surfaces a missing path; corrupt files are
-        # skipped at scan time and so read as no rows.
-        return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
-    except AnalysisException:
+        spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name))  # reads every file's footer
+        return read_table(spark, data_dir, name)
+    except (PySparkException, Py4JJavaError):
+        return spark.createDataFrame([], schemas.BY_NAME[name])
+
+
+def read_written(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A table that an earlier run may have written; empty if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -21,6 +21,7 @@ from hourwise.operators.hourly import dense_hourly_sum
 from hourwise.plans import alerts as alerts_plan
 from hourwise.plans.cost_series import SERIES_BUCKETS, SPAN_HOURS, SPAN_START
 from hourwise.sources import schemas
+from hourwise.sources.tables import read_written
 from hourwise.streaming.rollup import ROLLUP_SCHEMA, STREAM_HOURLY_ROLLUP_SQL, read_changelog, rollup_stream
 
 EVENT_COLUMNS = ("event_id", "series_id", "provider", "alert_ts", "op", "event_time")
@@ -81,9 +82,7 @@ class AlertSink:
 
     def read_events(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-        if not os.path.exists(self.events):
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        return spark.read.schema(full).parquet(self.events).drop("batch_id").dropDuplicates(["event_id"])
+        return read_written(spark, full, self.events).drop("batch_id").dropDuplicates(["event_id"])
 
     def read_alerts(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.alerts).drop("series_bucket").select(*alerts_plan.ALERT_COLUMNS)

@@ -51,3 +51,21 @@ def test_merging_a_day_twice_changes_nothing(spark):
     assert _rows(store.read_series(spark)) == before
     store.merge_by_day(spark, records)
     assert _rows(store.read_series(spark)) == before
+
+
+def test_an_old_day_merged_again_keeps_later_corrections(spark):
+    records = _lines(spark)
+    store = CostSeriesStore(work_dir(spark, "upsert_old_day"))
+    store.merge_by_day(spark, records)
+    before = _rows(store.read_series(spark))
+    day = dt.date(2024, 1, 1)
+    store.merge(spark, records.where(F.to_date("ingested_at") == F.lit(day)), day)
+    assert _rows(store.read_series(spark)) == before
+    assert store.last_merged(spark) == dt.date(2024, 1, 3)
+
+
+def test_store_under_a_uri(spark):
+    root = work_dir(spark, "upsert_uri")
+    store = CostSeriesStore(root if root.startswith("file:") else f"file://{root}")
+    store.merge_by_day(spark, _lines(spark))
+    assert _rows(store.read_series(spark)) == _rows(CS.hourly_cost_series(_lines(spark)))
