@@ -2,14 +2,17 @@
 
 The input is the closed-hour output of the roll-up stream. State per series
 is bounded: the last 337 hourly costs (enough for the longest lag and window)
-and the EWMAs before and including the newest hour. Hours with no billing
-lines never close on their own, so a gap between closed hours is filled with
-0, as in the dense series. After each batch a series' 48-hour path is
+and the EWMAs over all hours. Hours with no billing lines never close on their
+own, so a gap between closed hours counts as 0, as in the dense series. Hours
+may arrive in any order: an EWMA is a weighted sum, so a late hour is added
+with the weight of its age. After each batch a series' 48-hour path is
 recomputed with the saved horizon-1 model, one path per provider price scale.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +27,55 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("provider", T.StringType()), T.StructField("hour_ahead", T.IntegerType()),
     T.StructField("ts", T.TimestampType()), T.StructField("predicted_cost", T.DoubleType())])
 STATE_SCHEMA = T.StructType([
-    T.StructField("history", T.ArrayType(T.DoubleType())), T.StructField("last_epoch", T.LongType()),
-    T.StructField("ewma", T.ArrayType(T.DoubleType())), T.StructField("ewma_prev", T.ArrayType(T.DoubleType()))])
+    T.StructField("history", T.ArrayType(T.DoubleType())), T.StructField("first", T.LongType()),
+    T.StructField("first_cost", T.DoubleType()), T.StructField("last", T.LongType()),
+    T.StructField("ewma", T.ArrayType(T.DoubleType()))])
+ALPHA = np.array([2.0 / (s + 1.0) for s in recursion.EWMA_SPANS])
+
+
+@dataclass
+class SeriesHours:
+    """One series' closed hours, numbered since 1970: the newest costs, and EWMAs over all of them.
+
+    Every hour closes once. An hour older than ``history`` counts in the EWMAs alone.
+    """
+
+    history: list[float]
+    first: int
+    first_cost: float
+    last: int
+    ewma: np.ndarray
+
+    @classmethod
+    def start(cls, hour: int, cost: float) -> SeriesHours:
+        return cls([cost], hour, cost, hour, np.full(len(ALPHA), cost))
+
+    def add(self, hour: int, cost: float) -> None:
+        if hour > self.last:
+            gap = hour - self.last
+            self.history = [*self.history, *[0.0] * (gap - 1), cost]
+            self.ewma = self.ewma * (1 - ALPHA) ** gap + ALPHA * cost
+            self.last = hour
+        elif hour < self.first:
+            # The first hour has full weight, which passes on to the new one.
+            known = self.last - self.first
+            self.ewma = (self.ewma - (1 - ALPHA) ** (known + 1) * self.first_cost
+                         + (1 - ALPHA) ** (self.last - hour) * cost)
+            if len(self.history) == known + 1:
+                self.history = [cost, *[0.0] * (self.first - hour - 1), *self.history]
+            self.first, self.first_cost = hour, cost
+        else:
+            age = self.last - hour
+            self.ewma = self.ewma + ALPHA * (1 - ALPHA) ** age * cost
+            if age < len(self.history):
+                self.history[-1 - age] = cost
+        self.history = self.history[-recursion.HISTORY_ROWS:]
+
+    def ewma_before(self) -> np.ndarray:
+        """The EWMAs without the newest hour."""
+        if self.first == self.last:
+            return np.full(len(ALPHA), np.nan)
+        return (self.ewma - ALPHA * self.history[-1]) / (1 - ALPHA)
 
 
 def _update_series(ensemble, scales: dict, steps: int):
@@ -34,32 +84,21 @@ def _update_series(ensemble, scales: dict, steps: int):
 
     def update(key, pdfs, state):
         (series_id,) = key
+        known = None
         if state.exists:
-            hist, last, ewma, prev = state.get
-            hist = list(hist)
-            ewma, prev = list(ewma), list(prev)
-        else:
-            hist, last, ewma, prev = [], None, [np.nan] * len(spans), [np.nan] * len(spans)
-        rows = pd.concat(list(pdfs), ignore_index=True) if pdfs else pd.DataFrame()
-        if not rows.empty:
-            epochs = ((pd.to_datetime(rows["window_start"], utc=True) - pd.Timestamp(0, tz="UTC"))
-                      .dt.total_seconds().astype(np.int64).to_numpy())
-            order = np.argsort(epochs, kind="stable")
-            for e, c in zip(epochs[order], rows["cost"].to_numpy()[order]):
-                if last is not None and e <= last:
-                    continue
-                fill = [] if last is None else [0.0] * int((e - last) // 3600 - 1)
-                for v in fill + [float(c)]:
-                    hist.append(v)
-                    for i, s in enumerate(spans):
-                        a = 2.0 / (s + 1.0)
-                        prev[i] = ewma[i]
-                        ewma[i] = v if np.isnan(ewma[i]) else a * v + (1 - a) * ewma[i]
-                last = int(e)
-            hist = hist[-length:]
-        if last is None:
+            history, first, first_cost, last, ewma = state.get
+            known = SeriesHours(list(history), first, first_cost, last, np.array(ewma))
+        for pdf in pdfs:
+            hours = (pd.to_datetime(pdf["window_start"], utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(hours=1)
+            for hour, cost in zip(hours.tolist(), pdf["cost"].tolist()):
+                if known is None:
+                    known = SeriesHours.start(hour, cost)
+                else:
+                    known.add(hour, cost)
+        if known is None:
             return
-        state.update((hist, last, ewma, prev))
+        state.update((known.history, known.first, known.first_cost, known.last, known.ewma.tolist()))
+        hist, prev, last = known.history, known.ewma_before(), known.last * 3600
         h = np.full((1, length), np.nan)
         h[0, length - len(hist):] = hist
         h[0, :length - len(hist)] = hist[0]
