@@ -491,7 +491,6 @@ def policy_simulation(requests: DataFrame, series: DataFrame, weights: DataFrame
 
 # ---- learning a policy from transitions -------------------------------------------------------------------
 
-REPLAY_SIZE = 50_000
 FIT_ROUNDS = 5
 RIDGE = 1e-3
 
@@ -521,46 +520,18 @@ def transition_table(rewarded: DataFrame) -> DataFrame:
     with_state = rewarded.withColumn("state", step_state())
     cols = ["series_id", "episode_id", "step", "state", "action_id", "reward",
             F.lead("state", 1).over(w).alias("next_state"), "done"]
-    if "logged_at" in rewarded.columns:
-        cols.append("logged_at")
     return with_state.select(*cols)
 
 
-def latest_rows(df: DataFrame, time_col: str, n: int) -> DataFrame:
-    """The ``n`` rows with the latest ``time_col`` (ties broken by the remaining key columns).
-
-    Rows are counted per hour of ``time_col``; the small table of hourly counts gives
-    the hour where the newest ``n`` rows begin, and only that hour's rows are ranked.
-    """
-    hour = F.date_trunc("hour", time_col)
-    counts = df.groupBy(hour.alias("_h")).count()
-    newer = Window.orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    bounds = counts.select("_h", "count", F.coalesce(F.sum("count").over(newer), F.lit(0)).alias("_before"))
-    if n <= 0:
-        return df.limit(0)
-    edge = bounds.where((F.col("_before") < n) & (F.col("_before") + F.col("count") > n)).collect()
-    if not edge:
-        # The newest n rows end exactly at an hour boundary (or are all rows).
-        oldest = bounds.where(F.col("_before") + F.col("count") <= n).agg(F.min("_h")).first()[0]
-        return df.where(hour >= F.lit(oldest)) if oldest is not None else df.limit(0)
-    h, before = edge[0]["_h"], edge[0]["_before"]
-    w = Window.partitionBy(hour).orderBy(F.col(time_col).desc(), F.col("episode_id").desc(), F.col("step").desc())
-    part = df.where(hour == F.lit(h)).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= n - before).drop("_r")
-    return df.where(hour > F.lit(h)).unionByName(part)
-
-
 def bellman_targets(trans: DataFrame, policy: dict, gamma: float = GAMMA) -> DataFrame:
     qs = q_of_array(policy, F.col("next_state"))
     boot = F.when(F.col("next_state").isNull() | F.col("done"), F.lit(0.0)).otherwise(F.greatest(*qs))
     return trans.withColumn("target", F.col("reward") + F.lit(gamma) * boot)
 
 
-def transition_targets(rewarded: DataFrame, weights: DataFrame, keep: int = REPLAY_SIZE) -> DataFrame:
+def transition_targets(rewarded: DataFrame, weights: DataFrame) -> DataFrame:
     _, policy = newest_policy(weights)
     trans = transition_table(rewarded)
-    if "logged_at" in trans.columns:
-        trans = latest_rows(trans, "logged_at", keep)
     return bellman_targets(trans, policy).select("series_id", "episode_id", "step", "state", "action_id", "reward",
                                                  "next_state", "done", "target")
 

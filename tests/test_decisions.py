@@ -65,10 +65,18 @@ def test_greedy_ties_take_lowest_id(spark):
     assert abs(share - 0.15) < 0.03
 
 
-@pytest.mark.parametrize("n", [0, 1, 7, 500, 999, 1000, 5000])
-def test_latest_rows_keeps_exactly_the_newest(spark, n):
+def test_policy_fit_uses_every_transition(spark):
+    """One round on 60,000 final transitions equals a direct least-squares fit."""
     from pyspark.sql import functions as F
-    df = spark.range(1000).select(F.col("id").alias("episode_id"), F.lit(1).alias("step"),
-                                  F.timestamp_seconds(F.col("id") * 600).alias("logged_at"))
-    got = sorted(r[0] for r in DC.latest_rows(df, "logged_at", n).select("episode_id").collect())
-    assert got == list(range(1000 - min(n, 1000), 1000))
+    k = len(DC.STATE_COLUMNS)
+    noise = [F.pmod(F.xxhash64("id", F.lit(j)), F.lit(1000)) / 1000 for j in range(k)]
+    trans = spark.range(60_000).select(
+        F.array(*noise).alias("state"), (F.col("id") % 4).cast("int").alias("action_id"),
+        (F.pmod(F.xxhash64("id", F.lit("r")), F.lit(100)) / 100 + F.col("id") / 60_000).alias("reward"),
+        F.lit(None).cast("array<double>").alias("next_state"), F.lit(True).alias("done"))
+    policy, stats = DC.fit_policy(trans, {}, rounds=1)
+    rows = trans.where("action_id = 2").toPandas()
+    x = np.column_stack([np.ones(len(rows)), np.array(rows["state"].tolist())])
+    want = np.linalg.lstsq(x, rows["reward"].to_numpy(), rcond=None)[0]
+    assert stats[0]["n_transitions"] == 60_000
+    assert [policy[2][c] for c in ("bias", *DC.STATE_COLUMNS)] == pytest.approx(want.tolist(), abs=1e-4)
