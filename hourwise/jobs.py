@@ -221,17 +221,17 @@ def _catalogs(spark: SparkSession, data_dir: str):
 
 def aws_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer catalog as one row per product, on-demand offer and price dimension."""
-    return cat.aws_catalog_flatten(_catalogs(spark, data_dir)[0])
+    return cat.aws_catalog_flatten(read_table(spark, data_dir, "aws_products"))
 
 
 def azure_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay-as-you-go virtual machine items of the retail price pages, in page order."""
-    return cat.azure_catalog_flatten(_catalogs(spark, data_dir)[1])
+    return cat.azure_catalog_flatten(read_table(spark, data_dir, "azure_prices"))
 
 
 def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries per provider and service, with a total per provider."""
-    return cat.catalog_counts(*_catalogs(spark, data_dir))
+    return cat.catalog_counts(read_table(spark, data_dir, "aws_products"), read_table(spark, data_dir, "azure_prices"))
 
 
 def _rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,8 +522,6 @@ def fit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = _policy(spark, data_dir)
     _, initial = dc.newest_policy(weights)
     trans = dc.transition_table(dc.rewarded_steps(_costed(spark, data_dir)))
-    if "logged_at" in trans.columns:
-        trans = dc.latest_rows(trans, "logged_at", dc.REPLAY_SIZE)
     store = work_dir(spark, "policy_rounds")
     policy, _ = dc.fit_policy(trans, initial, store=store)
     return dc.policy_rows(spark, policy, "fitted_from_log")
@@ -574,11 +572,11 @@ def _recursive_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_request_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid forecast request answered with the model forecast, fixed bands and a budget summary."""
+    """Each valid forecast request answered with the model forecast, its bands and a budget summary."""
     prepare_session(spark)
     requests = va.validate_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
     series = _series(spark, data_dir)
-    paths = fc.fixed_bands(_recursive_bands(spark, data_dir).drop("lower", "upper"))
+    paths = fc.bands_or_fixed(_recursive_bands(spark, data_dir))
     return fc.answer_forecast_requests(requests, paths, alerts_plan.budget_threshold(series))
 
 

@@ -208,17 +208,6 @@ def recursive_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, s
     return rows.mapInPandas(run, PATH_SCHEMA)
 
 
-def quantile_bands(paths: DataFrame, sort_bands: bool = False) -> DataFrame:
-    """The three paths as ``predicted_cost, lower, upper``; optionally sorted so bands never cross."""
-    if not sort_bands:
-        return paths
-    lo = F.least("lower", "predicted_cost", "upper")
-    hi = F.greatest("lower", "predicted_cost", "upper")
-    mid = F.col("lower") + F.col("predicted_cost") + F.col("upper") - lo - hi
-    return paths.select("series_id", "provider", "hour_ahead", "ts", mid.alias("predicted_cost"),
-                        lo.alias("lower"), hi.alias("upper"))
-
-
 def fixed_bands(forecast: DataFrame, band: float = 0.15) -> DataFrame:
     """``lower = 0.85 cost`` and ``upper = 1.15 cost``, rounded to 4 decimals."""
     return forecast.withColumns({
@@ -226,6 +215,11 @@ def fixed_bands(forecast: DataFrame, band: float = 0.15) -> DataFrame:
         "upper": F.round(F.col("predicted_cost") * F.lit(1 + band), 4)})
 
 
+def bands_or_fixed(paths: DataFrame) -> DataFrame:
+    """The models' bands, rounded to 4 decimals, and fixed ones where no band models are saved."""
+    fixed = fixed_bands(paths.withColumns({"_lower": F.nanvl("lower", F.lit(None)), "_upper": F.nanvl("upper", F.lit(None))}))
+    return fixed.withColumns({c: F.coalesce(F.round(f"_{c}", 4), c) for c in ("lower", "upper")}).drop("_lower", "_upper")
+
 
 # ---- serving-form features -------------------------------------------------------------------------------
 

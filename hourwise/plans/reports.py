@@ -63,8 +63,9 @@ def forecast_summary(forecast: DataFrame, thresholds: DataFrame, hours: int = 24
         F.col("hours_over_budget").cast("bigint").alias("hours_over_budget"))
 
 
-def _number_text(c):
-    return c.cast("string")
+def _number_text(c, decimals: int):
+    """The shortest decimal form with one decimal at least, never an exponent."""
+    return F.regexp_replace(c.cast(f"decimal(38,{decimals})").cast("string"), r"(\.\d+?)0+$", "$1")
 
 
 def provider_comparison(forecast: DataFrame, hours: int = 48) -> DataFrame:
@@ -85,8 +86,8 @@ def provider_comparison(forecast: DataFrame, hours: int = 48) -> DataFrame:
         F.when(F.col("_a") < F.col("_z"), "aws").otherwise("azure").alias("cheaper_provider"),
         saving.cast("double").alias("saving"),
         F.when(top != 0, F.round(saving / top * F.lit(100), 1)).cast("double").alias("saving_pct"))
-    text = F.concat(F.lit("Use "), F.upper("cheaper_provider"), F.lit(" — saves $"), _number_text(F.col("saving")),
-                    F.lit(f" over {hours} hours ("), F.coalesce(_number_text(F.col("saving_pct")), F.lit("0.0")),
+    text = F.concat(F.lit("Use "), F.upper("cheaper_provider"), F.lit(" — saves $"), _number_text(F.col("saving"), 2),
+                    F.lit(f" over {hours} hours ("), F.coalesce(_number_text(F.col("saving_pct"), 1), F.lit("0.0")),
                     F.lit("%)"))
     return out.withColumn("recommendation", text)
 
@@ -141,14 +142,19 @@ def export_rows(forecast: DataFrame) -> DataFrame:
 EXPORT_SCHEMA = "series_id STRING, timestamp STRING, predicted_cost DOUBLE, provider STRING, hour_ahead INT"
 
 
+#: Every text reads back as it was: spaces stay, and null differs from empty.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N", "escape": '"', "multiLine": True}
+
+
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """CSV files with a header; doubles are written in a form that reads back to the same value."""
     (export_rows(forecast).repartition("series_id").sortWithinPartitions("series_id", "provider", "hour_ahead")
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def read_forecast_csv(spark, path: str) -> DataFrame:
-    return spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(EXPORT_SCHEMA).csv(path)
 
 
 def weekly_naive_scored(series: DataFrame, horizons=HORIZONS, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -193,21 +199,22 @@ def baseline_comparison(spark, scored: DataFrame) -> DataFrame:
 
 
 def variance_budget(series: DataFrame) -> DataFrame:
-    """Shares of log-cost variance from the diurnal, weekly and trend profiles and an AR(1) residual.
+    """Shares of each series' log-cost variance: hour of day, day of week, linear trend, and an AR(1) residual.
 
-    The residual is ``ln(cost)`` minus the three profiles; its predictable part is
-    ``phi^2 var(residual)`` with ``phi`` the lag-1 autocorrelation. ``ceiling`` is
-    the sum of the four parts over the total variance, ignoring covariances, the
-    share a model of seasonality plus one lag could at best explain. Hours with a
-    cost of 0 or less have no logarithm and are left out.
+    The parts are fitted to the series one after another: the mean per hour of the day, the mean of what
+    is left per day of the week, then a straight line. The residual's predictable part is
+    ``phi^2 var(residual)`` with ``phi`` its correlation with the hour before. ``ceiling`` is the sum of the
+    parts over the total variance, what seasonality plus one lag could at best explain. Hours with a cost
+    of 0 or less have no logarithm and are left out; they are no one's hour before.
     """
-    ts = F.col("ts")
-    df = (series.where(F.col("cost") > 0)
-          .select("series_id", "hour", F.log("cost").alias("y"),
-                  diurnal_log(hour_of_day(ts)).alias("d"), weekly_log(day_of_week(ts)).alias("w"),
-                  trend_log(month_of(ts)).alias("t")))
-    df = df.withColumn("r", F.col("y") - F.col("d") - F.col("w") - F.col("t"))
-    df = df.withColumn("r_prev", F.lag("r", 1).over(ordered(KEYS, ORDER)))
+    ts, w = F.col("ts"), Window.partitionBy
+    df = (series.select("series_id", "hour", hour_of_day(ts).alias("hod"), day_of_week(ts).alias("dow"),
+                        F.when(F.col("cost") > 0, F.log("cost")).alias("y"))
+          .withColumn("d", F.avg("y").over(w("series_id", "hod"))).withColumn("left", F.col("y") - F.col("d"))
+          .withColumn("w", F.avg("left").over(w("series_id", "dow"))).withColumn("left", F.col("left") - F.col("w"))
+          .withColumn("t", F.col("hour") * F.coalesce(F.regr_slope("left", "hour").over(w("series_id")), F.lit(0.0)))
+          .withColumn("r", F.col("left") - F.col("t")))
+    df = df.withColumn("r_prev", F.lag("r", 1).over(ordered(KEYS, ORDER))).where("y IS NOT NULL")
     agg = df.groupBy("series_id").agg(
         F.count("*").alias("n_hours"), F.var_pop("y").alias("total_var"), F.var_pop("d").alias("diurnal_var"),
         F.var_pop("w").alias("weekly_var"), F.var_pop("t").alias("trend_var"), F.var_pop("r").alias("_rvar"),
@@ -218,7 +225,6 @@ def variance_budget(series: DataFrame) -> DataFrame:
                       "ar_var", F.when(F.col("total_var") > 0, ceiling).alias("ceiling"))
 
 
-
 # DuckDB statements over ``cost_series`` and the stand-in forecast as ``forecast``.
 HISTORY_STATS_SQL = """
 SELECT series_id, count(*) AS n, round(min(cost), 4) AS min_cost, round(max(cost), 4) AS max_cost,
@@ -349,19 +355,16 @@ FROM p JOIN b USING (horizon)
 """
 
 VARIANCE_BUDGET_SQL = """
-WITH c AS (
-  SELECT series_id, hour, ln(cost) AS y,
-         0.35 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 14) / 3.5, 2))
-           + 0.15 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 9) / 2.0, 2))
-           - 0.25 * exp(-0.5 * pow((hour(ts AT TIME ZONE 'UTC') - 4) / 2.5, 2)) AS d,
-         CASE WHEN isodow(ts AT TIME ZONE 'UTC') - 1 <= 4 THEN 0.05 ELSE -0.55 END AS w,
-         (month(ts AT TIME ZONE 'UTC') - 1) * ln(1.008) AS t
-  FROM cost_series WHERE cost > 0
+WITH y AS (SELECT series_id, hour, hour(ts AT TIME ZONE 'UTC') AS hod, isodow(ts AT TIME ZONE 'UTC') AS dow,
+                  CASE WHEN cost > 0 THEN ln(cost) END AS y FROM cost_series),
+d AS (SELECT *, avg(y) OVER (PARTITION BY series_id, hod) AS d FROM y),
+w AS (SELECT *, avg(y - d) OVER (PARTITION BY series_id, dow) AS w FROM d),
+c AS (SELECT *, hour * coalesce(regr_slope(y - d - w, hour) OVER (PARTITION BY series_id), 0) AS t FROM w
 ), r AS (SELECT *, y - d - w - t AS r FROM c),
 l AS (SELECT *, lag(r) OVER (PARTITION BY series_id ORDER BY hour) AS r_prev FROM r),
 a AS (SELECT series_id, count(*) AS n_hours, var_pop(y) AS total_var, var_pop(d) AS diurnal_var,
              var_pop(w) AS weekly_var, var_pop(t) AS trend_var, var_pop(r) AS rvar, corr(r, r_prev) AS ar_coef
-      FROM l GROUP BY series_id)
+      FROM l WHERE y IS NOT NULL GROUP BY series_id)
 SELECT series_id, n_hours, total_var, diurnal_var, weekly_var, trend_var, ar_coef,
        coalesce(ar_coef * ar_coef, 0.0) * rvar AS ar_var,
        CASE WHEN total_var > 0 THEN (diurnal_var + weekly_var + trend_var + coalesce(ar_coef * ar_coef, 0.0) * rvar)
