@@ -65,7 +65,7 @@ def feature_attributions(series: DataFrame, models: DataFrame, nodes: DataFrame,
     ens = ens_by_id[sel["point_model_id"]]
     named = ens.feature_names[:ens.extra.get("n_named", len(ens.feature_names))]
     avail = set(fe.features_for_horizon(horizon))
-    rows = fe.feature_table(series).where(F.col("ts") == F.lit(at).cast("timestamp"))
+    rows = fe.feature_table(series, at=at)
     xs = [(F.col(n) if n in avail else F.lit(0.0)).cast("double").alias(f"_x{i}")
           for i, n in enumerate(ens.feature_names)]
     rows = rows.select("series_id", "ts", *xs)

@@ -3,18 +3,22 @@
 ``c[t]`` is a series' cost at its hour ``t``. Every feature is a window over
 the series in hour order; series never mix. The short set (60 columns) feeds
 models for horizons under 24 hours and the long set (57 columns) the others.
-Both sets come from one wide table, so a job that needs both scans and sorts
-each series once.
+The feature tables group the hours by series once and compute every column in
+one vectorised pass; jobs that need a few columns use window functions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hourwise.functions.calendar import calendar_columns, cpu_proxy, diurnal_log, load_factor, memory_proxy
 from hourwise.functions.calendar import day_of_week, hour_of_day, weekly_log
 from hourwise.functions.numeric import clip, finite_or_zero
+from hourwise.operators.series_features import cost_features
 from hourwise.operators.windows import (ewma_columns_frame, fill_forward_backward, lag_columns, ordered, trailing,
                                         whole, with_rolling_stats)
 
@@ -55,6 +59,7 @@ SHORT_FEATURES = (lag_names(SHORT_LAGS) + roll_names(SHORT_WINDOWS) + EWMA_NAMES
 LONG_FEATURES = (lag_names(LONG_LAGS) + roll_names(LONG_WINDOWS) + EWMA_NAMES + LOG_LAG_NAMES
                  + DELTA_NAMES + CYCLICAL_NAMES + ["hour_x_dow"] + PROXY_NAMES)
 ALL_FEATURES = list(dict.fromkeys(SHORT_FEATURES + LONG_FEATURES))
+COST_FEATURES = [n for n in ALL_FEATURES if n not in (*CYCLICAL_NAMES, "hour_x_dow", *PROXY_NAMES)]
 
 
 def features_for_horizon(h: int) -> list[str]:
@@ -154,17 +159,30 @@ def with_load_factor(df: DataFrame, with_parts: bool = False) -> DataFrame:
 
 def raw_feature_table(series: DataFrame) -> DataFrame:
     """Every feature column of both sets, before gap filling, beside ``series_id, ts, hour, cost``."""
-    df = series.select("series_id", "ts", "hour", "cost")
-    df = with_lags(df)
-    df = with_rolling(df)
-    df = with_ewma(df)
-    df = with_log_lags(df)
-    df = with_deltas(df)
-    df = with_current_observation(df)
-    df = with_range_position(df)
-    df = with_lag_ratios(df)
-    df = with_calendar(df)
-    return with_load_factor(df)
+    return _with_calendar_and_load(_cost_features(series, COST_FEATURES, filled=False))
+
+
+def _with_calendar_and_load(df: DataFrame) -> DataFrame:
+    return with_load_factor(with_calendar(df))
+
+
+def _cost_features(series: DataFrame, names: list[str], filled: bool, at: str | None = None) -> DataFrame:
+    """Groups the hours by series once and computes all cost features of a series together."""
+    rows = series.select("series_id", "ts", "hour", "cost")
+    instant = None if at is None else pd.Timestamp(at)
+
+    def compute(hours: pd.DataFrame) -> pd.DataFrame:
+        hours = hours.sort_values(ORDER, ignore_index=True)
+        found = cost_features(hours["cost"].to_numpy(dtype=float), LONG_LAGS, LONG_WINDOWS, EWMA_SPANS)[names]
+        if filled:
+            gaps = [c for c in names if c.startswith(FILL_PREFIXES)]
+            found[gaps] = found[gaps].ffill().bfill()
+            found = found.where(np.isfinite(found), 0.0)
+        out = pd.concat([hours, found], axis=1)
+        return out if instant is None else out[out["ts"] == instant]
+
+    fields = [*rows.schema.fields, *(StructField(n, DoubleType()) for n in names)]
+    return rows.groupBy(*KEYS).applyInPandas(compute, StructType(fields))
 
 
 def fill_gaps(df: DataFrame, cols=None, keys=KEYS, order: str = ORDER) -> DataFrame:
@@ -173,34 +191,19 @@ def fill_gaps(df: DataFrame, cols=None, keys=KEYS, order: str = ORDER) -> DataFr
     return df.withColumns(fill_forward_backward(cols, keys, order))
 
 
-# On a dense series (no null costs) only log lags can be null after their warm-up rows: log1p of a
-# cost at or below -1 has no value. Every other fill column is null only in a leading run.
-INTERIOR_NULL_PREFIXES = ("lag_log_",)
-
-
-def finish_features(df: DataFrame, names) -> DataFrame:
-    """Fill the warm-up gaps, then zero what is still null, NaN or infinite.
+def feature_table(series: DataFrame, names: list[str] = ALL_FEATURES, at: str | None = None) -> DataFrame:
+    """The features ``names`` with ``series_id, ts, hour, cost``, at the instant ``at`` only if one is given.
 
-    Columns that can only have leading nulls take the first non-null value of the
-    series (what forward-then-backward filling gives them) from one whole-series frame.
+    Warm-up gaps take the nearest value of the series; what is still missing or infinite is 0.
     """
-    fill = [c for c in names if c.startswith(FILL_PREFIXES)]
-    full = [c for c in fill if c.startswith(INTERIOR_NULL_PREFIXES)]
-    leading = [c for c in fill if c not in full]
-    everything = ordered(KEYS, ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = fill_gaps(df, full)
-    df = df.withColumns({c: F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(everything)) for c in leading})
-    return df.withColumns({c: finite_or_zero(c) for c in names})
-
-
-def feature_table(series: DataFrame) -> DataFrame:
-    """Both feature sets, filled and cleaned, with ``series_id, ts, hour, cost``."""
-    return finish_features(raw_feature_table(series), ALL_FEATURES)
+    from_costs = [n for n in names if n in COST_FEATURES]
+    table = _with_calendar_and_load(_cost_features(series, from_costs, filled=True, at=at))
+    return table.select("series_id", "ts", "hour", "cost", *names)
 
 
 def feature_matrix(series: DataFrame, long: bool = False) -> DataFrame:
     names = LONG_FEATURES if long else SHORT_FEATURES
-    return feature_table(series).select("series_id", "ts", *names)
+    return feature_table(series, names).select("series_id", "ts", *names)
 
 
 def horizon_targets(series: DataFrame, horizons=HORIZONS) -> DataFrame:
