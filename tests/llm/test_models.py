@@ -30,10 +30,12 @@ def test_language_model_equals_plain_counts(spark):
     texts = [" ".join(prose(rng, rng.randrange(2, 60), 12)) for _ in range(30)]
     texts += [None, "", "single", "never seen pair", texts[0]]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, row int")
-    out = language_model.score_documents(docs).orderBy("doc_id").collect()
-    for i, r in enumerate(out):
-        assert r.n_words == len((texts[i] or "").split())
-        assert r.mean_log_score == pytest.approx(plain_score(texts, i))
+    for block_words in (language_model.BLOCK_WORDS, 100):  # one block, and many
+        out = language_model.score_documents(docs, block_words).orderBy("doc_id").collect()
+        assert len(out) == len(texts)
+        for i, r in enumerate(out):
+            assert r.n_words == len((texts[i] or "").split())
+            assert r.mean_log_score == pytest.approx(plain_score(texts, i))
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
