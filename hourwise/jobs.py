@@ -496,7 +496,7 @@ def train_forecast_models(spark: SparkSession, data_dir: str, presets: dict = tr
                   .join(bands[1].select("series_id", "ts", F.col("predicted").alias("upper")), ["series_id", "ts"])
                   .select("series_id", F.lit(h).alias("horizon"), F.col("target").alias("actual"), "predicted",
                           "lower", "upper"))
-        metrics = error_metrics(scored, ["horizon"]).withColumnRenamed("n", "n_test")
+        metrics = error_metrics(scored, ["horizon"], pooled=True).withColumnRenamed("n", "n_test")
         row = metrics.select(F.col("horizon").cast("int"), F.lit(info["n_train"]).cast("bigint").alias("n_train"),
                              F.col("n_test").cast("bigint"), "mae", "rmse", "r2", "r2_log", "mdape", "rmsle",
                              "coverage", "avg_width").checkpoint()

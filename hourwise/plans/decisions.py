@@ -474,19 +474,29 @@ def simulate_batches(weights: np.ndarray):
     return run
 
 
+def _with_hours_around(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """Adds ``b``, the costs from ``SIM_BEFORE`` hours before to ``SIM_AFTER`` hours after the request; 0 outside the series.
+
+    A series has one row per hour, so its costs make one array of bounded length. Each request meets it
+    once and takes its slice.
+    """
+    packed = series.groupBy("series_id").agg(
+        F.min("ts").alias("_first"), F.array_sort(F.collect_list(F.struct("ts", "cost")))["cost"].alias("_costs"))
+    start = F.date_trunc("hour", "requested_at")
+    at = F.floor((F.unix_seconds(start) - F.unix_seconds("_first")) / F.lit(3600)).cast("int")
+    hours = F.transform(F.sequence(F.lit(-SIM_BEFORE), F.lit(SIM_AFTER)),
+                        lambda k: F.coalesce(F.get("_costs", F.col("_at") + k), F.lit(0.0)))
+    return (requests.join(packed, "series_id", "left").withColumns({"_s": start, "_at": at})
+            .select("request_id", "_s", "provider", "hours", hours.alias("b")))
+
+
 def policy_simulation(requests: DataFrame, series: DataFrame, weights: DataFrame) -> DataFrame:
     """Each valid simulation request run hour by hour under the newest policy."""
     _, policy = newest_policy(weights)
     w = policy_matrix(policy)
     valid = requests.where((F.col("kind") == "simulate") & F.col("error").isNull()).select(
         "request_id", "series_id", "requested_at", "provider", "hours")
-    offsets = F.sequence(F.lit(-SIM_BEFORE), F.lit(SIM_AFTER))
-    look = _request_hours(valid, offsets)
-    look = look.join(series.select("series_id", F.col("ts").alias("_at"), "cost"), ["series_id", "_at"], "left")
-    packed = look.groupBy("request_id", "series_id", "_s", "provider", "hours").agg(
-        F.array_sort(F.collect_list(F.struct("_k", F.coalesce("cost", F.lit(0.0)).alias("c")))).alias("_b"))
-    packed = packed.select("request_id", "_s", "provider", "hours", F.transform("_b", lambda e: e["c"]).alias("b"))
-    return packed.mapInPandas(simulate_batches(w), SIM_SCHEMA)
+    return _with_hours_around(valid, series).mapInPandas(simulate_batches(w), SIM_SCHEMA)
 
 
 # ---- learning a policy from transitions -------------------------------------------------------------------
@@ -613,12 +623,7 @@ def evaluate_greedy(episodes: DataFrame, series: DataFrame, policy: dict) -> Dat
               .select(F.xxhash64("series_id", "episode_no").alias("request_id"), "series_id",
                       (F.col("first_ts") - F.expr("INTERVAL 1 HOUR")).alias("requested_at"),
                       F.col("start_provider").alias("provider"), F.lit(EPISODE_STEPS).alias("hours")))
-    look = _request_hours(starts, F.sequence(F.lit(-SIM_BEFORE), F.lit(SIM_AFTER)))
-    look = look.join(series.select("series_id", F.col("ts").alias("_at"), "cost"), ["series_id", "_at"], "left")
-    packed = look.groupBy("request_id", "series_id", "_s", "provider", "hours").agg(
-        F.array_sort(F.collect_list(F.struct("_k", F.coalesce("cost", F.lit(0.0)).alias("c")))).alias("_b"))
-    packed = packed.select("request_id", "_s", "provider", "hours", F.transform("_b", lambda e: e["c"]).alias("b"))
-    steps = packed.mapInPandas(simulate_batches(policy_matrix(policy)), SIM_SCHEMA)
+    steps = _with_hours_around(starts, series).mapInPandas(simulate_batches(policy_matrix(policy)), SIM_SCHEMA)
     return steps.groupBy("request_id").agg(F.avg("cost").alias("avg_cost"), F.sum("reward").alias("reward"))
 
 

@@ -190,7 +190,7 @@ def forecast_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def baseline_comparison(spark, scored: DataFrame) -> DataFrame:
-    pooled = error_metrics(scored, ["horizon"], lower=None, upper=None).select("horizon", "r2", "r2_log", "mdape")
+    pooled = error_metrics(scored, ["horizon"], lower=None, upper=None, pooled=True).select("horizon", "r2", "r2_log", "mdape")
     base = spark.createDataFrame(list(PUBLISHED_BASELINE), "horizon INT, v1_r2 DOUBLE, v1_r2_log DOUBLE, v1_mdape DOUBLE")
     return (pooled.join(F.broadcast(base), "horizon")
             .select("horizon", "r2", "r2_log", "mdape", "v1_r2", "v1_r2_log", "v1_mdape",

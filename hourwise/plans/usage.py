@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from hourwise.functions.draws import uniform
 from hourwise.functions.numeric import clip, finite_or_zero, loose_number
 from hourwise.operators.ranking import bucketed_row_number, range_bucket
 from hourwise.plans.pricing import rates_column
+from hourwise.session import checkpoint_root
 
 # Usage fractions scale to a 64 vCPU, 256 GB machine; fractions are kept within [0.05, 1].
 CPU_SCALE, MEMORY_SCALE = 64.0, 256.0
@@ -113,32 +114,29 @@ def _candidate_threshold(k: int, n: int, widen: float) -> float:
 def trace_sample(usage: DataFrame, k: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """``pos, sample_id, series_id, start_time``: ``min(k, n)`` lines drawn uniformly, in input order.
 
-    Each line (repeated deliveries included) gets a seeded hash draw; the ``k``
-    smallest draws are kept. A threshold on the draw first keeps a little over
-    ``k`` candidates, so only about ``k`` rows are ever ranked, and ranking goes
-    through range buckets rather than one sorted task. Input order is
-    ``sample_id`` ascending.
+    Each line (repeated deliveries included) gets a seeded hash draw of its place in the input, so nothing
+    is shuffled to tell copies apart, and the ``k`` smallest draws are kept. A threshold on the draw first
+    keeps a little over ``k`` candidates. These are checkpointed, and only they are ranked, through range
+    buckets rather than in one sorted task. Input order is ``sample_id`` ascending.
     """
-    lines = usage.select("sample_id", "series_id", "start_time")
-    # Copies of a line are identical, so their numbering among themselves is arbitrary.
-    lines = lines.withColumn("_copy", F.row_number().over(Window.partitionBy("sample_id").orderBy("sample_id")))
-    n = lines.count()
+    lines = usage.select("sample_id", "series_id", "start_time").withColumn("_line", F.monotonically_increasing_id())
+    n = usage.count()
     if n <= k:
         chosen = lines
     else:
-        lines = lines.withColumn("_u", uniform(seed, "sample_id", "_copy"))
+        checkpoint_root(usage.sparkSession)
+        drawn = lines.withColumn("_u", uniform(seed, "_line"))
         widen = 1.0
         while True:
             tau = _candidate_threshold(k, n, widen)
-            cand = lines.where(F.col("_u") < F.lit(tau))
+            cand = drawn.where(F.col("_u") < F.lit(tau)).checkpoint()
             if tau >= 1.0 or cand.count() >= k:
                 break
             widen *= 2.0
         ranked = bucketed_row_number(cand, [], F.floor(F.col("_u") / F.lit(tau) * F.lit(1024)).cast("bigint"),
-                                     ["_u", "sample_id", "_copy"], out="_rank")
+                                     ["_u", "_line"], out="_rank")
         chosen = ranked.where(F.col("_rank") <= k).drop("_rank", "_u")
-    numbered = bucketed_row_number(chosen, [], range_bucket(chosen, "sample_id"), ["sample_id", "_copy"],
-                                   out="pos")
+    numbered = bucketed_row_number(chosen, [], range_bucket(chosen, "sample_id"), ["sample_id", "_line"], out="pos")
     return numbered.select("pos", "sample_id", "series_id", "start_time")
 
 

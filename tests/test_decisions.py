@@ -80,3 +80,21 @@ def test_policy_fit_uses_every_transition(spark):
     want = np.linalg.lstsq(x, rows["reward"].to_numpy(), rcond=None)[0]
     assert stats[0]["n_transitions"] == 60_000
     assert [policy[2][c] for c in ("bias", *DC.STATE_COLUMNS)] == pytest.approx(want.tolist(), abs=1e-4)
+
+
+def test_simulation_follows_a_policy_worked_out_by_hand(spark):
+    """A made-up policy that always scales down, on costs that equal their hour number."""
+    series = spark.createDataFrame([("s", T0 + dt.timedelta(hours=h), h, float(h)) for h in range(50)],
+                                   "series_id string, ts timestamp, hour bigint, cost double")
+    weights = spark.createDataFrame([("p", "v1", T0, 1, "bias", 1.0)], "policy_id string, version string, created_at timestamp, "
+                                                                       "action_id int, feature string, weight double")
+    requests = spark.createDataFrame(
+        [(1, "s", T0 + dt.timedelta(hours=10, minutes=20), "aws", 3, "simulate", None),
+         (2, "s", T0 + dt.timedelta(hours=47), "aws", 4, "simulate", None),
+         (3, "unknown", T0, "aws", 1, "simulate", None), (4, "s", T0, "aws", 1, "simulate", "bad")],
+        "request_id bigint, series_id string, requested_at timestamp, provider string, hours int, kind string, error string")
+    got = {(r.request_id, r.step): r for r in DC.policy_simulation(requests, series, weights).collect()}
+    assert len(got) == 3 + 4 + 1
+    assert [got[1, j].cost for j in (1, 2, 3)] == pytest.approx([11 * 0.75, 12 * 0.5625, 13 * 0.421875], abs=1e-4)
+    assert [got[2, j].cost for j in (1, 2, 3, 4)] == pytest.approx([48 * 0.75, 49 * 0.5625, 0, 0], abs=1e-4)
+    assert got[3, 1].cost == 0 and got[1, 1].action == DC.ACTIONS[1]
