@@ -39,6 +39,16 @@ def test_language_model_equals_plain_counts(spark):
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_language_model_keeps_repeated_rows_and_null_ids(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (None, "a b d"), (None, None), (2 ** 60 + 1, "b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = language_model.score_documents(docs, 2).collect()
+    got = sorted(((r.doc_id or 0, r.n_words, r.mean_log_score) for r in out), key=lambda r: r[:2])
+    assert [r[:2] for r in got] == [(0, 0), (0, 3), (1, 3), (1, 3), (2 ** 60 + 1, 2)]
+    texts = [None, "a b d", "a b c", "a b c", "b c"]
+    assert [r[2] for r in got] == [pytest.approx(plain_score(texts, i)) for i in range(5)]
+
+
 def plain_tokens(word: str, pieces: dict[str, float], fallback: float) -> int:
     best = [(0.0, 0)]
     for end in range(1, len(word) + 1):
