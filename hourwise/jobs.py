@@ -455,25 +455,31 @@ def train_point_model(spark: SparkSession, data_dir: str, horizon: int = 1,
     table = _training(spark, data_dir, horizon)
     store = work_dir(spark, "trained_models")
     _, _, info, test = tr.train_point(spark, table, horizon, presets, store, tr.new_version())
-    err = test.agg(F.avg(F.abs(F.col("target") - F.col("predicted"))).alias("mae"),
-                   (F.lit(100.0) * F.median(F.abs(F.col("target") - F.col("predicted"))
-                                            / F.greatest(F.col("target"), F.lit(1e-6)))).alias("mdape"))
-    return err.select(F.lit(horizon).cast("int").alias("horizon"), F.lit(info["n_trees"]).cast("int").alias("n_trees"),
-                      F.lit(info["n_train"]).cast("bigint").alias("n_train"), "mae", "mdape")
+    err = error_metrics(test.withColumn("horizon", F.lit(horizon)), ["horizon"], y="target", lower=None, pooled=True)
+    return err.select("horizon", F.lit(info["n_trees"]).cast("int").alias("n_trees"),
+                      F.lit(info["n_train"]).cast("bigint").alias("n_train"), "mae", "mdape", "rmsle")
 
 
 def train_quantile_models(spark: SparkSession, data_dir: str, horizon: int = 1,
                           presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
-    """Fits the 0.10 and 0.90 quantile models of one horizon and reports the share of actuals below each."""
+    """Fits the 0.10 and 0.90 quantile models of one horizon and reports how they do on the test split.
+
+    One row per quantile: the shares of actuals below, and below or equal to, the prediction, and the mean
+    pinball loss in dollars. Amounts under the price floor count as the floor.
+    """
     table = _training(spark, data_dir, horizon)
     store = work_dir(spark, "trained_models")
     version = tr.new_version()
     out = None
     for q in (0.1, 0.9):
         _, _, n_trees, test = tr.train_band(spark, table, horizon, q, presets, store, version)
-        part = test.agg(F.avg(F.when(F.col("target") < F.col("predicted"), 1.0).otherwise(0.0)).alias("below_share"))
+        y, f = (F.greatest(c, F.lit(alerts_plan.PRICE_FLOOR)) for c in ("target", "predicted"))
+        part = test.agg(F.avg((y < f).cast("double")).alias("below_share"),
+                        F.avg((y <= f).cast("double")).alias("at_or_below_share"),
+                        F.avg(F.greatest(q * (y - f), (q - 1) * (y - f))).alias("loss"))
         part = part.select(F.lit(horizon).cast("int").alias("horizon"), F.lit(q).alias("quantile"),
-                           F.lit(n_trees).cast("int").alias("n_trees"), "below_share").checkpoint()
+                           F.lit(n_trees).cast("int").alias("n_trees"), "below_share", "at_or_below_share",
+                           "loss").checkpoint()
         out = part if out is None else out.unionByName(part)
     return out
 
