@@ -1,17 +1,20 @@
-"""Removal of line runs that repeat across documents, by winnowing.
+"""Removal of passages that repeat across documents, by winnowing.
 
-Lines are normalised and hashed. A gram is the shortest run of whole lines with at least ``noise``
-words. Of the grams that start within any stretch of ``sure`` words the one with the smallest hash is
-a fingerprint. So two documents that share a run of ``sure`` words or more share a fingerprint, and no
-match is shorter than ``noise`` words. Every fingerprint is compared with its first occurrence, the
-match is extended line by line both ways, and the later run is deleted.
+Documents break the same passage into lines at different places, or hold it in the middle of a line. So
+the hashed units are the words of the lines, and a match may start and end within a line. A gram is a run
+of ``GRAM`` words. Of the grams that start within any ``WINDOW`` neighbouring words the one with the
+smallest hash is a fingerprint, so two documents that share ``SURE`` words in a row share a fingerprint.
+Every fingerprint is joined to its first occurrence, the match is extended word by word both ways, and
+the later run is deleted if it has at least ``shortest`` words.
 
-Documents are ordered by ``doc_id``, then by text; the first copy keeps its lines. Lines without words
-never match and stay. Equal rows count as one document. Null and empty texts stay as they are.
+Documents are ordered by ``doc_id``, then by text; the first copy keeps its words. Equal rows count as one
+document. Null and empty texts stay as they are, and so do blank lines outside of a deleted run.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,87 +22,117 @@ from pyspark.sql import functions as F
 
 from hourwise.llm.text import row_key, stored, words
 
+GRAM, SURE = 25, 50
+WINDOW = SURE - GRAM + 1
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2 ** 64)
+
 
-def fingerprints(hashes: np.ndarray, sizes: np.ndarray, noise: int, sure: int) -> list[tuple[int, int]]:
-    """(gram hash, first line) of every window minimum of one document."""
-    if sizes.sum() < noise:
-        return []
-    end = np.cumsum(sizes)
-    before = end - sizes
-    last = np.searchsorted(end, before + noise)  # the line with which the gram from each start ends
-    n = int((last < len(end)).sum())
-    keys = np.zeros(n, dtype=np.uint64)
+def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gram hashes and first words of every window minimum of one document.
+
+    Where equal grams follow each other, as in a word said a hundred times, one per window is enough.
+    """
+    n = len(hashes) - GRAM + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
     with np.errstate(over="ignore"):
-        step = np.arange(int((last[:n] - np.arange(n)).max()) + 1)
-        for k in step:  # mixes the hashes of the gram's lines in order
-            at = np.arange(n) + k
-            more = at <= last[:n]
-            mixed = (keys ^ hashes[np.minimum(at, len(hashes) - 1)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            keys = np.where(more, mixed ^ (mixed >> np.uint64(29)), keys)
-    reach = np.searchsorted(end, before[:n] + sure)
-    chosen = set()
-    for i in range(n):
-        stop = i + 1
-        while stop < n and last[stop] <= reach[i]:
-            stop += 1
-        chosen.add(i + int(keys[i:stop].argmin()))
-    return [(int(keys[i].astype(np.int64)), i) for i in sorted(chosen)]
-
-
-def matched(later: np.ndarray, first: np.ndarray, starts: list[int], shift: int) -> list[int]:
-    """Lines of ``later`` that equal those of ``first``, ``shift`` lines up, in runs around the given starts."""
-    out: list[int] = []
-    done = -1
-    for start in sorted(starts):
-        if start <= done:
-            continue
-        low = start
-        while low - 1 > done and low - 1 - shift >= 0 and later[low - 1] == first[low - 1 - shift]:
-            low -= 1
-        high = start
-        while high < len(later) and high - shift < len(first) and later[high] == first[high - shift]:
-            high += 1
-        out.extend(range(low, high))
-        done = high - 1
-    return out
-
-
-def repeated_lines(docs: DataFrame, noise: int = 40, sure: int = 50) -> DataFrame:
-    """``row``, the key of a document, and ``repeated``, the numbers of its lines to delete."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(
-        F.xxhash64(F.array_join(words(x), " ")).alias("hash"), F.size(words(x)).alias("words"), i.alias("line")))
-    profile = stored(docs.select("doc_id", row_key("doc_id", "text").alias("row"), F.filter(lines, lambda x: x["words"] > 0).alias("l"))
-                     .select("doc_id", "row", F.col("l.hash").alias("hashes"), F.col("l.words").alias("sizes"), F.col("l.line").alias("numbers"))
-                     .where(F.aggregate("sizes", F.lit(0), lambda a, b: a + b) >= noise), "lines").dropDuplicates(["row"])
-
-    @F.pandas_udf("array<struct<gram: long, at: int>>")
-    def prints(hashes: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([[{"gram": g, "at": i} for g, i in fingerprints(np.asarray(h), np.asarray(s), noise, sure)]
-                          for h, s in zip(hashes, sizes)])
-
-    @F.pandas_udf("array<int>")
-    def run(later: pd.Series, first: pd.Series, starts: pd.Series, shift: pd.Series) -> pd.Series:
-        return pd.Series([matched(*x) for x in zip(later, first, starts, shift)])
-
-    found = profile.select("doc_id", "row", F.explode(prints("hashes", "sizes")).alias("p")).select("doc_id", "row", "p.*")
+        up = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
+        down = np.cumprod(np.full(n, _INVERSE, np.uint64))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.int64).astype(np.uint64) * up)])
+        keys = (sums[GRAM:] - sums[:-GRAM]) * down
+        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE)
+        keys ^= keys >> np.uint64(29)
+    windows = np.lib.stride_tricks.sliding_window_view(keys, min(WINDOW, n))
+    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    if (keys[at[1:]] == keys[at[:-1]]).any():
+        kept = [at[0]]
+        for i in at[1:]:
+            if keys[i] != keys[kept[-1]] or i - kept[-1] >= WINDOW:
+                kept.append(i)
+        at = np.array(kept)
+    return keys[at].astype(np.int64), at.astype(np.int32)
+
+
+def _runs(mask: np.ndarray, shortest: int) -> list[tuple[int, int]]:
+    """Start and end of every run of at least ``shortest`` true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+    return [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= shortest]
+
+
+def without_matches(text: str, hashes: np.ndarray, pieces: list, shortest: int) -> tuple[str, int]:
+    """The text without its words that equal earlier ones, and how many lines lost words.
+
+    A piece is a stretch of an earlier text, ``words``, laid against this one from word ``at``.
+    """
+    repeated = np.zeros(len(hashes), dtype=bool)
+    for piece in pieces:
+        at, earlier = piece["at"], np.asarray(piece["words"])
+        own = hashes[at:at + len(earlier)]
+        for low, high in _runs(own == earlier[:len(own)], GRAM):
+            repeated[at + low:at + high] = True
+    runs = _runs(repeated, shortest)
+    if not runs:
+        return text, 0
+    spans = [m.span() for m in _WORD.finditer(text)]
+    out, done, lines = [], 0, 0
+    for low, high in runs:
+        start, end = spans[low][0], spans[high - 1][1]
+        lines += sum(1 for line in text[start:end].split("\n") if _WORD.search(line))
+        before = spans[low - 1][1] if low else 0
+        after = spans[high][0] if high < len(spans) else len(text)
+        # One of the two gaps goes as well, of blank lines just one line break. A line that loses its end keeps its break.
+        if high == len(spans) or (low and "\n" in text[end:after] and "\n" not in text[before:start]):
+            start = max(before, text.rfind("\n", before, start))
+        else:
+            end = (text.find("\n", end, after) + 1) or after
+        out.append(text[done:max(done, start)])
+        done = end
+    return "".join(out) + text[done:], lines
+
+
+def _hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.hash(w))
+
+
+def earlier_pieces(docs: DataFrame) -> DataFrame:
+    """``row``, the key of a document, and ``pieces`` of earlier texts that share a fingerprint with it."""
+    @F.pandas_udf("gram array<long>, at array<int>")
+    def prints(hashes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fingerprints(h) for h in hashes], columns=["gram", "at"])
+
+    profile = docs.select("doc_id", row_key("doc_id", "text").alias("row"), _hashes(F.col("text")).alias("hashes")).where(
+        F.size("hashes") >= GRAM)
+    found = (profile.select("doc_id", "row", prints("hashes").alias("p"))
+             .select("doc_id", "row", F.explode(F.arrays_zip("p.gram", "p.at")).alias("p")).select("doc_id", "row", "p.*"))
+    found = stored(found, "fingerprints")
     first = (found.groupBy("gram").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("gram", "first"))
-    pairs = (found.join(first, "gram").where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
-             .groupBy("row", F.col("first.row").alias("from"), (F.col("at") - F.col("first.at")).alias("shift"))
-             .agg(F.collect_set("at").alias("starts")))
-    source = profile.select(F.col("row").alias("from"), F.col("hashes").alias("first"))
-    return (pairs.join(profile.select("row", "hashes", "numbers"), "row").join(source, "from")
-            .select("row", "numbers", run("hashes", "first", "starts", "shift").alias("at"))
-            .select("row", F.transform("at", lambda i: F.get("numbers", i)).alias("at"))
-            .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("repeated")))
-
-
-def without_repeated_lines(docs: DataFrame, noise: int = 40, sure: int = 50) -> DataFrame:
-    """``docs`` with later repeats deleted from ``text``; ``n_removed`` counts the lines taken out."""
+             .where("n > 1").select("gram", F.col("first.row").alias("from"), F.col("first.at").alias("place")))
+    pairs = (found.join(first, "gram").where((F.col("row") != F.col("from")) | (F.col("at") != F.col("place")))
+             .groupBy("row", "from", (F.col("at") - F.col("place")).alias("shift"))
+             .agg(F.min("place").alias("low"), F.max("place").alias("high")))
+    # The next fingerprint of a longer match is less than a window away, so a window more on each side is enough.
+    low = F.greatest(F.col("low") - WINDOW, -F.col("shift"), F.lit(0))
+    source = profile.select(F.col("row").alias("from"), "hashes")
+    source = source.join(pairs.select("from").distinct(), "from", "left_semi").dropDuplicates(["from"])
+    return (pairs.join(source, "from")
+            .select("row", F.struct((low + F.col("shift")).alias("at"),
+                                    F.slice("hashes", low + 1, F.col("high") + GRAM + WINDOW - low).alias("words")).alias("piece"))
+            .groupBy("row").agg(F.collect_list("piece").alias("pieces")))
+
+
+def without_repeated_lines(docs: DataFrame, shortest: int = SURE) -> DataFrame:
+    """``docs`` with later repeats deleted from ``text``; ``n_removed`` counts the lines that lost words."""
+    @F.pandas_udf("text string, n_removed int")
+    def cut(texts: pd.Series, hashes: pd.Series, pieces: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if p is None else without_matches(t, h, p, shortest)
+                             for t, h, p in zip(texts, hashes, pieces)], columns=["text", "n_removed"])
+
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "n_removed"]).alias("doc"), row_key("doc_id", "text").alias("row"))
-    joined = rows.join(repeated_lines(docs, noise, sure), "row", "left")
-    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
-    text = F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(kept)
-    fields: list[Column] = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*fields, F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed"))
+    joined = rows.join(earlier_pieces(docs), "row", "left")
+    text = F.when(F.col("pieces").isNotNull(), F.col("doc.text"))
+    joined = joined.select("doc", cut(text, F.when(text.isNotNull(), _hashes(text)), "pieces").alias("cut"))
+    left = F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col("doc.text"))
+    fields = [left.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed"]
+    return joined.select(*fields, F.col("cut.n_removed").alias("n_removed"))

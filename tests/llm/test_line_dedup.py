@@ -16,18 +16,29 @@ def lines(rng: random.Random, n: int, width: int = 9) -> list[str]:
 
 def test_every_long_shared_run_shares_a_fingerprint():
     rng = np.random.default_rng(1)
-    for _ in range(200):
-        shared, sizes = rng.integers(-2**62, 2**62, 60), rng.integers(1, 12, 60)
-        n = int(np.searchsorted(np.cumsum(sizes), 50)) + 1  # the shortest run of 50 words or more
-        prints = []
+    for _ in range(300):
+        shared, prints = rng.integers(-2**31, 2**31, 50), []
         for _ in range(2):
-            before, after = rng.integers(0, 40, 2)
-            h = np.concatenate([rng.integers(-2**62, 2**62, before), shared[:n], rng.integers(-2**62, 2**62, after)])
-            s = np.concatenate([rng.integers(1, 12, before), sizes[:n], rng.integers(1, 12, after)])
-            prints.append({gram for gram, _ in line_dedup.fingerprints(h, s, 40, 50)})
+            before, after = rng.integers(0, 200, 2)
+            h = np.concatenate([rng.integers(-2**31, 2**31, before), shared, rng.integers(-2**31, 2**31, after)])
+            prints.append(set(line_dedup.fingerprints(h.astype(np.int32))[0].tolist()))
         assert prints[0] & prints[1]
 
 
+def test_passages_within_lines_are_deleted(spark):
+    rng = random.Random(8)
+    passage, own = prose(rng, 55), [prose(rng, 30) for _ in range(6)]
+    broken = " ".join(passage[:20]) + "\n" + " ".join(passage[20:])
+    texts = {1: " ".join(own[0] + passage + own[1]), 2: " ".join(own[2] + passage + own[3]),
+             3: " ".join(own[4]) + " " + broken + "\n" + " ".join(own[5]), 4: " ".join(["and"] * 300), 5: " ".join(["and"] * 200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert out[1] == texts[1]
+    assert out[2] == " ".join(own[2] + own[3])
+    assert out[3] == " ".join(own[4]) + "\n" + " ".join(own[5])
+    assert 0 < len(out[4].split()) < 50 and len(out[5].split()) < 50
+
+
 def test_later_runs_are_deleted_whole(spark):
     rng = random.Random(2)
     shared, short = lines(rng, 20), [" ".join(prose(rng, 20))]

@@ -6,14 +6,15 @@ import random
 
 import corpus_pipeline
 from hourwise.session import work_dir
-from tests.llm.rows import changed, prose
+from tests.llm.rows import prose
 
 
 def test_every_stage_takes_effect(spark):
     rng = random.Random(13)
     item, passage = prose(rng, 60), "\n".join(" ".join(prose(rng, 10)) for _ in range(8))
     clean = {i: " ".join(prose(rng, 100)) for i in range(40)}
-    near = changed(rng, clean[0].split(), 1)
+    near = clean[0].split()
+    near[33] = near[66] = "new"  # leaves no run of 50 words, which the line stage would cut
     rows = {**clean, 50: "too short", 51: " ".join(near), 52: "intro " + " ".join(item), 60: "first holder\n" + passage,
             61: " ".join(prose(rng, 50)) + "\n" + passage, 62: None}
     folder = work_dir(spark, "pipeline-test")
