@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.llm import decontamination, line_dedup, mixing, near_copies, quality
-from hourwise.llm.text import documents, stored
+from hourwise.llm.text import GAP_CHARS, documents, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     changed = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.where(~changed | (F.trim("text") != "")).select(*docs.columns)
+    return cut.where(~changed | (F.translate("text", GAP_CHARS, "") != "")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
