@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from hourwise.llm.text import row_key, stored, words
 
-GRAM, SURE = 25, 50
+GRAM, SURE = 15, 50
 WINDOW = SURE - GRAM + 1
+#: Keys of earlier documents that are broadcast at most; more are shuffled.
+BROADCAST_ROWS = 1_000_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
@@ -32,7 +34,7 @@ _INVERSE = pow(_BASE, -1, 2 ** 64)
 def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gram hashes and first words of every window minimum of one document.
 
-    Where equal grams follow each other, as in a word said a hundred times, one per window is enough.
+    Where equal grams follow each other, as in a word said a hundred times, one per window and the last are enough.
     """
     n = len(hashes) - GRAM + 1
     if n < 1:
@@ -47,9 +49,9 @@ def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     windows = np.lib.stride_tricks.sliding_window_view(keys, min(WINDOW, n))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     if (keys[at[1:]] == keys[at[:-1]]).any():
-        kept = [at[0]]
-        for i in at[1:]:
-            if keys[i] != keys[kept[-1]] or i - kept[-1] >= WINDOW:
+        kept, last = [at[0]], np.append(keys[at[1:]] != keys[at[:-1]], True)
+        for i, ends in zip(at[1:], last[1:]):
+            if ends or keys[i] != keys[kept[-1]] or i - kept[-1] >= WINDOW:
                 kept.append(i)
         at = np.array(kept)
     return keys[at].astype(np.int64), at.astype(np.int32)
@@ -102,8 +104,7 @@ def earlier_pieces(docs: DataFrame) -> DataFrame:
     def prints(hashes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([fingerprints(h) for h in hashes], columns=["gram", "at"])
 
-    profile = docs.select("doc_id", row_key("doc_id", "text").alias("row"), _hashes(F.col("text")).alias("hashes")).where(
-        F.size("hashes") >= GRAM)
+    profile = docs.select("doc_id", row_key("doc_id", "text").alias("row"), _hashes(F.col("text")).alias("hashes"))
     found = (profile.select("doc_id", "row", prints("hashes").alias("p"))
              .select("doc_id", "row", F.explode(F.arrays_zip("p.gram", "p.at")).alias("p")).select("doc_id", "row", "p.*"))
     found = stored(found, "fingerprints")
@@ -112,10 +113,14 @@ def earlier_pieces(docs: DataFrame) -> DataFrame:
     pairs = (found.join(first, "gram").where((F.col("row") != F.col("from")) | (F.col("at") != F.col("place")))
              .groupBy("row", "from", (F.col("at") - F.col("place")).alias("shift"))
              .agg(F.min("place").alias("low"), F.max("place").alias("high")))
+    pairs = stored(pairs, "pairs")
+    holders = pairs.select("from").distinct()
+    if holders.count() <= BROADCAST_ROWS:
+        holders = F.broadcast(holders)
     # The next fingerprint of a longer match is less than a window away, so a window more on each side is enough.
     low = F.greatest(F.col("low") - WINDOW, -F.col("shift"), F.lit(0))
     source = profile.select(F.col("row").alias("from"), "hashes")
-    source = source.join(pairs.select("from").distinct(), "from", "left_semi").dropDuplicates(["from"])
+    source = source.join(holders, "from", "left_semi").dropDuplicates(["from"])
     return (pairs.join(source, "from")
             .select("row", F.struct((low + F.col("shift")).alias("at"),
                                     F.slice("hashes", low + 1, F.col("high") + GRAM + WINDOW - low).alias("words")).alias("piece"))
