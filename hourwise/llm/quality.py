@@ -2,8 +2,9 @@
 
 Line frequency is counted across documents: every line is normalised and hashed together with
 its host, the distinct documents per hash are counted, and lines above the limit are taken off.
-A document of which too little remains is rejected. Copies of one document count as one, because
-a document is identified by the smallest hash of its five-word windows, which copies share.
+A document of which too little remains is rejected. Copies of one document count as one, both for
+a line and for the host: a document is identified by all its words, without regard to case and gaps.
+Documents that share most of their lines but not all words are different ones.
 
 Nulls and empty texts have no words and fail. A null source is a host of its own. Equal rows get
 equal verdicts. Only ``doc_id``, ``text`` and ``source`` are read, so other columns cannot clash.
@@ -53,14 +54,14 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("h")).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("h"), F.col("row")).alias("identity"), lines.alias("lines"))
+        F.xxhash64(F.lower(F.array_join("w", " "))).alias("identity"), lines.alias("lines"))
 
 
 def quality_rules(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20,
                   min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and the verdict ``kept``.
 
-    A line is boilerplate if more than ``max_share`` of a host's documents, and more than
+    A line is boilerplate if more than ``max_share`` of a host's different documents, and more than
     ``min_documents`` of them, hold it. A document is rejected if it has fewer than ``min_words``
     words, if more than ``max_repeat_percent`` of them repeat, or if fewer than ``min_words``
     remain without boilerplate.
@@ -68,7 +69,7 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_documents: int =
     base = stored(measured(docs), "quality")
     lines = (base.dropDuplicates(["row"]).select("host", "row", "identity", F.explode("lines").alias("l"))
              .select("host", "row", "identity", "l.line", "l.words"))
-    limits = base.groupBy("host").agg(F.greatest(F.count("*") * max_share, F.lit(min_documents)).alias("limit"))
+    limits = base.select("host", "identity").distinct().groupBy("host").agg(F.greatest(F.count("*") * max_share, F.lit(min_documents)).alias("limit"))
     seen = (lines.select("host", "line", "identity").distinct()
             .groupBy("host", "line").agg(F.count("*").alias("documents")))
     frequent = seen.join(limits, "host").where("documents > limit").select("line")

@@ -55,5 +55,24 @@ def test_copies_of_one_document_do_not_make_its_lines_frequent(spark):
     assert quality.good_documents(docs).count() == 100
 
 
+def test_copies_do_not_raise_the_limit(spark):
+    rng = random.Random(10)
+    banner, text = " ".join(prose(rng, 12)), " ".join(prose(rng, 40))
+    rows = [(i, text, "host", "x") for i in range(900)]
+    rows += [(1000 + i, " ".join(prose(rng, 40)) + (f"\n{banner}" if i < 40 else ""), "host", "x") for i in range(97)]
+    rows += [(2000 + i, f"{banner}\nshort end {i}", "host", "x") for i in range(3)]
+    kept = quality.good_documents(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(900), *range(1000, 1097)]
+
+
+def test_pages_of_one_notice_with_few_own_words_are_rejected(spark):
+    rng = random.Random(11)
+    notice = "\n".join(" ".join(prose(rng, 15)) for _ in range(20))
+    rows = [(i, notice + "\n" + " ".join(prose(rng, 6)), "host", "x") for i in range(600)]
+    rows += [(1000, notice + "\n" + " ".join(prose(rng, 12)), "host", "x")]
+    kept = quality.good_documents(spark.createDataFrame(rows, SCHEMA))
+    assert [r.doc_id for r in kept.collect()] == [1000]
+
+
 def test_empty_table(spark):
     assert quality.quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
