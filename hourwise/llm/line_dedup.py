@@ -1,11 +1,13 @@
-"""Removal of passages that repeat across documents, by winnowing.
+"""Removal of passages that repeat across documents, found by winnowing.
 
 Documents break the same passage into lines at different places, or hold it in the middle of a line. So
-the hashed units are the words of the lines, and a match may start and end within a line. A gram is a run
-of ``GRAM`` words. Of the grams that start within any ``WINDOW`` neighbouring words the one with the
-smallest hash is a fingerprint, so two documents that share ``SURE`` words in a row share a fingerprint.
-Every fingerprint is joined to its first occurrence, the match is extended word by word both ways, and
-the later run is deleted if it has at least ``shortest`` words.
+the units are the words of the lines, and a repeat may start and end within a line. A word is deleted if
+it lies in a run of ``shortest`` words that one earlier document, or an earlier part of the same one, holds
+as a whole. Longer repeats consist of such runs, and short phrases side by side do not make one.
+
+Comparing all runs would take one row per word of the corpus. A gram is a run of ``GRAM`` words, and the
+smallest hash among the grams of a run is its fingerprint. Equal runs have equal fingerprints, so only
+runs whose fingerprint stands at two places or more are compared, each with all earlier ones.
 
 Documents are ordered by ``doc_id``, then by text; the first copy keeps its words. Equal rows count as one
 document. Null and empty texts stay as they are, and so do blank lines outside of a deleted run.
@@ -23,63 +25,55 @@ from pyspark.sql import functions as F
 from hourwise.llm.text import row_key, stored, words
 
 GRAM, SURE = 15, 50
-WINDOW = SURE - GRAM + 1
-#: Keys of earlier documents that are broadcast at most; more are shuffled.
+#: Keys of documents that are broadcast at most; more are shuffled.
 BROADCAST_ROWS = 1_000_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
-def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gram hashes and first words of every window minimum of one document.
-
-    Where equal grams follow each other, as in a word said a hundred times, one per window and the last are enough.
-    """
-    n = len(hashes) - GRAM + 1
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit key of every run of ``size`` words."""
+    n = len(hashes) - size + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.zeros(0, np.int64)
     with np.errstate(over="ignore"):
         up = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
         down = np.cumprod(np.full(n, _INVERSE, np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.int64).astype(np.uint64) * up)])
-        keys = (sums[GRAM:] - sums[:-GRAM]) * down
+        keys = (sums[size:] - sums[:-size]) * down
         keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE)
         keys ^= keys >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(keys, min(WINDOW, n))
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    if (keys[at[1:]] == keys[at[:-1]]).any():
-        kept, last = [at[0]], np.append(keys[at[1:]] != keys[at[:-1]], True)
-        for i, ends in zip(at[1:], last[1:]):
-            if ends or keys[i] != keys[kept[-1]] or i - kept[-1] >= WINDOW:
-                kept.append(i)
-        at = np.array(kept)
-    return keys[at].astype(np.int64), at.astype(np.int32)
-
-
-def _runs(mask: np.ndarray, shortest: int) -> list[tuple[int, int]]:
-    """Start and end of every run of at least ``shortest`` true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
-    return [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= shortest]
-
-
-def without_matches(text: str, hashes: np.ndarray, pieces: list, shortest: int) -> tuple[str, int]:
-    """The text without its words that equal earlier ones, and how many lines lost words.
-
-    A piece is a stretch of an earlier text, ``words``, laid against this one from word ``at``.
-    """
-    repeated = np.zeros(len(hashes), dtype=bool)
-    for piece in pieces:
-        at, earlier = piece["at"], np.asarray(piece["words"])
-        own = hashes[at:at + len(earlier)]
-        for low, high in _runs(own == earlier[:len(own)], GRAM):
-            repeated[at + low:at + high] = True
-    runs = _runs(repeated, shortest)
-    if not runs:
-        return text, 0
+    return keys.view(np.int64)
+
+
+def smallest_grams(grams: np.ndarray, shortest: int = SURE) -> np.ndarray:
+    """The fingerprint of every run of ``shortest`` words, given the keys of all grams."""
+    size, reach = shortest - GRAM + 1, 1
+    if len(grams) < size:
+        return np.zeros(0, np.int64)
+    while 2 * reach <= size:
+        grams, reach = np.minimum(grams[:-reach], grams[reach:]), 2 * reach
+    return np.minimum(grams[:len(grams) - (size - reach)], grams[size - reach:])
+
+
+def fingerprints(hashes: np.ndarray, shortest: int = SURE) -> tuple[np.ndarray, np.ndarray]:
+    """The different fingerprints of one document, and at how many places of it each one stands."""
+    grams = run_keys(hashes, GRAM)
+    found = np.unique(smallest_grams(grams, shortest))
+    grams = np.sort(grams)
+    return found, (np.searchsorted(grams, found, "right") - np.searchsorted(grams, found)).astype(np.int32)
+
+
+def without_runs(text: str, places: np.ndarray, shortest: int) -> tuple[str, int]:
+    """The text without the runs of ``shortest`` words that start at ``places``, and how many lines lost words."""
     spans = [m.span() for m in _WORD.finditer(text)]
+    edges = np.zeros(len(spans) + 1, dtype=np.int64)
+    np.add.at(edges, places, 1)
+    np.add.at(edges, places + shortest, -1)
+    turns = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
     out, done, lines = [], 0, 0
-    for low, high in runs:
+    for low, high in zip(turns[::2].tolist(), turns[1::2].tolist()):
         start, end = spans[low][0], spans[high - 1][1]
         lines += sum(1 for line in text[start:end].split("\n") if _WORD.search(line))
         before = spans[low - 1][1] if low else 0
@@ -98,46 +92,54 @@ def _hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.hash(w))
 
 
-def earlier_pieces(docs: DataFrame) -> DataFrame:
-    """``row``, the key of a document, and ``pieces`` of earlier texts that share a fingerprint with it."""
-    @F.pandas_udf("gram array<long>, at array<int>")
+def repeated_runs(docs: DataFrame, shortest: int = SURE) -> DataFrame:
+    """``row``, the key of a document, and ``places``, the first words of its runs that stand earlier as well."""
+    @F.pandas_udf("gram array<long>, n array<int>")
     def prints(hashes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fingerprints(h) for h in hashes], columns=["gram", "at"])
-
-    profile = docs.select("doc_id", row_key("doc_id", "text").alias("row"), _hashes(F.col("text")).alias("hashes"))
-    found = (profile.select("doc_id", "row", prints("hashes").alias("p"))
-             .select("doc_id", "row", F.explode(F.arrays_zip("p.gram", "p.at")).alias("p")).select("doc_id", "row", "p.*"))
+        return pd.DataFrame([fingerprints(h, shortest) for h in hashes], columns=["gram", "n"])
+
+    @F.pandas_udf("key array<long>, at array<int>, again array<boolean>")
+    def runs(hashes: pd.Series, shared: pd.Series) -> pd.DataFrame:
+        out = []
+        for h, grams in zip(hashes, shared):
+            at = np.flatnonzero(np.isin(smallest_grams(run_keys(h, GRAM), shortest), grams))
+            keys, again = run_keys(h, shortest)[at], np.ones(len(at), dtype=bool)
+            again[np.unique(keys, return_index=True)[1]] = False
+            out.append((keys, at.astype(np.int32), again))
+        return pd.DataFrame(out, columns=["key", "at", "again"])
+
+    texts = docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
+    found = (texts.select("row", prints(_hashes(F.col("text"))).alias("p"))
+             .select("row", F.explode(F.arrays_zip("p.gram", "p.n")).alias("p")).select("row", "p.*"))
     found = stored(found, "fingerprints")
-    first = (found.groupBy("gram").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("gram", F.col("first.row").alias("from"), F.col("first.at").alias("place")))
-    pairs = (found.join(first, "gram").where((F.col("row") != F.col("from")) | (F.col("at") != F.col("place")))
-             .groupBy("row", "from", (F.col("at") - F.col("place")).alias("shift"))
-             .agg(F.min("place").alias("low"), F.max("place").alias("high")))
-    pairs = stored(pairs, "pairs")
-    holders = pairs.select("from").distinct()
+    several = found.groupBy("gram").agg(F.sum("n").alias("places")).where("places > 1").select("gram")
+    shared = stored(found.join(several, "gram").groupBy("row").agg(F.collect_set("gram").alias("grams")), "shared")
+    holders = shared.select("row")
     if holders.count() <= BROADCAST_ROWS:
         holders = F.broadcast(holders)
-    # The next fingerprint of a longer match is less than a window away, so a window more on each side is enough.
-    low = F.greatest(F.col("low") - WINDOW, -F.col("shift"), F.lit(0))
-    source = profile.select(F.col("row").alias("from"), "hashes")
-    source = source.join(holders, "from", "left_semi").dropDuplicates(["from"])
-    return (pairs.join(source, "from")
-            .select("row", F.struct((low + F.col("shift")).alias("at"),
-                                    F.slice("hashes", low + 1, F.col("high") + GRAM + WINDOW - low).alias("words")).alias("piece"))
-            .groupBy("row").agg(F.collect_list("piece").alias("pieces")))
+    compared = (texts.join(holders, "row", "left_semi").join(shared, "row")
+                .select("doc_id", "row", runs(_hashes(F.col("text")), "grams").alias("r"))
+                .select("doc_id", "row", F.explode(F.arrays_zip("r.key", "r.at", "r.again")).alias("r")).select("doc_id", "row", "r.*"))
+    compared = stored(compared, "runs")
+    # Repeats within a document are known without a comparison, so a word said a thousand times is one row.
+    once = compared.where("not again")
+    first = (once.groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("key", F.col("first.row").alias("from")))
+    later = once.join(first, "key").where(F.col("row") != F.col("from")).select("row", "at")
+    return later.union(compared.where("again").select("row", "at")).groupBy("row").agg(F.collect_set("at").alias("places"))
 
 
 def without_repeated_lines(docs: DataFrame, shortest: int = SURE) -> DataFrame:
     """``docs`` with later repeats deleted from ``text``; ``n_removed`` counts the lines that lost words."""
     @F.pandas_udf("text string, n_removed int")
-    def cut(texts: pd.Series, hashes: pd.Series, pieces: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if p is None else without_matches(t, h, p, shortest)
-                             for t, h, p in zip(texts, hashes, pieces)], columns=["text", "n_removed"])
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if p is None else without_runs(t, p, shortest) for t, p in zip(texts, places)],
+                            columns=["text", "n_removed"])
 
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "n_removed"]).alias("doc"), row_key("doc_id", "text").alias("row"))
-    joined = rows.join(earlier_pieces(docs), "row", "left")
-    text = F.when(F.col("pieces").isNotNull(), F.col("doc.text"))
-    joined = joined.select("doc", cut(text, F.when(text.isNotNull(), _hashes(text)), "pieces").alias("cut"))
+    joined = rows.join(repeated_runs(docs, shortest), "row", "left")
+    text = F.when(F.col("places").isNotNull(), F.col("doc.text"))
+    joined = joined.select("doc", cut(text, "places").alias("cut"))
     left = F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col("doc.text"))
     fields = [left.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed"]
     return joined.select(*fields, F.col("cut.n_removed").alias("n_removed"))

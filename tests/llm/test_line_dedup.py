@@ -63,5 +63,18 @@ def test_repeats_within_a_document_and_repeated_rows(spark):
     assert sorted(t or "" for t in out) == ["", *["\n".join(passage + end)] * 2]
 
 
+def test_passages_are_found_behind_common_phrases(spark):
+    rng = random.Random(13)
+    rows, want = [], {}
+    for i in range(0, 120, 3):
+        passage, own = prose(rng, 60), [prose(rng, 30) for _ in range(5)]
+        at = rng.randrange(0, 40)
+        texts = [own[0] + passage[at:at + 20] + own[1], own[2] + passage, passage + own[3]]
+        rows += [(i + k, " ".join(t)) for k, t in enumerate(texts)]
+        want |= {i: rows[-3][1], i + 1: rows[-2][1], i + 2: " ".join(own[3])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == want
+
+
 def test_empty_table(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
