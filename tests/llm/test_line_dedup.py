@@ -76,5 +76,13 @@ def test_passages_are_found_behind_common_phrases(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == want
 
 
+def test_short_phrases_side_by_side_stay(spark):
+    rng = random.Random(14)
+    phrases = [prose(rng, 15) for _ in range(4)]
+    texts = [prose(rng, 40) + p + prose(rng, 40) for p in phrases] + [prose(rng, 20) + sum(phrases, []) + prose(rng, 20)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_removed for r in line_dedup.without_repeated_lines(docs).collect()] == [0] * 5
+
+
 def test_empty_table(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
