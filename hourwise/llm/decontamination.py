@@ -4,7 +4,7 @@ A window can only be similar to an item if the two share a five-word shingle, so
 item are laid where a shared shingle puts it. Each window's shingles give a 64-bit SimHash. The
 fingerprint is cut into eight blocks of eight bits, and windows meet the items of their size with a
 block at most two bits away: no fingerprint within ``RADIUS`` bits is missed. The candidates'
-similarity is then computed exactly on shingles weighted by how few items hold them.
+similarity is then computed exactly on shingles weighted by how few different item texts hold them.
 
 Equal windows are compared once. Items of fewer than five words, null and empty ones match nothing, and
 equal items are all reported. Null and empty documents have no windows. Equal rows are one document.
@@ -68,17 +68,24 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, percent: int = 80) ->
     near = (ours.join(theirs, ["n", "block", "bits"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= RADIUS)
             .select("window", "item_id").distinct())
 
-    n_items = items.count()
-    held = items.select("item_id", F.explode(F.array_distinct("s")).alias("h")).groupBy("h").agg(F.count("*").alias("items"))
-    weight = F.log1p(F.lit(float(n_items)) / F.col("items"))
-    weighted = (items.select("item_id", F.explode(F.array_distinct("s")).alias("h")).join(held, "h")
-                .groupBy("item_id").agg(F.collect_list(F.struct("h", weight.alias("weight"))).alias("shingles")))
-    total = lambda entries: F.aggregate(entries, F.lit(0.0), lambda a, x: a + x["weight"])
-    shared = total(F.filter("shingles", lambda x: F.array_contains("s", x["h"])))
-    others = F.size(F.array_except("s", F.transform("shingles", lambda x: x["h"]))) * F.log1p(F.lit(float(n_items)))
-    similar = (near.join(weighted, "item_id").join(different.select("window", "s"), "window")
-               .select("window", "item_id", (shared / (total(F.col("shingles")) + others)).alias("similarity"))
-               .where(F.col("similarity") * 100 >= percent))
+    item_texts = items.select("s").distinct()
+    n_texts = float(item_texts.count())
+    held = item_texts.select(F.explode(F.array_distinct("s")).alias("h")).groupBy("h").agg(F.count("*").alias("texts"))
+    # A shingle that no item holds weighs as much as one that a single item text holds.
+    weight = F.log1p(F.lit(n_texts) / F.coalesce("texts", F.lit(1)))
+
+    def weighted(rows: DataFrame, key: str) -> DataFrame:
+        return (rows.select(key, F.explode(F.array_distinct("s")).alias("h")).join(held, "h", "left")
+                .groupBy(key).agg(F.collect_list(F.struct("h", weight.alias("weight"))).alias("shingles"), F.sum(weight).alias(f"{key}_weight")))
+
+    near = stored(near, "near")
+    compared = different.join(near.select("window").distinct(), "window", "left_semi")
+    shared = F.aggregate(F.filter("shingles", lambda x: F.array_contains("s", x["h"])), F.lit(0.0), lambda a, x: a + x["weight"])
+    similar = (near.join(weighted(items, "item_id"), "item_id")
+               .join(weighted(compared, "window").drop("shingles").join(compared.select("window", "s"), "window"), "window")
+               .withColumn("shared", shared)
+               .select("window", "item_id", (F.col("shared") / (F.col("item_id_weight") + F.col("window_weight") - F.col("shared"))).alias("similarity"))
+               .where(F.round(F.col("similarity") * 100, 9) >= percent))
     return (windows.select("doc_id", "row", "window", "start", "n").join(similar, "window")
             .groupBy("doc_id", "row", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.back")).alias("word_start"), F.col("best.n").alias("n_words"), "best.similarity", "row"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -35,6 +36,22 @@ def test_passages_equal_all_windows(spark):
     assert len(want) >= 10
 
 
+def test_repeated_and_similar_items_keep_their_near_copies(spark):
+    rng = random.Random(12)
+    item, start = prose(rng, 15), prose(rng, 12)
+    texts = [item] * 60 + [start + prose(rng, 8) for _ in range(20)] + [prose(rng, 15) for _ in range(120)]
+    items = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = [(1, " ".join([*item[:-1], "changed"])), (2, " ".join([*texts[60][:-1], "changed"]))]
+    found = decontamination.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.item_id for r in found if r.doc_id == 1} == set(range(60))
+    assert [r.similarity for r in found if r.doc_id == 1] == pytest.approx([10 / 12] * 60)
+    # 16 shingles: 8 are in 20 items, 7 in this one only, and the last one differs.
+    often, once = math.log1p(141 / 20), math.log1p(141)
+    want = (8 * often + 7 * once) / (8 * often + 9 * once)
+    assert {r.item_id: r.similarity for r in found if r.doc_id == 2} == {60: pytest.approx(want)}
+
+
 def test_leaked_documents_go_and_others_stay(spark):
     rng = random.Random(7)
     item = " ".join(prose(rng, 30))
