@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context words adjust the score.
 
 Emails, IP addresses, payment cards (Luhn) and phone numbers with a country code are always reported
-when they have the right form. Other proposals carry a score: an IBAN needs a correct mod-97 checksum,
-a national number or a phone number without a country code needs a word nearby that names it.
+when they have the right form. Other proposals carry a score: an IBAN needs its country's length and a
+correct mod-97 checksum, a national number or a phone number without a country code needs a word nearby that names it.
 
 A null or empty text has no spans. Texts of any length are searched whole, and every pattern takes
 time in proportion to the length. Positions are code points, the end is exclusive.
@@ -27,7 +27,14 @@ _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Looks ahead only, since upper-case words or another IBAN may follow in the same form.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
+#: Characters of an IBAN by country, without spaces.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9-])")
 
@@ -54,6 +61,23 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers with right check digits, each as long as its country's are; of other countries the longest form counts."""
+    free = 0  # where the last number ended
+    for m in _IBAN.finditer(text):
+        start, end = m.span(1)
+        if start < free:
+            continue
+        places = [i for i in range(start, end) if text[i] != " "]
+        length = _IBAN_LENGTHS.get(text[start:start + 2], len(places))
+        if len(places) < length or (len(places) > length and places[length] == places[length - 1] + 1):
+            continue
+        end = places[length - 1] + 1
+        if mod97(text[start:end].replace(" ", "")):
+            yield start, end
+            free = end
+
+
 def _emails(text: str) -> Iterator[Span]:
     free = 0  # where the last address ended
     for m in _DOMAIN.finditer(text):
@@ -86,12 +110,10 @@ def base_spans(text: str) -> list[Span]:
 def scored_spans(text: str, taken: list[Span]) -> list[tuple[str, int, int, float]]:
     """Further proposals that don't overlap ``taken``, with their scores."""
     out: list[tuple[str, int, int, float]] = []
-    for kind, pattern in (("iban", _IBAN), ("national", _NATIONAL), ("local_phone", _LOCAL_PHONE)):
+    matches = lambda pattern: (m.span() for m in pattern.finditer(text))
+    for kind, places in (("iban", _ibans(text)), ("national", matches(_NATIONAL)), ("local_phone", matches(_LOCAL_PHONE))):
         covered = Covered([*taken, *(s[:3] for s in out)])
-        for m in pattern.finditer(text):
-            start, end = m.span()
-            if kind == "iban" and not mod97(m.group().replace(" ", "")):
-                continue
+        for start, end in places:
             if covered.overlaps(start, end):
                 continue
             near = text[max(0, start - NEARBY):start] + " " + text[end:end + NEARBY]

@@ -43,6 +43,21 @@ def test_iban_checksum():
     assert not personal_data.mod97("GB83WEST12345698765432")
 
 
+def made_up_iban(country: str, rest: str) -> str:
+    digits = "".join(str(int(c, 36)) for c in rest + country + "00")
+    return f"{country}{98 - int(digits) % 97:02d}{rest}"
+
+
+def test_ibans_end_where_their_country_says():
+    ibans = [made_up_iban("ES", "21000418450200051332"), made_up_iban("PL", "109010140000071219812874"), made_up_iban("DE", "370400440532013000")]
+    grouped = [" ".join(i[k:k + 4] for k in range(0, len(i), 4)) for i in ibans]
+    for iban in ibans + grouped:
+        for after in ("", " EUR 500", " EURO 500 PAID", " A", ", thanks", " paid"):
+            assert [s[:3] for s in personal_data.scored_spans(f"to {iban}{after}", [])] == [("iban", 3, 3 + len(iban))], (iban, after)
+        assert personal_data.scored_spans(f"to {iban}7", []) == []
+    assert len(personal_data.scored_spans(" ".join(grouped), [])) == 3
+
+
 def test_context_decides_on_national_numbers():
     with_word = personal_data.scored_spans("her ssn is 123-45-6789 today", [])
     assert [s[:3] for s in with_word] == [("national", 11, 22)]
