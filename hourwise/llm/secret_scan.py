@@ -27,9 +27,8 @@ ADDED_KIND = "token"
 _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Tokens of 16 characters and more; those without a digit are words or ruled lines.
+#: Tokens of 16 characters and more. Keys without a digit look like long words, so the network sees both.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
-_DIGIT = re.compile(r"[0-9]")
 
 CONTEXT, INSIDE, WIDTH, FILTERS = 20, 48, 4, 24
 LENGTH = 2 * CONTEXT + INSIDE
@@ -52,8 +51,8 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Every token of 16 characters and more that holds a digit."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(text, *m.span())]
+    """Every token of 16 characters and more."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
 def encoded(text: str, start: int, end: int) -> np.ndarray:

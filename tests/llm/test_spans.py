@@ -116,6 +116,12 @@ def test_network_recalls_held_out_secrets():
     assert reported[labels == 0].mean() <= 0.05
 
 
+def test_keys_without_a_digit_are_judged(spark):
+    network = secret_scan.train_network(*made_up_findings(600, seed=1))
+    docs = spark.createDataFrame([(1, "credential: QwhTzUbKxNpVrJsD and more")], "doc_id long, text string")
+    assert secret_scan.find_secrets(docs, network).first().spans == "token:12:28"
+
+
 def test_network_gradient_lowers_the_loss():
     codes, labels = made_up_findings(200, seed=3)
     loss = lambda net: -np.log(np.where(labels == 1, (p := net.probability(codes)), 1 - p) + 1e-9).mean()
