@@ -25,6 +25,7 @@ from hourwise.plans import usage as us
 from hourwise.plans import validation as va
 from hourwise.sources import catalogs as cat
 from hourwise.sources import model_store as ms
+from hourwise.sources import usage_trace as ut
 from hourwise.operators.metrics import error_metrics
 from hourwise.session import prepare_session, work_dir
 from hourwise.sources.tables import read_table, read_table_or_empty
@@ -280,7 +281,22 @@ def trace_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_priced_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly vCPU-hours, GB-hours and usage cost per series and provider."""
-    return us.usage_priced_cost(us.usage_trace_ingest(_usage(spark, data_dir)), _rates(spark, data_dir))
+    return us.usage_priced_cost(us.cleaned_usage(_usage(spark, data_dir)), _rates(spark, data_dir))
+
+
+def json_trace_hourly_usage(spark: SparkSession, trace: str) -> DataFrame:
+    """Hourly usage per series from the JSON-lines trace at ``trace``, published and read back.
+
+    Damaged lines go unchanged to the table ``damaged_lines`` beside it and count nowhere else. The text is parsed
+    once, into a table that both results are read from.
+    """
+    prepare_session(spark)
+    root = work_dir(spark, "usage_trace")
+    ut.read_usage_trace(spark, trace).write.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
+    lines.where("damaged IS NOT NULL").select(F.col("damaged").alias("line")).write.parquet(f"{root}/damaged_lines")
+    us.hourly_usage(lines.where("damaged IS NULL")).write.parquet(f"{root}/hourly_usage")
+    return spark.read.parquet(f"{root}/hourly_usage")
 
 
 # ---- request validation -------------------------------------------------------------------------------------

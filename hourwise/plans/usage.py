@@ -43,17 +43,15 @@ def usage_fraction(c: Column) -> Column:
     return F.greatest(clip(finite_or_zero(c), 0.0, 1.0), F.lit(USAGE_FLOOR))
 
 
-def usage_trace_ingest(usage: DataFrame, nested: bool | None = None) -> DataFrame:
-    """``sample_id, series_id, start_time, hour_index, ts, cpu_usage, memory_usage``.
+def cleaned_usage(usage: DataFrame, nested: bool | None = None) -> DataFrame:
+    """``sample_id, series_id, start_time, cpu_usage, memory_usage`` and ``end_time`` where given, one row per sample.
 
     CPU and memory come from ``average_usage`` when any row has it (a null struct or
     field gives 0), else from the text columns. Values are cleaned, kept within
-    [0.05, 1] and scaled to vCPU and GB. ``hour_index`` numbers each series' rows by
-    ``start_time`` (ties by ``sample_id``) and ``ts`` puts them on an invented hourly
-    clock from 2023-01-01.
+    [0.05, 1] and scaled to vCPU and GB.
     """
-    rows = distinct_samples(usage.select("sample_id", "series_id", "start_time", "end_time", "average_usage",
-                                         "cpu_usage", "memory_usage"))
+    times = [c for c in ("start_time", "end_time") if c in usage.columns]
+    rows = distinct_samples(usage.select("sample_id", "series_id", *times, "average_usage", "cpu_usage", "memory_usage"))
     if nested is None:
         nested = has_nested_usage(rows)
     if nested:
@@ -61,9 +59,18 @@ def usage_trace_ingest(usage: DataFrame, nested: bool | None = None) -> DataFram
         mem = F.coalesce(F.col("average_usage.memory"), F.lit(0.0))
     else:
         cpu, mem = loose_number("cpu_usage"), loose_number("memory_usage")
-    rows = rows.select("sample_id", "series_id", "start_time", "end_time",
+    return rows.select("sample_id", "series_id", *times,
                        (usage_fraction(cpu) * F.lit(CPU_SCALE)).alias("cpu_usage"),
                        (usage_fraction(mem) * F.lit(MEMORY_SCALE)).alias("memory_usage"))
+
+
+def usage_trace_ingest(usage: DataFrame, nested: bool | None = None) -> DataFrame:
+    """``sample_id, series_id, start_time, hour_index, ts, cpu_usage, memory_usage`` and ``end_time``, cleaned.
+
+    ``hour_index`` numbers each series' rows by ``start_time`` (ties by ``sample_id``) and ``ts`` puts them on an
+    invented hourly clock from 2023-01-01.
+    """
+    rows = cleaned_usage(usage, nested)
     numbered = bucketed_row_number(rows, ["series_id"], F.date_trunc("day", "start_time"),
                                    ["start_time", "sample_id"], out="hour_index")
     numbered = numbered.withColumn("hour_index", F.col("hour_index") - 1)
@@ -73,6 +80,20 @@ def usage_trace_ingest(usage: DataFrame, nested: bool | None = None) -> DataFram
                            "cpu_usage", "memory_usage", "end_time")
 
 
+def hourly_usage(samples: DataFrame) -> DataFrame:
+    """``series_id, ts, n_samples, cpu_usage, memory_usage, cpu_peak`` per series and clock hour with a sample.
+
+    Samples without a series or a start time belong to no hour. Means are taken over decimals, so they do not
+    depend on the order of rows.
+    """
+    def mean(name: str) -> Column:
+        return (F.sum(F.col(name).cast("decimal(38,18)")).cast("double") / F.count("*")).alias(name)
+
+    return (cleaned_usage(samples).where("series_id IS NOT NULL AND start_time IS NOT NULL")
+            .groupBy("series_id", F.date_trunc("hour", "start_time").alias("ts"))
+            .agg(F.count("*").alias("n_samples"), mean("cpu_usage"), mean("memory_usage"), F.max("cpu_usage").alias("cpu_peak")))
+
+
 def nested_mean(c: Column, dtype: T.DataType) -> Column:
     """Recursive mean of means of a nested cell; null, empty, text and NaN leaves count as 0."""
     if isinstance(dtype, T.ArrayType):

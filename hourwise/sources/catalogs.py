@@ -89,12 +89,6 @@ UNION ALL SELECT provider, NULL, count(*) FROM r GROUP BY provider
 
 # ---- raw downloads ---------------------------------------------------------------------------------------
 
-def read_usage_json(spark, path: str) -> DataFrame:
-    """A JSON-lines usage trace with the declared usage schema (fields absent from a line read as null)."""
-    from hourwise.sources import schemas
-    return spark.read.schema(schemas.USAGE_SAMPLES).json(path)
-
-
 def read_aws_offer_document(spark, path: str) -> DataFrame:
     """An offer document (``products`` and ``terms.OnDemand`` maps keyed by SKU) as product rows.
 
