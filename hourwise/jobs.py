@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 from hourwise.plans import alerts as alerts_plan
+from hourwise.plans import backtests as bt
 from hourwise.plans import cost_series as cost_plan
 from hourwise.plans import decisions as dc
 from hourwise.plans import explain as ex
@@ -69,6 +70,12 @@ def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_plan.alert_totals(series, active)
 
 
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget alerts of 81 past days with the costs known on each day: caught, missed and false ones per series."""
+    prepare_session(spark)
+    return bt.alert_backtest(read_table(spark, data_dir, "cost_records"))
+
+
 _SK = ["series_id", "ts"]
 
 
