@@ -28,6 +28,7 @@ from hourwise.sources import catalogs as cat
 from hourwise.sources import model_store as ms
 from hourwise.sources import usage_trace as ut
 from hourwise.operators.metrics import error_metrics
+from hourwise.operators.predictors import RecentCosts
 from hourwise.session import prepare_session, work_dir
 from hourwise.sources.tables import read_table, read_table_or_empty
 
@@ -359,6 +360,21 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.select("series_id", "provider", "hour_ahead", "ts", "predicted_cost")
 
 
+def custom_predictor_forecast(spark: SparkSession, data_dir: str, predictor: object = RecentCosts()) -> DataFrame:
+    """48 one-hour steps per series with the user's own model: any object with feature names and a predict method."""
+    return fc.predictor_forecast(_series(spark, data_dir), predictor)
+
+
+def served_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served 48-hour forecast replayed from 17 past days, with its error for each hour ahead."""
+    return bt.served_forecast_backtest(_series(spark, data_dir), *_models(spark, data_dir))
+
+
+def saved_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's loss on the same recent hours, with its rank and its gain over the served one."""
+    return fc.saved_model_ranking(_series(spark, data_dir), *_models(spark, data_dir))
+
+
 def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate recursive paths of the q10, point and q90 models as a band per hour."""
     return fc.recursive_forecast(_series(spark, data_dir), *_models(spark, data_dir), _scales(spark, data_dir),

@@ -137,6 +137,30 @@ def build_ensembles(models: Iterable[dict], nodes: Iterable[dict]) -> dict[str,
     return out
 
 
+def complete_nodes(nodes: Iterable[dict]) -> list[dict]:
+    """Node rows in which every split names a feature, a threshold and two children, for walks over damaged trees.
+
+    A split without a feature compares 0, one without a threshold leads right, and a walk ends at the node whose next
+    child is missing.
+    """
+    by_key = {(r["model_id"], r["tree"], r["node"]): r for r in nodes}
+    free = {}
+    for model, tree, node in by_key:
+        free[model, tree] = max(free.get((model, tree), 0), node + 1)
+    out = []
+    for (model, tree, _), r in by_key.items():
+        there = {side: (model, tree, r[side]) in by_key for side in ("left_node", "right_node")}
+        if not any(there.values()):
+            out.append({**r, "feature": None, "threshold": None, "left_node": None, "right_node": None})
+            continue
+        r = {**r, "feature": r["feature"] or "", "threshold": -np.inf if r["threshold"] is None else r["threshold"]}
+        for side in (s for s, found in there.items() if not found):
+            r[side], free[model, tree] = free[model, tree], free[model, tree] + 1
+            out.append({**r, "node": r[side], "feature": None, "threshold": None, "left_node": None, "right_node": None, "cover": 0.0})
+        out.append(r)
+    return out
+
+
 def _max_depth(ens: TreeEnsemble) -> int:
     best = 0
     for t in range(len(ens.roots)):
@@ -149,8 +173,12 @@ def _max_depth(ens: TreeEnsemble) -> int:
     return best
 
 
-def load_ensembles(models: DataFrame, nodes: DataFrame, model_ids: Sequence[str]) -> dict[str, TreeEnsemble]:
-    """Collect the named models and their nodes; refuses models beyond a size bound."""
+def load_ensembles(models: DataFrame, nodes: DataFrame, model_ids: Sequence[str],
+                   complete: bool = False) -> dict[str, TreeEnsemble]:
+    """Collect the named models and their nodes; refuses models beyond a size bound.
+
+    With ``complete``, damaged nodes are read as :func:`complete_nodes` says.
+    """
     ids = sorted({m for m in model_ids if m})
     if not ids:
         return {}
@@ -161,7 +189,7 @@ def load_ensembles(models: DataFrame, nodes: DataFrame, model_ids: Sequence[str]
     nrows = [r.asDict() for r in nodes.where(F.col("model_id").isin(ids))
              .select("model_id", "tree", "node", "feature", "threshold", "left_node", "right_node", "value",
                      "cover").distinct().collect()]
-    return build_ensembles(mrows, nrows)
+    return build_ensembles(mrows, complete_nodes(nrows) if complete else nrows)
 
 
 def ensemble_expression(ens: TreeEnsemble, feature_col: Callable[[str], Column]) -> Column:

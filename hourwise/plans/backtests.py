@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.calendar import hours_between
 from hourwise.functions.numeric import exact_sum, finite_or_zero
+from hourwise.operators import recursion
+from hourwise.operators.metrics import error_metrics
 from hourwise.plans.alerts import HORIZON, PRICE_FLOOR, THRESHOLD_QUANTILE, THRESHOLD_WINDOW, WEEK
 from hourwise.plans.cost_series import SPAN_HOURS, SPAN_START
+from hourwise.plans.forecast import histories_before, served_model, start_arrays
 
 #: First and last day on which alerts are replayed.
 ALERT_DAYS = (date(2024, 1, 10), date(2024, 3, 30))
+#: The same for forecasts: the days in the last fifth of the span that have a whole horizon left.
+FORECAST_DAYS = (date(2024, 3, 14), date(2024, 3, 30))
 
 
 def line_versions(records: DataFrame, span_start: str = SPAN_START) -> DataFrame:
@@ -96,6 +101,34 @@ def alert_backtest(records: DataFrame, days: tuple[date, date] = ALERT_DAYS, spa
                          F.try_divide("n_hits", "n_alerts").alias("precision"), F.try_divide("n_hits", "n_breaches").alias("recall"), "missed_cost")
 
 
+def served_forecast_backtest(series: DataFrame, models: DataFrame, nodes: DataFrame, days: tuple[date, date] = FORECAST_DAYS,
+                             steps: int = HORIZON, span_start: str = SPAN_START) -> DataFrame:
+    """Error of the served recursive forecast for each hour ahead, over all series and past days.
+
+    Every series is forecast from the start of every day with the costs before it. All these starts run through
+    the recursion together, many series and days in one call.
+    """
+    first, last = ((d - date.fromisoformat(span_start[:10])).days for d in days)
+    starts = histories_before(series, [24 * day for day in range(first, last + 1)], steps)
+    model = served_model(models, nodes)
+    shipped = series.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for rows in batches:
+            if rows.empty:
+                continue
+            history, smoothed, epoch, median = start_arrays(rows, recursion.HISTORY_ROWS)
+            (path,) = recursion.recursive_paths(history, smoothed, epoch, median, np.ones(len(rows)), [shipped.value], steps, PRICE_FLOOR)
+            yield pd.DataFrame({"hour_ahead": np.tile(np.arange(1, steps + 1, dtype=np.int32), len(rows)), "predicted": path.ravel(),
+                                "actual": np.concatenate(rows["actual"].to_list()), "week_ago": np.concatenate(rows["week_ago"].to_list())})
+
+    paths = starts.mapInPandas(run, "hour_ahead int, predicted double, actual double, week_ago double").checkpoint()
+    errors = error_metrics(paths, ["hour_ahead"], lower=None, pooled=True).select("hour_ahead", "n", "mae", "rmsle", "mdape")
+    others = paths.groupBy("hour_ahead").agg(F.avg(F.col("predicted") - F.col("actual")).alias("bias"),
+                                             F.avg(F.abs(F.col("actual") - F.col("week_ago"))).alias("naive_mae"))
+    return errors.join(others, "hour_ahead").select("hour_ahead", "n", "mae", "bias", "rmsle", "mdape", "naive_mae")
+
+
 # DuckDB statement of the same replay, day by day, over the raw ``cost_records`` table.
 ALERT_BACKTEST_SQL = """
 WITH days AS (SELECT CAST(d AS TIMESTAMPTZ) AS as_of, CAST((epoch(d) - 1704067200) / 3600 AS BIGINT) AS a

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourwise.functions.numeric import exact_sum
 from hourwise.operators import recursion
+from hourwise.operators.predictors import LogModel
 from hourwise.operators.trees import EXPRESSION_NODE_LIMIT, TreeEnsemble, ensemble_expression, load_ensembles
 from hourwise.operators.windows import ordered
 from hourwise.plans import features as fe
-from hourwise.plans.alerts import HORIZON, PRICE_FLOOR
+from hourwise.plans.alerts import HORIZON, PRICE_FLOOR, WEEK
 
 LATEST_COLUMNS = ("horizon", "point_model_id", "point_family", "q10_model_id", "q90_model_id", "has_bands")
 
@@ -47,6 +49,14 @@ def chosen_models(models: DataFrame, nodes: DataFrame) -> tuple[dict[int, dict],
     return latest, load_ensembles(models, nodes, ids)
 
 
+def served_model(models: DataFrame, nodes: DataFrame, horizon: int = 1) -> TreeEnsemble:
+    """The point model that forecasts of this horizon are made with."""
+    chosen = model_latest(models).where(F.col("horizon") == horizon).first()
+    if chosen is None or chosen["point_model_id"] is None:
+        raise ValueError(f"no horizon-{horizon} point model is saved")
+    return load_ensembles(models, nodes, [chosen["point_model_id"]], complete=True)[chosen["point_model_id"]]
+
+
 def _feature_reader(available):
     names = set(available)
 
@@ -82,34 +92,39 @@ def batch_score_column(ens: TreeEnsemble, available) -> F.Column:
     return score(F.struct(*cols))
 
 
-def direct_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, horizons=fe.HORIZONS) -> DataFrame:
-    """``series_id, ts, horizon, actual, predicted, lower, upper`` on the test split of every horizon."""
-    latest, ens = chosen_models(models, nodes)
-    hs = [h for h in horizons if h in latest and latest[h]["point_model_id"]]
-    table = fe.feature_table(series)
+def with_test_targets(table: DataFrame, horizons) -> DataFrame:
+    """Adds per horizon the cost that many hours ahead, ``_y<h>``, and whether the row is in its test split, ``_test<h>``."""
     w = ordered(fe.KEYS, fe.ORDER)
     whole = Window.partitionBy(*fe.KEYS)
     table = table.withColumn("_r", F.row_number().over(w))
     cols = {}
-    for h in hs:
+    for h in horizons:
         cols[f"_y{h}"] = F.lead("cost", h).over(w)
         cols[f"_at{h}"] = F.lead("hour", h).over(w)
     table = table.withColumns(cols)
-    table = table.withColumns({f"_n{h}": F.count(f"_at{h}").over(whole) for h in hs})
+    table = table.withColumns({f"_n{h}": F.count(f"_at{h}").over(whole) for h in horizons})
+    return table.withColumns({f"_test{h}": F.col(f"_at{h}").isNotNull() & (F.col("_r") > F.floor(F.col(f"_n{h}") * F.lit(fe.TRAIN_SHARE)))
+                              for h in horizons})
+
+
+def direct_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, horizons=fe.HORIZONS) -> DataFrame:
+    """``series_id, ts, horizon, actual, predicted, lower, upper`` on the test split of every horizon."""
+    latest, ens = chosen_models(models, nodes)
+    hs = [h for h in horizons if h in latest and latest[h]["point_model_id"]]
+    table = with_test_targets(fe.feature_table(series), hs)
     entries = []
     for h in hs:
         sel = latest[h]
         avail = fe.features_for_horizon(h)
-        is_test = F.col(f"_at{h}").isNotNull() & (F.col("_r") > F.floor(F.col(f"_n{h}") * F.lit(fe.TRAIN_SHARE)))
         point = score_expression(ens[sel["point_model_id"]], avail)
         if sel["has_bands"]:
             lower = score_expression(ens[sel["q10_model_id"]], avail)
             upper = score_expression(ens[sel["q90_model_id"]], avail)
         else:
             lower = upper = F.lit(None).cast("double")
-        entries.append(F.when(is_test, F.struct(F.lit(h).alias("horizon"), F.col(f"_y{h}").alias("actual"),
-                                                point.alias("predicted"), lower.alias("lower"),
-                                                upper.alias("upper"))))
+        entries.append(F.when(F.col(f"_test{h}"), F.struct(F.lit(h).alias("horizon"), F.col(f"_y{h}").alias("actual"),
+                                                             point.alias("predicted"), lower.alias("lower"),
+                                                             upper.alias("upper"))))
     if not entries:
         schema = "series_id string, ts timestamp, horizon int, actual double, predicted double, lower double, upper double"
         return series.sparkSession.createDataFrame([], schema)
@@ -118,6 +133,44 @@ def direct_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, hori
                        "e.lower", "e.upper")
 
 
+def saved_model_ranking(series: DataFrame, models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Mean pinball loss of every saved model on the test split of its horizon, ranked within horizon and quantile.
+
+    All models are scored in one pass over the feature rows, and each task returns one sum per model. Sums are taken
+    over decimals, so that equal models tie.
+    """
+    ensembles = load_ensembles(models, nodes, [r["model_id"] for r in models.select("model_id").collect()], complete=True)
+    horizons = sorted({e.horizon for e in ensembles.values()})
+    known = {h: set(fe.features_for_horizon(h)) for h in horizons}
+    table = with_test_targets(fe.feature_table(series), horizons)
+    tests = [f"_test{h}" for h in horizons]
+    rows = table.where(F.greatest(*tests, F.lit(False))).select(*fe.ALL_FEATURES, *tests, *[f"_y{h}" for h in horizons])
+    shipped = series.sparkSession.sparkContext.broadcast(list(ensembles.values()))
+
+    def losses(batches):
+        for batch in batches:
+            found = []
+            for e in shipped.value:
+                part = batch[batch[f"_test{e.horizon}"]]
+                names = known[e.horizon]
+                x = recursion.feature_matrix_np({n: part[n].to_numpy() for n in e.feature_names if n in names}, e.feature_names, len(part))
+                over = part[f"_y{e.horizon}"].to_numpy() - np.expm1(np.maximum(e.predict_log(x), 0.0))
+                found.append((e.model_id, len(part), np.maximum(e.quantile * over, (e.quantile - 1) * over).sum()))
+            yield pd.DataFrame(found, columns=["model_id", "n", "loss"])
+
+    summed = rows.mapInPandas(losses, "model_id string, n long, loss double").groupBy("model_id").agg(
+        F.sum("n").alias("n"), exact_sum("loss").alias("loss"))
+    served = [r[c] for r in model_latest(models).collect() for c in ("point_model_id", "q10_model_id", "q90_model_id") if r[c]]
+    scored = (models.select("model_id", "horizon", "quantile", "version").join(F.broadcast(summed), "model_id", "left")
+              .withColumns({"n": F.coalesce("n", F.lit(0)), "loss": F.try_divide("loss", "n"), "is_served": F.col("model_id").isin(served)}))
+    group = Window.partitionBy("horizon", "quantile")
+    best = F.max(F.when(F.col("is_served"), F.col("loss"))).over(group)
+    return scored.select(
+        "model_id", "horizon", "quantile", "version", "n", "loss",
+        F.row_number().over(group.orderBy("loss", F.desc("version"), "model_id")).alias("rank"), "is_served",
+        (100 * F.try_divide(best - F.col("loss"), best)).alias("gain_pct"))
+
+
 # ---- recursive forecasts -------------------------------------------------------------------------------------
 
 def history_rows(series: DataFrame, rows: int = recursion.HISTORY_ROWS) -> DataFrame:
@@ -146,6 +199,22 @@ PATH_SCHEMA = T.StructType([
     T.StructField("upper", T.DoubleType())])
 
 
+def start_arrays(pdf: pd.DataFrame, length: int) -> tuple[np.ndarray, dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """The histories of a batch as one matrix, their EWMAs by span, their last instants in seconds and their medians."""
+    n = len(pdf)
+    hist = np.full((n, length), np.nan)
+    for i, h in enumerate(pdf["history"]):
+        arr = np.asarray(h, dtype=float)[-length:]
+        if len(arr):
+            # Too-short histories repeat their oldest value, like a backward fill.
+            hist[i, length - len(arr):] = arr
+            hist[i, :length - len(arr)] = arr[0]
+    ewma_prev = {s: pdf[f"ewma_{s}h"].astype(float).fillna(np.nan).to_numpy() for s in recursion.EWMA_SPANS}
+    last = pd.to_datetime(pdf["last_ts"], utc=True)
+    epoch = (last - pd.Timestamp(0, tz="UTC")).dt.total_seconds().to_numpy().astype(float)
+    return hist, ewma_prev, epoch, pdf["median"].astype(float).to_numpy()
+
+
 def _path_batches(ensembles: list, steps: int, floor: float, length: int):
     """A ``mapInPandas`` function running the recursion for every row of each batch."""
     def run(batches):
@@ -153,18 +222,9 @@ def _path_batches(ensembles: list, steps: int, floor: float, length: int):
             if pdf.empty:
                 continue
             n = len(pdf)
-            hist = np.full((n, length), np.nan)
-            for i, h in enumerate(pdf["history"]):
-                arr = np.asarray(h, dtype=float)[-length:]
-                if len(arr):
-                    # Too-short histories repeat their oldest value, like a backward fill.
-                    hist[i, length - len(arr):] = arr
-                    hist[i, :length - len(arr)] = arr[0]
-            ewma_prev = {s: pdf[f"ewma_{s}h"].astype(float).fillna(np.nan).to_numpy() for s in recursion.EWMA_SPANS}
-            last = pd.to_datetime(pdf["last_ts"], utc=True)
-            epoch = (last - pd.Timestamp(0, tz="UTC")).dt.total_seconds().to_numpy().astype(float)
-            paths = recursion.recursive_paths(hist, ewma_prev, epoch, pdf["median"].astype(float).to_numpy(),
-                                              pdf["scale"].astype(float).to_numpy(), ensembles, steps, floor)
+            hist, ewma_prev, epoch, median = start_arrays(pdf, length)
+            paths = recursion.recursive_paths(hist, ewma_prev, epoch, median, pdf["scale"].astype(float).to_numpy(),
+                                              ensembles, steps, floor)
             mid = paths[0]
             lo = paths[1] if len(paths) > 1 else np.full_like(mid, np.nan)
             hi = paths[2] if len(paths) > 2 else np.full_like(mid, np.nan)
@@ -208,6 +268,37 @@ def recursive_forecast(series: DataFrame, models: DataFrame, nodes: DataFrame, s
     return rows.mapInPandas(run, PATH_SCHEMA)
 
 
+def predictor_forecast(series: DataFrame, predictor: object, steps: int = HORIZON) -> DataFrame:
+    """``series_id, hour_ahead, ts, predicted_cost`` from any object with feature names and a predict method.
+
+    Each step predicts the hour after the history from the features of its last hour. Names that this library does
+    not know read as 0. The predictor travels with the job, so its class need not be installed on the workers, and its
+    method is called with the rows of many series at once.
+    """
+    rows = history_rows(series).withColumns({"provider": F.lit(None).cast("string"), "scale": F.lit(1.0)})
+    run = _path_batches([LogModel(predictor)], steps, PRICE_FLOOR, recursion.HISTORY_ROWS)
+    return rows.mapInPandas(run, PATH_SCHEMA).select("series_id", "hour_ahead", "ts", "predicted_cost")
+
+
+def histories_before(series: DataFrame, hours: list[int], steps: int, rows: int = recursion.HISTORY_ROWS) -> DataFrame:
+    """Per series and each of ``hours``, the start of a forecast from that hour on, and what came after it.
+
+    Beside the columns of :func:`history_rows` a row has ``actual``, the costs of the next ``steps`` hours, and
+    ``week_ago``, those a week before them. One pass over a dense series gives the smoothed costs at every start.
+    """
+    hour = F.struct("hour", "ts", "cost", *[f"ewma_{s}h" for s in recursion.EWMA_SPANS])
+    packed = (fe.with_ewma(series.select("series_id", "ts", "hour", "cost")).groupBy("series_id")
+              .agg(F.array_sort(F.collect_list(hour)).alias("_h"))
+              .select("series_id", "_h", F.transform("_h", lambda x: x["cost"]).alias("_c"), F.explode(F.lit(hours)).alias("_from")))
+    start, last = F.col("_from"), F.get("_h", F.col("_from") - 1)
+    first = F.greatest(start - rows, F.lit(0))
+    return packed.select(
+        "series_id", F.slice("_c", first + 1, start - first).alias("history"), last["ts"].alias("last_ts"),
+        *[last[f"ewma_{s}h"].alias(f"ewma_{s}h") for s in recursion.EWMA_SPANS],
+        F.lit(0.0).alias("median"),  # stands in for lags that are missing in the first day only
+        F.slice("_c", start + 1, F.lit(steps)).alias("actual"), F.slice("_c", start + 1 - WEEK, F.lit(steps)).alias("week_ago"))
+
+
 def fixed_bands(forecast: DataFrame, band: float = 0.15) -> DataFrame:
     """``lower = 0.85 cost`` and ``upper = 1.15 cost``, rounded to 4 decimals."""
     return forecast.withColumns({
