@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 from hourwise.plans import alerts as alerts_plan
+from hourwise.plans import allocation as al
 from hourwise.plans import backtests as bt
 from hourwise.plans import cost_series as cost_plan
 from hourwise.plans import decisions as dc
@@ -45,6 +46,18 @@ def hourly_cost_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_plan.read_cost_series(spark, path)
 
 
+def hourly_cost_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense hourly cost per series and provider."""
+    prepare_session(spark)
+    return cost_plan.hourly_cost_by_provider(read_table(spark, data_dir, "cost_records"))
+
+
+def cost_allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly charges and credits per account, team, provider and service."""
+    prepare_session(spark)
+    return al.cost_allocation_report(read_table(spark, data_dir, "cost_records"))
+
+
 def budget_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked budget alerts for the 48 hours after the data span, minus active dismissals."""
     series = _series(spark, data_dir)
