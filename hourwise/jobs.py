@@ -7,6 +7,8 @@ session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -501,65 +503,80 @@ def _training(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
     return tr.training_table(_series(spark, data_dir), horizon).checkpoint()
 
 
-def train_point_model(spark: SparkSession, data_dir: str, horizon: int = 1,
-                      presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
-    """Fits the point model of one horizon, saves it to a model store and reports its test error."""
+def train_point_model(spark: SparkSession, data_dir: str, horizon: int = 1, presets: dict = tr.PRESETS) -> DataFrame:
+    """Fits the point model of one horizon, saves it to a model store and reports its test error.
+
+    ``n_train`` counts the fitted rows, without those that only decide when to stop.
+    """
     table = _training(spark, data_dir, horizon)
-    store = work_dir(spark, "trained_models")
-    _, _, info, test = tr.train_point(spark, table, horizon, presets, store, tr.new_version())
-    err = error_metrics(test.withColumn("horizon", F.lit(horizon)), ["horizon"], y="target", lower=None, pooled=True)
-    return err.select("horizon", F.lit(info["n_trees"]).cast("int").alias("n_trees"),
-                      F.lit(info["n_train"]).cast("bigint").alias("n_train"), "mae", "mdape", "rmsle")
+    (model,) = tr.fit_all([(table, horizon, 0.5)], presets)
+    saved = tr.save_boosted(spark, {(horizon, 0.5): model}, work_dir(spark, "trained_models"), tr.new_version())
+    test = tr.score_tests(table, predicted=saved[horizon, 0.5]).withColumn("horizon", F.lit(horizon)).checkpoint()
+    n_train = table.where("role = 'train' AND label IS NOT NULL").count()
+    return error_metrics(test, ["horizon"], y="target", lower=None, pooled=True).select(
+        "horizon", F.lit(len(model.trees)).alias("n_trees"), F.lit(n_train).cast("bigint").alias("n_train"), "mae", "mdape", "rmsle")
 
 
-def train_quantile_models(spark: SparkSession, data_dir: str, horizon: int = 1,
-                          presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
+def train_quantile_models(spark: SparkSession, data_dir: str, horizon: int = 1, presets: dict = tr.PRESETS) -> DataFrame:
     """Fits the 0.10 and 0.90 quantile models of one horizon and reports how they do on the test split.
 
     One row per quantile: the shares of actuals below, and below or equal to, the prediction, and the mean
     pinball loss in dollars. Amounts under the price floor count as the floor.
     """
     table = _training(spark, data_dir, horizon)
+    fitted = dict(zip([(horizon, q) for q in tr.BANDS], tr.fit_all([(table, horizon, q) for q in tr.BANDS], presets)))
+    saved = tr.save_boosted(spark, fitted, work_dir(spark, "trained_models"), tr.new_version())
+    test = tr.score_tests(table, low=saved[horizon, 0.1], high=saved[horizon, 0.9])
+    bands = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(len(fitted[horizon, q].trees)).alias("n_trees"), F.col(c).alias("f"))
+                      for q, c in zip(tr.BANDS, ("low", "high"))])
+    rows = test.select("target", F.inline(bands))
+    y, f = (F.greatest(c, F.lit(alerts_plan.PRICE_FLOOR)) for c in ("target", "f"))
+    return rows.groupBy(F.lit(horizon).alias("horizon"), F.col("q").alias("quantile"), "n_trees").agg(
+        F.avg((y < f).cast("double")).alias("below_share"), F.avg((y <= f).cast("double")).alias("at_or_below_share"),
+        F.avg(F.greatest(F.col("q") * (y - f), (F.col("q") - 1) * (y - f))).alias("loss")).checkpoint()
+
+
+def train_forecast_models(spark: SparkSession, data_dir: str, presets: dict = tr.PRESETS) -> DataFrame:
+    """Trains 4 horizons x 3 quantiles from one feature table, saves them and writes and returns their test metrics.
+
+    ``n_train`` counts all training rows, also those that only decide when to stop.
+    """
+    shared = fe.feature_table(_series(spark, data_dir)).checkpoint()
+    tables = {h: tr.training_table_from(shared, h).checkpoint() for h in fe.HORIZONS}
+    wanted = [(h, q) for h in fe.HORIZONS for q in (0.5, *tr.BANDS)]
+    fitted = dict(zip(wanted, tr.fit_all([(tables[h], h, q) for h, q in wanted], presets)))
     store = work_dir(spark, "trained_models")
-    version = tr.new_version()
-    out = None
-    for q in (0.1, 0.9):
-        _, _, n_trees, test = tr.train_band(spark, table, horizon, q, presets, store, version)
-        y, f = (F.greatest(c, F.lit(alerts_plan.PRICE_FLOOR)) for c in ("target", "predicted"))
-        part = test.agg(F.avg((y < f).cast("double")).alias("below_share"),
-                        F.avg((y <= f).cast("double")).alias("at_or_below_share"),
-                        F.avg(F.greatest(q * (y - f), (q - 1) * (y - f))).alias("loss"))
-        part = part.select(F.lit(horizon).cast("int").alias("horizon"), F.lit(q).alias("quantile"),
-                           F.lit(n_trees).cast("int").alias("n_trees"), "below_share", "at_or_below_share",
-                           "loss").checkpoint()
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def train_forecast_models(spark: SparkSession, data_dir: str, presets: dict = tr.DEFAULT_PRESETS) -> DataFrame:
-    """Trains 4 horizons x 3 quantiles from one cached feature table, saves them and reports test metrics."""
-    series = _series(spark, data_dir)
-    shared = fe.feature_table(series).checkpoint()
-    store = work_dir(spark, "trained_models")
-    version = tr.new_version()
-    out = None
-    for h in fe.HORIZONS:
-        table = tr.training_table_from(shared, h).checkpoint()
-        _, _, info, point = tr.train_point(spark, table, h, presets, store, version)
-        bands = []
-        for q in (0.1, 0.9):
-            bands.append(tr.train_band(spark, table, h, q, presets, store, version)[3])
-        scored = (point.alias("p")
-                  .join(bands[0].select("series_id", "ts", F.col("predicted").alias("lower")), ["series_id", "ts"])
-                  .join(bands[1].select("series_id", "ts", F.col("predicted").alias("upper")), ["series_id", "ts"])
-                  .select("series_id", F.lit(h).alias("horizon"), F.col("target").alias("actual"), "predicted",
-                          "lower", "upper"))
-        metrics = error_metrics(scored, ["horizon"], pooled=True).withColumnRenamed("n", "n_test")
-        row = metrics.select(F.col("horizon").cast("int"), F.lit(info["n_train"]).cast("bigint").alias("n_train"),
-                             F.col("n_test").cast("bigint"), "mae", "rmse", "r2", "r2_log", "mdape", "rmsle",
-                             "coverage", "avg_width").checkpoint()
-        out = row if out is None else out.unionByName(row)
-    return out
+    saved = tr.save_boosted(spark, fitted, store, tr.new_version())
+    scored = [tr.score_tests(t, predicted=saved[h, 0.5], lower=saved[h, 0.1], upper=saved[h, 0.9]).withColumn("horizon", F.lit(h))
+              for h, t in tables.items()]
+    sizes = [t.where("role != 'test'").agg(F.lit(h).alias("horizon"), F.count("*").alias("n_train")) for h, t in tables.items()]
+    metrics = error_metrics(reduce(DataFrame.union, scored).checkpoint(), ["horizon"], y="target", pooled=True)
+    metrics.join(reduce(DataFrame.union, sizes), "horizon").select(
+        "horizon", "n_train", F.col("n").alias("n_test"), "mae", "rmse", "r2", "r2_log", "mdape", "rmsle", "coverage", "avg_width"
+    ).write.parquet(f"{store}/metrics")
+    return spark.read.parquet(f"{store}/metrics")
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str, horizon: int = 1, folds: int = 5,
+                            presets: dict = tr.PRESETS) -> DataFrame:
+    """The point model refitted on growing training periods and scored on the period after each, one row per fold.
+
+    ``naive_rmsle`` is the error of predicting the current cost.
+    """
+    shared = fe.feature_table(_series(spark, data_dir), fe.features_for_horizon(horizon)).checkpoint()
+    tables = {i: t.checkpoint() for i, t in tr.walk_forward_tables(shared, horizon, folds).items()}
+    models = tr.fit_all([(t, horizon, 0.5) for t in tables.values()], presets)
+    store, version = work_dir(spark, "walk_forward"), tr.new_version()
+    scored = []
+    for (fold, table), model in zip(tables.items(), models):
+        saved = tr.save_boosted(spark, {(horizon, 0.5): model}, f"{store}/fold={fold}", version)
+        scored.append(tr.score_tests(table, predicted=saved[horizon, 0.5]).withColumn("fold", F.lit(fold)))
+    sizes = [t.where("role != 'test'").agg(F.lit(i).alias("fold"), F.count("*").alias("n_train")) for i, t in tables.items()]
+    tests = reduce(DataFrame.union, scored).checkpoint()
+    naive = error_metrics(tests, ["fold"], y="target", yhat="cost", lower=None).select("fold", F.col("rmsle").alias("naive_rmsle"))
+    return (error_metrics(tests, ["fold"], y="target", lower=None, pooled=True).join(naive, "fold")
+            .join(reduce(DataFrame.union, sizes), "fold")
+            .select(F.lit(horizon).alias("horizon"), "fold", "n_train", F.col("n").alias("n_test"), "mae", "mdape", "rmsle", "naive_rmsle"))
 
 
 def cost_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
