@@ -6,11 +6,13 @@ it lies in a run of ``shortest`` words that one earlier document, or an earlier
 as a whole. Longer repeats consist of such runs, and short phrases side by side do not make one.
 
 Comparing all runs would take one row per word of the corpus. A gram is a run of ``GRAM`` words, and the
-smallest hash among the grams of a run is its fingerprint. Equal runs have equal fingerprints, so only
-runs whose fingerprint stands at two places or more are compared, each with all earlier ones.
+smallest hash among the grams of a run is its fingerprint. Neighbouring runs mostly share theirs. Such a stretch
+of runs is the match of its fingerprint extended both ways, as far as the fingerprint holds, and is one row. Equal
+runs have equal fingerprints. So a stretch that stands earlier as well goes as a whole. Only where a fingerprint has
+different stretches, at the ends of passages, is the first copy of each compared run by run.
 
-Documents are ordered by ``doc_id``, then by text; the first copy keeps its words. Equal rows count as one
-document. Null and empty texts stay as they are, and so do blank lines outside of a deleted run.
+Documents are ordered by ``doc_id`` (null first), then by a hash of the row; the first copy keeps its words. Equal rows
+count as one document. Null and empty texts stay as they are, and so do blank lines outside of a deleted run.
 """
 
 from __future__ import annotations
@@ -32,21 +34,24 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
-def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit key of every run of ``size`` words."""
-    n = len(hashes) - size + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
+def span_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit key of the words of every span; equal words give equal keys, wherever they stand."""
     with np.errstate(over="ignore"):
         up = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
-        down = np.cumprod(np.full(n, _INVERSE, np.uint64))
+        down = np.cumprod(np.full(len(hashes), _INVERSE, np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.int64).astype(np.uint64) * up)])
-        keys = (sums[size:] - sums[:-size]) * down
+        keys = (sums[ends] - sums[starts]) * down[starts]
         keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE)
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
 
 
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The key of every run of ``size`` words."""
+    starts = np.arange(max(0, len(hashes) - size + 1))
+    return span_keys(hashes, starts, starts + size)
+
+
 def smallest_grams(grams: np.ndarray, shortest: int = SURE) -> np.ndarray:
     """The fingerprint of every run of ``shortest`` words, given the keys of all grams."""
     size, reach = shortest - GRAM + 1, 1
@@ -57,20 +62,29 @@ def smallest_grams(grams: np.ndarray, shortest: int = SURE) -> np.ndarray:
     return np.minimum(grams[:len(grams) - (size - reach)], grams[size - reach:])
 
 
-def fingerprints(hashes: np.ndarray, shortest: int = SURE) -> tuple[np.ndarray, np.ndarray]:
-    """The different fingerprints of one document, and at how many places of it each one stands."""
-    grams = run_keys(hashes, GRAM)
-    found = np.unique(smallest_grams(grams, shortest))
-    grams = np.sort(grams)
-    return found, (np.searchsorted(grams, found, "right") - np.searchsorted(grams, found)).astype(np.int32)
-
+def stretches(hashes: np.ndarray, shortest: int = SURE) -> tuple[np.ndarray, ...]:
+    """The stretches of runs with one fingerprint each.
 
-def without_runs(text: str, places: np.ndarray, shortest: int) -> tuple[str, int]:
-    """The text without the runs of ``shortest`` words that start at ``places``, and how many lines lost words."""
+    Returns the fingerprint, the key of all words of the stretch, its first run, its number of runs, and whether the
+    document holds the fingerprint's gram again.
+    """
+    grams = run_keys(hashes, GRAM)
+    smallest = smallest_grams(grams, shortest)
+    if not len(smallest):
+        return smallest, smallest, smallest.astype(np.int32), smallest.astype(np.int32), smallest.astype(bool)
+    at = np.concatenate([[0], np.flatnonzero(np.diff(smallest)) + 1])
+    ends = np.append(at[1:], len(smallest))
+    found, grams = smallest[at], np.sort(grams)
+    again = np.searchsorted(grams, found, "right") - np.searchsorted(grams, found) > 1
+    return found, span_keys(hashes, at, ends - 1 + shortest), at.astype(np.int32), (ends - at).astype(np.int32), again
+
+
+def without_runs(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
+    """The text without the words from each start to before its end, and how many lines lost words."""
     spans = [m.span() for m in _WORD.finditer(text)]
     edges = np.zeros(len(spans) + 1, dtype=np.int64)
-    np.add.at(edges, places, 1)
-    np.add.at(edges, places + shortest, -1)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends, -1)
     turns = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
     out, done, lines = [], 0, 0
     for low, high in zip(turns[::2].tolist(), turns[1::2].tolist()):
@@ -92,54 +106,74 @@ def _hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.hash(w))
 
 
-def repeated_runs(docs: DataFrame, shortest: int = SURE) -> DataFrame:
-    """``row``, the key of a document, and ``places``, the first words of its runs that stand earlier as well."""
-    @F.pandas_udf("gram array<long>, n array<int>")
-    def prints(hashes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fingerprints(h, shortest) for h in hashes], columns=["gram", "n"])
+def _stretches_of(texts: DataFrame, shortest: int) -> DataFrame:
+    """One row per stretch of every document."""
+    @F.pandas_udf("gram array<long>, key array<long>, at array<int>, n array<int>, again array<boolean>")
+    def found(hashes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([stretches(h, shortest) for h in hashes], columns=["gram", "key", "at", "n", "again"])
+
+    fields = F.arrays_zip(*[f"s.{c}" for c in ("gram", "key", "at", "n", "again")])
+    return (texts.select("doc_id", "row", found(_hashes(F.col("text"))).alias("s"))
+            .select("doc_id", "row", F.explode(fields).alias("s")).select("doc_id", "row", "s.*"))
 
-    @F.pandas_udf("key array<long>, at array<int>, again array<boolean>")
-    def runs(hashes: pd.Series, shared: pd.Series) -> pd.DataFrame:
+
+def _runs_of(texts: DataFrame, chosen: DataFrame, shortest: int) -> DataFrame:
+    """One row per run of the chosen stretches."""
+    @F.pandas_udf("key array<long>, at array<int>")
+    def runs(hashes: pd.Series, at: pd.Series, n: pd.Series) -> pd.DataFrame:
         out = []
-        for h, grams in zip(hashes, shared):
-            at = np.flatnonzero(np.isin(smallest_grams(run_keys(h, GRAM), shortest), grams))
-            keys, again = run_keys(h, shortest)[at], np.ones(len(at), dtype=bool)
-            again[np.unique(keys, return_index=True)[1]] = False
-            out.append((keys, at.astype(np.int32), again))
-        return pd.DataFrame(out, columns=["key", "at", "again"])
+        for h, first, size in zip(hashes, at, n):
+            starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            out.append((span_keys(h, starts, starts + shortest), starts.astype(np.int32)))
+        return pd.DataFrame(out, columns=["key", "at"])
 
-    texts = docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
-    found = (texts.select("row", prints(_hashes(F.col("text"))).alias("p"))
-             .select("row", F.explode(F.arrays_zip("p.gram", "p.n")).alias("p")).select("row", "p.*"))
-    found = stored(found, "fingerprints")
-    several = found.groupBy("gram").agg(F.sum("n").alias("places")).where("places > 1").select("gram")
-    shared = stored(found.join(several, "gram").groupBy("row").agg(F.collect_set("gram").alias("grams")), "shared")
-    holders = shared.select("row")
+    chosen = stored(chosen.groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("s")), "chosen")
+    holders = chosen.select("row")
     if holders.count() <= BROADCAST_ROWS:
         holders = F.broadcast(holders)
-    compared = (texts.join(holders, "row", "left_semi").join(shared, "row")
-                .select("doc_id", "row", runs(_hashes(F.col("text")), "grams").alias("r"))
-                .select("doc_id", "row", F.explode(F.arrays_zip("r.key", "r.at", "r.again")).alias("r")).select("doc_id", "row", "r.*"))
-    compared = stored(compared, "runs")
-    # Repeats within a document are known without a comparison, so a word said a thousand times is one row.
-    once = compared.where("not again")
-    first = (once.groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("key", F.col("first.row").alias("from")))
-    later = once.join(first, "key").where(F.col("row") != F.col("from")).select("row", "at")
-    return later.union(compared.where("again").select("row", "at")).groupBy("row").agg(F.collect_set("at").alias("places"))
+    return (texts.join(holders, "row", "left_semi").join(chosen, "row")
+            .select("doc_id", "row", runs(_hashes(F.col("text")), "s.at", "s.n").alias("r"))
+            .select("doc_id", "row", F.explode(F.arrays_zip("r.key", "r.at")).alias("r")).select("doc_id", "row", "r.*"))
+
+
+def _first_places(places: DataFrame, *more: Column) -> DataFrame:
+    """The first place of every key."""
+    return places.groupBy("key").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("places"), *more)
+
+
+def _later_places(places: DataFrame, first: DataFrame) -> DataFrame:
+    """All places of keys but the first ones."""
+    several = first.where("places > 1").select("key", F.col("first.row").alias("from"), F.col("first.at").alias("from_at"))
+    return places.join(several, "key").where("row != from OR at != from_at")
+
+
+def repeated_runs(docs: DataFrame, shortest: int = SURE) -> DataFrame:
+    """``row``, the key of a document, and ``starts`` and ``ends`` of its words that stand earlier as well."""
+    texts = docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
+    found = stored(_stretches_of(texts, shortest), "stretches")
+    several = (found.groupBy("gram").agg(F.count("*").alias("places"), F.min("key").alias("low"), F.max("key").alias("high"),
+                                         F.max("again").alias("again"))
+               .where("places > 1 OR again").select("gram", F.expr("low != high OR again").alias("differ")))
+    shared = stored(found.drop("again").join(several, "gram").drop("gram"), "shared")
+    first = stored(_first_places(shared, F.first("n").alias("n"), F.first("differ").alias("differ")), "first")
+    runs = stored(_runs_of(texts, first.where("differ").select("first.row", "first.at", "n"), shortest), "runs")
+    later = (_later_places(shared, first).select("row", "at", "n")
+             .union(_later_places(runs, _first_places(runs)).select("row", "at", F.lit(1))))
+    return later.groupBy("row").agg(F.collect_set(F.struct("at", (F.col("at") + F.col("n") + (shortest - 1)).alias("end"))).alias("s")) \
+        .select("row", F.col("s.at").alias("starts"), F.col("s.end").alias("ends"))
 
 
 def without_repeated_lines(docs: DataFrame, shortest: int = SURE) -> DataFrame:
     """``docs`` with later repeats deleted from ``text``; ``n_removed`` counts the lines that lost words."""
     @F.pandas_udf("text string, n_removed int")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if p is None else without_runs(t, p, shortest) for t, p in zip(texts, places)],
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if s is None else without_runs(t, s, e) for t, s, e in zip(texts, starts, ends)],
                             columns=["text", "n_removed"])
 
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "n_removed"]).alias("doc"), row_key("doc_id", "text").alias("row"))
     joined = rows.join(repeated_runs(docs, shortest), "row", "left")
-    text = F.when(F.col("places").isNotNull(), F.col("doc.text"))
-    joined = joined.select("doc", cut(text, "places").alias("cut"))
+    text = F.when(F.col("starts").isNotNull(), F.col("doc.text"))
+    joined = joined.select("doc", cut(text, "starts", "ends").alias("cut"))
     left = F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col("doc.text"))
     fields = [left.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed"]
     return joined.select(*fields, F.col("cut.n_removed").alias("n_removed"))

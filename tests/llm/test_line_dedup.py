@@ -21,7 +21,7 @@ def test_every_long_shared_run_shares_a_fingerprint():
         for _ in range(2):
             before, after = rng.integers(0, 200, 2)
             h = np.concatenate([rng.integers(-2**31, 2**31, before), shared, rng.integers(-2**31, 2**31, after)])
-            prints.append(set(line_dedup.fingerprints(h.astype(np.int32))[0].tolist()))
+            prints.append(set(line_dedup.stretches(h.astype(np.int32))[0].tolist()))
         assert prints[0] & prints[1]
 
 
@@ -76,6 +76,25 @@ def test_passages_are_found_behind_common_phrases(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == want
 
 
+def test_equals_a_comparison_of_all_runs(spark):
+    rng = random.Random(21)
+    phrases, rows = [prose(rng, rng.choice([12, 40, 52, 90, 200])) for _ in range(12)] + [["la"] * 70, ["na", "nu"] * 45], []
+    for i in range(150):
+        parts = [rng.choice(phrases) if rng.random() < 0.6 else prose(rng, rng.randrange(30)) for _ in range(rng.randrange(6))]
+        parts = [p[rng.randrange(5):] if rng.random() < 0.3 else p for p in parts]
+        rows.append((i, " ".join(sum(parts, []))))
+    seen, want = set(), {}
+    for i, text in rows:
+        w, gone = text.split(), set()
+        for at in range(len(w) - 49):
+            run = tuple(w[at:at + 50])
+            gone |= set(range(at, at + 50)) if run in seen else set()
+            seen.add(run)
+        want[i] = [word for k, word in enumerate(w) if k not in gone]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in out} == want
+
+
 def test_short_phrases_side_by_side_stay(spark):
     rng = random.Random(14)
     phrases = [prose(rng, 15) for _ in range(4)]
