@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.text import row_key, stored, words
+from hourwise.llm.text import row_key, stored
 
 GRAM, SURE = 15, 50
 #: Keys of documents that are broadcast at most; more are shuffled.
@@ -34,18 +34,36 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    with np.errstate(over="ignore"):
+        return np.cumprod(np.full(n, _BASE, np.uint64)), np.cumprod(np.full(n, _INVERSE, np.uint64))
+
+
+_POWERS = _powers(1 << 15)
+
+
 def span_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit key of the words of every span; equal words give equal keys, wherever they stand."""
+    n = len(hashes)
+    up, down = _POWERS if n <= len(_POWERS[0]) else _powers(n)
+    sums = np.zeros(n + 1, np.uint64)
     with np.errstate(over="ignore"):
-        up = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
-        down = np.cumprod(np.full(len(hashes), _INVERSE, np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.int64).astype(np.uint64) * up)])
+        np.cumsum(hashes.astype(np.uint64) * up[:n], out=sums[1:])
         keys = (sums[ends] - sums[starts]) * down[starts]
         keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE)
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of every word, from the bytes of the whole text at once."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    gap = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
+    return span_keys(data + np.uint8(1), edges[::2], edges[1::2])
+
+
 def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
     """The key of every run of ``size`` words."""
     starts = np.arange(max(0, len(hashes) - size + 1))
@@ -102,29 +120,25 @@ def without_runs(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str,
     return "".join(out) + text[done:], lines
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.hash(w))
-
-
 def _stretches_of(texts: DataFrame, shortest: int) -> DataFrame:
     """One row per stretch of every document."""
     @F.pandas_udf("gram array<long>, key array<long>, at array<int>, n array<int>, again array<boolean>")
-    def found(hashes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([stretches(h, shortest) for h in hashes], columns=["gram", "key", "at", "n", "again"])
+    def found(text: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([stretches(word_hashes(t), shortest) for t in text], columns=["gram", "key", "at", "n", "again"])
 
     fields = F.arrays_zip(*[f"s.{c}" for c in ("gram", "key", "at", "n", "again")])
-    return (texts.select("doc_id", "row", found(_hashes(F.col("text"))).alias("s"))
+    return (texts.select("doc_id", "row", found("text").alias("s"))
             .select("doc_id", "row", F.explode(fields).alias("s")).select("doc_id", "row", "s.*"))
 
 
 def _runs_of(texts: DataFrame, chosen: DataFrame, shortest: int) -> DataFrame:
     """One row per run of the chosen stretches."""
     @F.pandas_udf("key array<long>, at array<int>")
-    def runs(hashes: pd.Series, at: pd.Series, n: pd.Series) -> pd.DataFrame:
+    def runs(text: pd.Series, at: pd.Series, n: pd.Series) -> pd.DataFrame:
         out = []
-        for h, first, size in zip(hashes, at, n):
+        for t, first, size in zip(text, at, n):
             starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            out.append((span_keys(h, starts, starts + shortest), starts.astype(np.int32)))
+            out.append((span_keys(word_hashes(t), starts, starts + shortest), starts.astype(np.int32)))
         return pd.DataFrame(out, columns=["key", "at"])
 
     chosen = stored(chosen.groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("s")), "chosen")
@@ -132,7 +146,7 @@ def _runs_of(texts: DataFrame, chosen: DataFrame, shortest: int) -> DataFrame:
     if holders.count() <= BROADCAST_ROWS:
         holders = F.broadcast(holders)
     return (texts.join(holders, "row", "left_semi").join(chosen, "row")
-            .select("doc_id", "row", runs(_hashes(F.col("text")), "s.at", "s.n").alias("r"))
+            .select("doc_id", "row", runs("text", "s.at", "s.n").alias("r"))
             .select("doc_id", "row", F.explode(F.arrays_zip("r.key", "r.at")).alias("r")).select("doc_id", "row", "r.*"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
@@ -25,6 +26,13 @@ def test_every_long_shared_run_shares_a_fingerprint():
         assert prints[0] & prints[1]
 
 
+def test_words_are_hashed_by_their_letters():
+    text = "\n\n na  caf\u00e9\tna \u4f60\u597d\u00a0x\r\nna\x00 " + "long " * 40_000
+    hashes, found = line_dedup.word_hashes(text), re.findall(r"[^\x20\x09-\x0D]+", text)
+    assert len(hashes) == len(found) and len(set(zip(hashes.tolist(), found))) == len(set(found)) == len(set(hashes.tolist()))
+    assert not len(line_dedup.word_hashes(None)) and not len(line_dedup.word_hashes(" \n"))
+
+
 def test_passages_within_lines_are_deleted(spark):
     rng = random.Random(8)
     passage, own = prose(rng, 55), [prose(rng, 30) for _ in range(6)]
