@@ -1,4 +1,4 @@
-"""Saved tree ensembles: scoring as Spark expressions or NumPy, and exact TreeSHAP.
+"""Saved tree ensembles: scoring as Spark expressions or NumPy, and exact Shapley values.
 
 A model is a base score plus one leaf value per tree; a row goes left when
 ``feature <= threshold``. Damaged node rows follow SQL semantics: a split
@@ -206,63 +206,81 @@ def ensemble_expression(ens: TreeEnsemble, feature_col: Callable[[str], Column])
     return total
 
 
-# ---- TreeSHAP (path-dependent), Lundberg, Erion and Lee (2018), Algorithm 2 ------------------------------
-
-def _extend(path, pz, po, pi):
-    path = [list(e) for e in path]
-    n = len(path)
-    path.append([pi, pz, po, 1.0 if n == 0 else 0.0])
-    for i in range(n - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (n + 1)
-        path[i][3] = pz * path[i][3] * (n - i) / (n + 1)
-    return path
-
-
-def _unwind(path, i):
-    n = len(path)
-    out = [list(e) for e in path[:-1]]
-    nxt = path[n - 1][3]
-    oz, oo = path[i][1], path[i][2]
-    for j in range(n - 2, -1, -1):
-        if oo != 0:
-            tmp = out[j][3]
-            out[j][3] = nxt * n / ((j + 1) * oo)
-            nxt = tmp - out[j][3] * oz * (n - 1 - j) / n
-        else:
-            out[j][3] = out[j][3] * n / (oz * (n - 1 - j))
-    for j in range(i, n - 1):
-        out[j][0], out[j][1], out[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return out
+# ---- Shapley values of trees, with absent features averaged by cover --------------------------------------
+
+#: Cells (rows x leaves x features of a path) that are evaluated at once.
+SHAP_CELLS = 1_000_000
 
 
-def _unwound_sum(path, i):
-    return sum(e[3] for e in _unwind(path, i))
+@dataclass
+class LeafPaths:
+    """All root-to-leaf paths of an ensemble, one row per leaf and one column per different feature of its path.
+
+    A row of data follows a feature's splits if its value is above ``low`` and at most ``high``. ``share`` is the part
+    of the cover that follows them. Unused columns have feature -1 and are followed by every row.
+    """
 
+    feature: np.ndarray
+    share: np.ndarray
+    low: np.ndarray     # NaN: no lower bound
+    high: np.ndarray    # NaN: no upper bound
+    value: np.ndarray
 
-def tree_shap_row(ens: TreeEnsemble, x: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values of one row over all trees (log space)."""
-    phi = np.zeros(len(ens.feature_names))
 
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
+def leaf_paths(ens: TreeEnsemble) -> LeafPaths:
+    leaves = []
+    stack = [(int(root), {}) for root in ens.roots]
+    while stack:
+        j, path = stack.pop()
         f = int(ens.feature[j])
         if f < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * ens.value[j]
-            return
-        hot, cold = (ens.left[j], ens.right[j]) if x[f] <= ens.threshold[j] else (ens.right[j], ens.left[j])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        cj = ens.cover[j]
-        recurse(int(hot), path, iz * ens.cover[hot] / cj, io, f)
-        recurse(int(cold), path, iz * ens.cover[cold] / cj, 0.0, f)
-
-    for t in range(len(ens.roots)):
-        recurse(int(ens.roots[t]), [], 1.0, 1.0, -1)
+            leaves.append((path, ens.value[j]))
+            continue
+        share, low, high = path.get(f, (1.0, np.nan, np.nan))
+        for child, bounds in ((int(ens.left[j]), (low, np.fmin(high, ens.threshold[j]))),
+                              (int(ens.right[j]), (np.fmax(low, ens.threshold[j]), high))):
+            stack.append((child, {**path, f: (share * ens.cover[child] / ens.cover[j], *bounds)}))
+    width = max((len(path) for path, _ in leaves), default=0)
+    rows = [[(f, *rest) for f, rest in path.items()] + [(-1, 1.0, np.nan, np.nan)] * (width - len(path)) for path, _ in leaves]
+    cells = np.array(rows, dtype=float).reshape(len(leaves), width, 4)
+    return LeafPaths(cells[..., 0].astype(np.int64), cells[..., 1], cells[..., 2], cells[..., 3],
+                     np.array([value for _, value in leaves]))
+
+
+def tree_shap(ens: TreeEnsemble, x: np.ndarray, paths: LeafPaths | None = None) -> np.ndarray:
+    """Exact Shapley values (log space) of every row of ``x``, one column per feature of the model.
+
+    A leaf with d features on its path gives feature i its value times (followed_i - share_i) times the mean, over all
+    orders of the features, of the product of the others: ``followed`` for those before i, ``share`` for those after.
+    That mean is the integral over t from 0 to 1 of the product of ``t * followed + (1 - t) * share``, a polynomial of
+    degree d - 1, which Gauss-Legendre quadrature with d / 2 points gives exactly.
+    """
+    paths = paths or leaf_paths(ens)
+    phi = np.zeros((len(x), len(ens.feature_names)))
+    n_leaves, width = paths.feature.shape
+    if not width or not len(x):
+        return phi
+    points, weights = np.polynomial.legendre.leggauss(width // 2 + 1)
+    rows_at_once = max(1, min(len(x), SHAP_CELLS // width))
+    leaves_at_once = max(1, SHAP_CELLS // (width * rows_at_once))
+    for first in range(0, n_leaves, leaves_at_once):
+        part = slice(first, first + leaves_at_once)
+        feature, share = paths.feature[part], paths.share[part]
+        order = np.argsort(feature, axis=None, kind="stable")
+        names, begins = np.unique(feature.ravel()[order], return_index=True)
+        for top in range(0, len(x), rows_at_once):
+            xs = x[top:top + rows_at_once][:, feature]
+            followed = ~(xs <= paths.low[part]) & ((xs <= paths.high[part]) | np.isnan(paths.high[part]))
+            others = np.zeros(xs.shape)
+            for point, weight in zip((points + 1) / 2, weights / 2):
+                factor = point * followed + (1 - point) * share
+                before, after = np.ones(xs.shape), np.ones(xs.shape)
+                np.cumprod(factor[..., :-1], axis=2, out=before[..., 1:])
+                np.cumprod(factor[..., :0:-1], axis=2, out=after[..., -2::-1])
+                others += weight * before * after
+            given = (others * (followed - share) * paths.value[part, None]).reshape(len(xs), -1)
+            sums = np.add.reduceat(given[:, order], begins, axis=1)
+            phi[top:top + rows_at_once, names[names >= 0]] += sums[:, names >= 0]
     return phi
 
 

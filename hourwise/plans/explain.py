@@ -1,7 +1,7 @@
 """Explanations of tree-model forecasts: exact attributions, top features, sentences, importance.
 
-Attributions are computed per explained row in Arrow batches with the model
-broadcast as flat arrays; everything after that (ranking, text, importance)
+Attributions are computed for all rows of an Arrow batch at once, from the
+model's root-to-leaf paths; everything after that (ranking, text, importance)
 is plain DataFrame work.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.functions.numeric import round_half_away
-from hourwise.operators.trees import TreeEnsemble, expected_value, tree_shap_row
+from hourwise.operators.trees import TreeEnsemble, expected_value, leaf_paths, tree_shap
 from hourwise.plans import features as fe
 from hourwise.plans.forecast import chosen_models
 
@@ -34,24 +34,21 @@ ATTRIBUTION_SCHEMA = T.StructType([
 
 
 def _attribution_batches(ens: TreeEnsemble, named: list[str]):
-    base = expected_value(ens)
-    m = len(named)
+    base, m = expected_value(ens), len(named)
 
     def run(batches):
+        paths = leaf_paths(ens)
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if not n:
                 continue
             x = np.column_stack([pdf[f"_x{i}"].astype(float).to_numpy() for i in range(len(ens.feature_names))])
             logp = ens.predict_log(x)
-            frames = []
-            for r in range(len(pdf)):
-                phi = tree_shap_row(ens, x[r])
-                frames.append(pd.DataFrame({
-                    "series_id": pdf["series_id"].iloc[r], "ts": pdf["ts"].iloc[r], "feature": named,
-                    "feature_pos": np.arange(m, dtype=np.int32), "value": x[r, :m], "shap": phi[:m],
-                    "base_value": base, "log_prediction": logp[r],
-                    "prediction": float(np.expm1(max(logp[r], 0.0)))}))
-            yield pd.concat(frames, ignore_index=True)
+            each = pd.DataFrame({"series_id": pdf["series_id"], "ts": pdf["ts"]}).loc[pdf.index.repeat(m)]
+            yield each.assign(
+                feature=np.tile(np.array(named, dtype=object), n), feature_pos=np.tile(np.arange(m, dtype=np.int32), n),
+                value=x[:, :m].ravel(), shap=tree_shap(ens, x, paths)[:, :m].ravel(), base_value=base,
+                log_prediction=logp.repeat(m), prediction=np.expm1(np.maximum(logp, 0.0)).repeat(m))
     return run
 
 

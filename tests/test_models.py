@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourwise.operators.trees import brute_force_shap, build_ensembles, expected_value, tree_shap_row
+from hourwise.operators.trees import brute_force_shap, build_ensembles, expected_value, tree_shap
 from hourwise.plans import cost_series as CS
 from hourwise.plans import explain as EX
 from hourwise.plans import features as FE
@@ -55,14 +55,17 @@ def _random_ensemble(rng, n_features=5, depth=4, trees=3):
     return build_ensembles(models, nodes)["m"]
 
 
-def test_tree_shap_matches_brute_force():
+def test_tree_shap_matches_brute_force(monkeypatch):
     rng = np.random.default_rng(3)
-    for _ in range(5):
-        ens = _random_ensemble(rng)
-        x = rng.normal(size=len(ens.feature_names))
-        fast, slow = tree_shap_row(ens, x), brute_force_shap(ens, x)
-        assert np.allclose(fast, slow, atol=1e-10)
-        assert abs(expected_value(ens) + fast.sum() - ens.predict_log(x[None, :])[0]) < 1e-10
+    for cells in (1_000_000, 40):
+        monkeypatch.setattr("hourwise.operators.trees.SHAP_CELLS", cells)
+        for depth in (0, 1, 4, 6):
+            ens = _random_ensemble(rng, depth=depth)
+            x = rng.normal(size=(7, len(ens.feature_names)))
+            x[0, 0], x[1] = np.nan, -np.inf
+            fast = tree_shap(ens, x)
+            assert np.allclose(fast, [brute_force_shap(ens, row) for row in x], atol=1e-10)
+            assert np.allclose(expected_value(ens) + fast.sum(axis=1), ens.predict_log(x), atol=1e-10)
 
 
 def test_model_latest_matches_sql(spark, sf01, model_tables):
@@ -125,7 +128,7 @@ def test_damaged_nodes_follow_null_semantics():
     x = np.array([[0.0], [2.0]])
     # Node 2 lacks its right child, so it is a leaf with no value: every prediction is 0.
     assert np.allclose(ens.predict_log(x), [0.0, 0.0])
-    assert np.allclose(tree_shap_row(ens, x[0]), brute_force_shap(ens, x[0]))
+    assert np.allclose(tree_shap(ens, x), [brute_force_shap(ens, row) for row in x])
 
 
 def test_large_models_score_in_batches(spark, sf01, model_tables, monkeypatch):
