@@ -1,84 +1,89 @@
 """Incremental maintenance of the stored hourly cost series from daily batches of billing lines.
 
-The store keeps two tables, both bucketed by a hash of ``series_id``: the
-current version of every billing line, and the dense hourly series built from
-them. A batch (one ingestion day) replaces the lines it corrects and rewrites
-only the buckets it touches, with dynamic partition overwrite, so readers see
-the old or the new bucket, never a mix. A progress marker records the last
-merged day; it is written last, so a crash before it makes the restart merge
-the same day again, which changes nothing.
+The store is a log of two tables with one folder per batch. ``lines`` holds the versions of billing lines that a
+batch made current, each beside the version that it replaced. ``hours`` holds what that changes in single hours of
+single series, as exact decimal amounts. So a corrected line writes its own old and new hour and nothing else, also
+when it moves to another series, and the sum over all batches is the current series.
+
+A batch counts once it is committed, which is its last step. Readers and later batches see committed batches only, and
+a restart after a crash writes the unfinished batch again. Lines that are not newer than their stored version change
+nothing, so merging a day twice is harmless. A line without an ingestion time is no version of anything and is left out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hourwise.operators.hourly import latest_version
-from hourwise.plans.cost_series import SERIES_BUCKETS, SPAN_HOURS, SPAN_START, hourly_cost_series
-from hourwise.sources import schemas
+from hourwise.functions.calendar import hour_to_ts, hours_between
+from hourwise.functions.numeric import finite_or_zero
+from hourwise.operators.hourly import dense_hourly_sum, latest_version
+from hourwise.plans.cost_series import SPAN_HOURS, SPAN_START
 from hourwise.sources.tables import read_written
 
-LINE_COLUMNS = ("record_id", "series_id", "usage_start", "cost", "ingested_at")
-PROGRESS = T.StructType([T.StructField("last_day", T.DateType())])
-
-
-def _bucket():
-    return F.pmod(F.xxhash64("series_id"), F.lit(SERIES_BUCKETS))
+VERSION = "series_id string, hour bigint, cost decimal(38,18)"
+LINES = f"record_id bigint, ingested_at timestamp, new struct<{VERSION}>, old struct<{VERSION}>, batch int"
+HOURS = f"{VERSION}, n_lines bigint, batch int"
+COMMITS = "number int, day date"
 
 
 class CostSeriesStore:
     def __init__(self, root: str, span_start: str = SPAN_START, span_hours: int = SPAN_HOURS):
-        self.root = root
-        self.lines = os.path.join(root, "lines")
-        self.series = os.path.join(root, "series")
-        self.progress = os.path.join(root, "progress")
+        self.lines, self.hours, self.commits = (os.path.join(root, name) for name in ("lines", "hours", "commits"))
         self.span_start, self.span_hours = span_start, span_hours
 
-    def last_merged(self, spark: SparkSession):
-        return read_written(spark, PROGRESS, self.progress).agg(F.max("last_day")).first()[0]
-
-    def read_lines(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([f for f in schemas.COST_RECORDS.fields if f.name in LINE_COLUMNS]
-                              + [T.StructField("series_bucket", T.LongType())])
-        return read_written(spark, schema, self.lines)
-
-    def read_series(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(list(schemas.COST_SERIES.fields) + [T.StructField("series_bucket", T.LongType())])
-        return spark.read.schema(schema).parquet(self.series).drop("series_bucket")
-
-    def merge(self, spark: SparkSession, batch: DataFrame, day) -> None:
-        """Merge one day's lines. Merging a day again changes nothing, also when later corrections are stored."""
-        new = latest_version(batch.select(*LINE_COLUMNS), "record_id", "ingested_at").withColumn(
-            "series_bucket", _bucket())
-        stored = self.read_lines(spark)
-        old = stored.join(new.select("record_id"), "record_id", "left_semi")
-        buckets = sorted({r[0] for r in new.select("series_bucket").union(old.select("series_bucket"))
-                          .distinct().collect()})
-        if buckets:
-            both = stored.where(F.col("series_bucket").isin(buckets)).unionByName(new)
-            merged = latest_version(both, "record_id", "ingested_at").checkpoint()
-            (merged.repartition("series_bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("series_bucket").parquet(self.lines))
-            series = hourly_cost_series(merged.drop("series_bucket"), self.span_start, self.span_hours)
-            (series.withColumn("series_bucket", _bucket()).repartition("series_bucket")
-             .sortWithinPartitions("series_id", "hour").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("series_bucket").parquet(self.series))
-        done = self.last_merged(spark)
-        if done is None or day > done:
-            self._mark(spark, day)
-
-    def _mark(self, spark: SparkSession, day) -> None:
-        spark.createDataFrame([(day,)], PROGRESS).coalesce(1).write.mode("overwrite").parquet(self.progress)
+    def _committed(self, spark: SparkSession) -> tuple[int, dt.date | None]:
+        """The number of the last committed batch (0: none), and the latest merged day."""
+        return tuple(read_written(spark, COMMITS, self.commits).agg(F.coalesce(F.max("number"), F.lit(0)), F.max("day")).first())
+
+    def last_merged(self, spark: SparkSession) -> dt.date | None:
+        return self._committed(spark)[1]
+
+    def _versions(self, records: DataFrame) -> DataFrame:
+        """The newest version of each line in a batch; ``hour`` is null outside of the span."""
+        hour = hours_between("usage_start", self.span_start)
+        version = F.struct("series_id", F.when(hour.between(0, self.span_hours - 1), hour).cast("bigint").alias("hour"),
+                           finite_or_zero("cost").cast("decimal(38,18)").alias("cost"))
+        return latest_version(records.where("ingested_at IS NOT NULL").select("record_id", "ingested_at", version.alias("new")),
+                              "record_id", "ingested_at")
+
+    def merge(self, spark: SparkSession, batch: DataFrame, day: dt.date) -> None:
+        """Merge one day's lines."""
+        done, _ = self._committed(spark)
+        number = done + 1
+        new = self._versions(batch).alias("n")
+        stored = read_written(spark, LINES, self.lines).where(F.col("batch") <= done).select("record_id", "ingested_at", "new").alias("s")
+        same = F.col("n.record_id").eqNullSafe(F.col("s.record_id"))
+        known = latest_version(stored.join(new, same, "left_semi"), "record_id", "ingested_at").alias("s")
+        changed = (new.join(known, same, "left").where("s.ingested_at IS NULL OR n.ingested_at > s.ingested_at")
+                   .select("n.record_id", "n.ingested_at", "n.new", F.col("s.new").alias("old")))
+        lines = os.path.join(self.lines, f"batch={number}")
+        changed.write.mode("overwrite").parquet(lines)
+
+        changed = spark.read.schema(changed.schema).parquet(lines)
+        amounts = changed.select("new.*", F.lit(1).alias("n_lines")).union(
+            changed.select("old.series_id", "old.hour", -F.col("old.cost"), F.lit(-1)))
+        (amounts.where("hour IS NOT NULL").groupBy("series_id", "hour")
+         .agg(F.sum("cost").cast("decimal(38,18)").alias("cost"), F.sum("n_lines").alias("n_lines"))
+         .write.mode("overwrite").parquet(os.path.join(self.hours, f"batch={number}")))
+        spark.createDataFrame([(number, day)], COMMITS).coalesce(1).write.mode("append").parquet(self.commits)
 
     def merge_by_day(self, spark: SparkSession, records: DataFrame) -> None:
         """Merge every ingestion day after the last merged one, oldest first."""
-        days = [r[0] for r in records.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
         done = self.last_merged(spark)
-        for day in days:
-            if done is not None and day <= done:
-                continue
-            self.merge(spark, records.where(F.to_date("ingested_at") == F.lit(day)), day)
+        later = records if done is None else records.where(F.col("ingested_at") >= F.lit(done + dt.timedelta(days=1)).cast("timestamp"))
+        days = later.where("ingested_at IS NOT NULL").select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()
+        for (day,) in days:
+            start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+            self.merge(spark, records.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), day)
+
+    def read_series(self, spark: SparkSession) -> DataFrame:
+        """The series as of the last committed batch: every hour of the span for each series with a current line in it."""
+        done, _ = self._committed(spark)
+        hours = (read_written(spark, HOURS, self.hours).where(F.col("batch") <= done).groupBy("series_id", "hour")
+                 .agg(F.sum("cost").alias("cost"), F.sum("n_lines").alias("n_lines")).where("n_lines > 0"))
+        dense = dense_hourly_sum(hours, ["series_id"], "hour", "cost", self.span_hours)
+        return dense.select("series_id", hour_to_ts("hour", self.span_start).alias("ts"), "hour", "cost")

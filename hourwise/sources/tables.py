@@ -34,7 +34,7 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
         return spark.createDataFrame([], schemas.BY_NAME[name])
 
 
-def read_written(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+def read_written(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
     """A table that an earlier run may have written; empty if there is none yet."""
     try:
         return spark.read.schema(schema).parquet(path)

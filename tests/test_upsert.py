@@ -69,3 +69,33 @@ def test_store_under_a_uri(spark):
     store = CostSeriesStore(root if root.startswith("file:") else f"file://{root}")
     store.merge_by_day(spark, _lines(spark))
     assert _rows(store.read_series(spark)) == _rows(CS.hourly_cost_series(_lines(spark)))
+
+
+def test_a_line_moves_to_another_series(spark):
+    old = (1, "a", "aws", "vm", D(2024, 1, 1, 3, 5), D(2024, 1, 1, 3, 50), 1.5, "x", "{}", D(2024, 1, 1, 6))
+    kept = (2, "b", "aws", "vm", D(2024, 1, 1, 4, 5), D(2024, 1, 1, 4, 50), 2.0, "x", "{}", D(2024, 1, 1, 6))
+    rows = [old, kept, (1, "b", *old[2:9], D(2024, 1, 2, 6)), (None, *kept[1:]), (None, *kept[1:6], 0.5, *kept[7:9], D(2024, 1, 3)),
+            (7, *kept[1:9], None)]
+    records = spark.createDataFrame(rows, schemas.COST_RECORDS)
+    store = CostSeriesStore(work_dir(spark, "upsert_move"))
+    store.merge_by_day(spark, records)
+    series = store.read_series(spark)
+    assert {(r.series_id, r.hour): r.cost for r in series.where("cost != 0").collect()} == {("b", 3): 1.5, ("b", 4): 2.5}
+    assert _rows(series) == _rows(CS.hourly_cost_series(records))
+    # The move changed one hour of each of the two series.
+    assert spark.read.parquet(f"{store.hours}/batch=2").count() == 2
+
+
+def test_an_unfinished_batch_does_not_count(spark):
+    records = _lines(spark)
+    store = CostSeriesStore(work_dir(spark, "upsert_crash"))
+    first, last = F.col("ingested_at") < "2024-01-02", F.to_date("ingested_at") == "2024-01-03"
+    store.merge_by_day(spark, records.where(first))
+    before = _rows(store.read_series(spark))
+    commits, store.commits = store.commits, store.commits + "-lost"
+    spark.read.parquet(commits).write.parquet(store.commits)
+    store.merge(spark, records.where(last), dt.date(2024, 1, 3))
+    store.commits = commits
+    assert _rows(store.read_series(spark)) == before
+    store.merge_by_day(spark, records)
+    assert _rows(store.read_series(spark)) == _rows(CS.hourly_cost_series(records))
