@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.calendar import hour_to_ts, hours_between
 from hourwise.functions.numeric import finite_or_zero
-from hourwise.operators.hourly import dense_hourly_sum, latest_version
+from hourwise.operators.hourly import dense_hourly_sum
 from hourwise.plans.cost_series import SPAN_HOURS, SPAN_START
 from hourwise.sources.tables import read_written
 
@@ -43,23 +43,24 @@ class CostSeriesStore:
         return self._committed(spark)[1]
 
     def _versions(self, records: DataFrame) -> DataFrame:
-        """The newest version of each line in a batch; ``hour`` is null outside of the span."""
+        """The versions of lines in a batch; ``hour`` is null outside of the span."""
         hour = hours_between("usage_start", self.span_start)
         version = F.struct("series_id", F.when(hour.between(0, self.span_hours - 1), hour).cast("bigint").alias("hour"),
                            finite_or_zero("cost").cast("decimal(38,18)").alias("cost"))
-        return latest_version(records.where("ingested_at IS NOT NULL").select("record_id", "ingested_at", version.alias("new")),
-                              "record_id", "ingested_at")
+        return records.where("ingested_at IS NOT NULL").select("record_id", version.alias("version"), F.col("ingested_at").alias("arrived"))
 
-    def merge(self, spark: SparkSession, batch: DataFrame, day: dt.date) -> None:
-        """Merge one day's lines."""
-        done, _ = self._committed(spark)
+    def merge(self, spark: SparkSession, batch: DataFrame, day: dt.date, done: int | None = None) -> int:
+        """Merge one day's lines after batch ``done`` (the last committed one) and return the new batch's number."""
+        done = self._committed(spark)[0] if done is None else done
         number = done + 1
-        new = self._versions(batch).alias("n")
-        stored = read_written(spark, LINES, self.lines).where(F.col("batch") <= done).select("record_id", "ingested_at", "new").alias("s")
-        same = F.col("n.record_id").eqNullSafe(F.col("s.record_id"))
-        known = latest_version(stored.join(new, same, "left_semi"), "record_id", "ingested_at").alias("s")
-        changed = (new.join(known, same, "left").where("s.ingested_at IS NULL OR n.ingested_at > s.ingested_at")
-                   .select("n.record_id", "n.ingested_at", "n.new", F.col("s.new").alias("old")))
+        same = F.col("record_id").eqNullSafe(F.col("id"))
+        stored = (read_written(spark, LINES, self.lines).where(F.col("batch") <= done)
+                  .join(batch.where("ingested_at IS NOT NULL").select(F.col("record_id").alias("id")), same, "left_semi")
+                  .select("record_id", F.col("new").alias("version"), F.col("ingested_at").alias("known")))
+        changed = (self._versions(batch).unionByName(stored, allowMissingColumns=True).groupBy("record_id")
+                   .agg(F.max("arrived").alias("ingested_at"), F.max("known").alias("known"),
+                        F.max_by("version", "arrived").alias("new"), F.max_by("version", "known").alias("old"))
+                   .where("known IS NULL OR ingested_at > known").drop("known"))
         lines = os.path.join(self.lines, f"batch={number}")
         changed.write.mode("overwrite").parquet(lines)
 
@@ -69,16 +70,18 @@ class CostSeriesStore:
         (amounts.where("hour IS NOT NULL").groupBy("series_id", "hour")
          .agg(F.sum("cost").cast("decimal(38,18)").alias("cost"), F.sum("n_lines").alias("n_lines"))
          .write.mode("overwrite").parquet(os.path.join(self.hours, f"batch={number}")))
-        spark.createDataFrame([(number, day)], COMMITS).coalesce(1).write.mode("append").parquet(self.commits)
+        commit = spark.range(0, 1, 1, 1).select(F.lit(number).alias("number"), F.lit(day).alias("day"))
+        commit.write.mode("append").parquet(self.commits)
+        return number
 
     def merge_by_day(self, spark: SparkSession, records: DataFrame) -> None:
         """Merge every ingestion day after the last merged one, oldest first."""
-        done = self.last_merged(spark)
+        number, done = self._committed(spark)
         later = records if done is None else records.where(F.col("ingested_at") >= F.lit(done + dt.timedelta(days=1)).cast("timestamp"))
         days = later.where("ingested_at IS NOT NULL").select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()
         for (day,) in days:
             start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
-            self.merge(spark, records.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), day)
+            number = self.merge(spark, records.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), day, number)
 
     def read_series(self, spark: SparkSession) -> DataFrame:
         """The series as of the last committed batch: every hour of the span for each series with a current line in it."""
