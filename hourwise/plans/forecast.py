@@ -275,8 +275,13 @@ def predictor_forecast(series: DataFrame, predictor: object, steps: int = HORIZO
     not know read as 0. The predictor travels with the job, so its class need not be installed on the workers, and its
     method is called with the rows of many series at once.
     """
-    rows = history_rows(series).withColumns({"provider": F.lit(None).cast("string"), "scale": F.lit(1.0)})
-    run = _path_batches([LogModel(predictor)], steps, PRICE_FLOOR, recursion.HISTORY_ROWS)
+    return unpriced_paths(history_rows(series), LogModel(predictor), steps)
+
+
+def unpriced_paths(rows: DataFrame, model: object, steps: int = HORIZON) -> DataFrame:
+    """``series_id, hour_ahead, ts, predicted_cost`` from rows as :func:`history_rows` has them, at no provider's prices."""
+    rows = rows.withColumns({"provider": F.lit(None).cast("string"), "scale": F.lit(1.0)})
+    run = _path_batches([model], steps, PRICE_FLOOR, recursion.HISTORY_ROWS)
     return rows.mapInPandas(run, PATH_SCHEMA).select("series_id", "hour_ahead", "ts", "predicted_cost")
 
 

@@ -66,47 +66,46 @@ def _micros(s: pd.Series) -> np.ndarray:
 CLOSED_SCHEMA = T.StructType(list(ROLLUP_SCHEMA.fields) + [T.StructField("closed", T.BooleanType())])
 
 
+def newest_versions(ids: np.ndarray, ingested: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The newest version of every line, in order of line ids; of equally new ones the first counts."""
+    order = np.lexsort((-ingested, ids))
+    order = order[np.append(True, np.diff(ids[order]) != 0)[:len(order)]]
+    return ids[order], ingested[order], costs[order]
+
+
 def _update_hour(key, pdfs, state):
     series_id, window_start = key
+    start = pd.Timestamp(window_start)
+    start = start.tz_localize("UTC") if start.tzinfo is None else start.tz_convert("UTC")
+
+    def row(costs, closed):
+        return pd.DataFrame({"series_id": [series_id], "window_start": [start], "window_end": [start + pd.Timedelta(hours=1)],
+                             "cost": [float(np.sum(np.asarray(costs, dtype=np.float64)))], "n_lines": [len(costs)],
+                             "closed": [closed]})
+
     if state.hasTimedOut:
         # The allowance has passed: emit the hour's final value once, then drop its state.
         if state.exists:
-            ids, ing, costs = state.get
-            start = pd.Timestamp(window_start)
-            start = start.tz_localize("UTC") if start.tzinfo is None else start.tz_convert("UTC")
-            yield pd.DataFrame({"series_id": [series_id], "window_start": [start],
-                                "window_end": [start + pd.Timedelta(hours=1)],
-                                "cost": [float(np.sum(np.asarray(costs, dtype=np.float64)))],
-                                "n_lines": [len(ids)], "closed": [True]})
+            yield row(state.get[2], True)
         state.remove()
         return
-    if state.exists:
-        ids, ing, costs = state.get
-        current = {int(r): (int(i), float(c)) for r, i, c in zip(ids, ing, costs)}
-    else:
-        current = {}
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        for r, i, c in zip(pdf["record_id"].to_numpy(), _micros(pdf["ingested_at"]), pdf["cost"].to_numpy()):
-            r, i, c = int(r), int(i), float(c)
-            old = current.get(r)
-            if old is None or i > old[0]:
-                current[r] = (i, c)
-    ids = sorted(current)
-    state.update((ids, [current[r][0] for r in ids], [current[r][1] for r in ids]))
-    start = pd.Timestamp(window_start)
-    start = start.tz_localize("UTC") if start.tzinfo is None else start.tz_convert("UTC")
+    known = state.get if state.exists else ([], [], [])
+    parts = [(np.array(known[0], dtype=np.int64), np.array(known[1], dtype=np.int64), np.array(known[2], dtype=np.float64))]
+    parts += [(pdf["record_id"].to_numpy(np.int64), _micros(pdf["ingested_at"]), pdf["cost"].to_numpy(np.float64)) for pdf in pdfs]
+    ids, ingested, costs = newest_versions(*[np.concatenate(column) for column in zip(*parts)])
+    state.update((ids.tolist(), ingested.tolist(), costs.tolist()))
     expire = start + pd.Timedelta(hours=ALLOWANCE_HOURS + 1)
-    state.setTimeoutTimestamp(int(expire.timestamp() * 1000))
-    total = float(np.sum(np.array([current[r][1] for r in ids], dtype=np.float64))) if ids else 0.0
-    yield pd.DataFrame({"series_id": [series_id], "window_start": [start], "window_end": [start + pd.Timedelta(hours=1)],
-                        "cost": [total], "n_lines": [len(ids)], "closed": [False]})
+    # A line that comes out of order can belong to an hour whose allowance has just passed; that hour closes next.
+    state.setTimeoutTimestamp(max(int(expire.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
+    yield row(costs, False)
 
 
 def rollup_stream(records: DataFrame) -> DataFrame:
-    """Streaming updates of (series, hour) totals; each emitted row is the hour's current value."""
-    lines = counted_lines(records).withWatermark("ingested_at", WATERMARK_DELAY)
+    """Streaming updates of (series, hour) totals; each emitted row is the hour's current value.
+
+    Late lines don't count, but they show how far the stream has come, so they move the watermark too.
+    """
+    lines = counted_lines(records.withWatermark("ingested_at", WATERMARK_DELAY))
     return lines.groupBy("series_id", "window_start").applyInPandasWithState(
         _update_hour, CLOSED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
