@@ -1,8 +1,8 @@
 """Budget alerts kept current while billing lines and dismissal events stream in.
 
-One streaming query reads both streams. Billing lines go through the hourly
-roll-up state; dismissal events pass through. Each micro-batch appends both to
-change logs and then recomputes the alerts of the series it touched, writing
+One streaming query reads both streams. Each micro-batch adds its billing lines
+to the hourly roll-up and appends its dismissal events to a log. It then
+recomputes the alerts of the series it touched, writing
 them over those series' buckets of the alert table. Recomputing a bucket from
 the logs gives the same rows however often it runs, so replays and restarts
 leave the table unchanged.
@@ -22,16 +22,10 @@ from hourwise.plans import alerts as alerts_plan
 from hourwise.plans.cost_series import SERIES_BUCKETS, SPAN_HOURS, SPAN_START
 from hourwise.sources import schemas
 from hourwise.sources.tables import read_written
-from hourwise.streaming.rollup import ROLLUP_SCHEMA, STREAM_HOURLY_ROLLUP_SQL, read_changelog, rollup_stream
+from hourwise.streaming.rollup import STREAM_HOURLY_ROLLUP_SQL, read_changelog, rollup_writer
 
 EVENT_COLUMNS = ("event_id", "series_id", "provider", "alert_ts", "op", "event_time")
-_COMMON = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("series_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("cost", T.DoubleType()), T.StructField("n_lines", T.LongType()),
-    T.StructField("event_id", T.LongType()), T.StructField("provider", T.StringType()),
-    T.StructField("alert_ts", T.TimestampType()), T.StructField("op", T.StringType()),
-    T.StructField("event_time", T.TimestampType())])
+LINE_COLUMNS = ("record_id", "series_id", "usage_start", "cost", "ingested_at")
 EVENT_SCHEMA = T.StructType([f for f in schemas.ALERT_DISMISSALS.fields if f.name in EVENT_COLUMNS])
 
 
@@ -39,13 +33,6 @@ def _bucket(col="series_id"):
     return F.pmod(F.xxhash64(col), F.lit(SERIES_BUCKETS))
 
 
-def _as_common(df: DataFrame, kind: str) -> DataFrame:
-    cols = {f.name for f in df.schema.fields}
-    return df.select(F.lit(kind).alias("kind"), *[
-        (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in _COMMON.fields if f.name != "kind"])
-
-
 def series_from_rollup(hourly: DataFrame, span_start: str = SPAN_START, span_hours: int = SPAN_HOURS) -> DataFrame:
     """Hourly roll-up rows placed on the dense span, 0 for hours without counted lines."""
     rows = (hourly.select("series_id", hours_between("window_start", span_start).alias("hour"), "cost")
@@ -64,49 +51,44 @@ class AlertSink:
         self.alerts = os.path.join(root, "alerts")
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    def refresh(self, spark: SparkSession, buckets: list[int]) -> None:
+    def refresh(self, spark: SparkSession, touched: DataFrame) -> None:
+        """Recomputes the alerts of all series in the buckets of ``touched`` series."""
+        buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
         if not buckets:
             return
         hourly = read_changelog(spark, self.hourly).where(_bucket().isin(buckets))
         events = self.read_events(spark).where(_bucket().isin(buckets))
-        series = series_from_rollup(hourly)
-        alerts = alerts_plan.budget_alert_job(series, events).withColumn("series_bucket", _bucket())
-        (alerts.repartition("series_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("series_bucket").parquet(self.alerts))
-        # A bucket whose series all lost their alerts still needs its old rows removed.
-        present = {r[0] for r in alerts.select("series_bucket").distinct().collect()}
-        for b in set(buckets) - present:
-            path = os.path.join(self.alerts, f"series_bucket={b}")
-            empty = spark.createDataFrame([], alerts.drop("series_bucket").schema)
-            empty.write.mode("overwrite").parquet(path)
+        # Thresholds and forecasts both read the newest hours only.
+        recent = series_from_rollup(hourly).where(F.col("hour") >= SPAN_HOURS - alerts_plan.THRESHOLD_WINDOW).persist()
+        alerts = alerts_plan.budget_alert_job(recent, events).withColumn("series_bucket", _bucket())
+        # A row without a series in every bucket, so that one whose series all lost their alerts is written over too.
+        marks = spark.range(SERIES_BUCKETS).select(F.col("id").alias("series_bucket")).where(F.col("series_bucket").isin(buckets))
+        (alerts.unionByName(marks, allowMissingColumns=True).repartition("series_bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("series_bucket").parquet(self.alerts))
+        recent.unpersist()
 
     def read_events(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
         return read_written(spark, full, self.events).drop("batch_id").dropDuplicates(["event_id"])
 
     def read_alerts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.alerts).drop("series_bucket").select(*alerts_plan.ALERT_COLUMNS)
+        return spark.read.parquet(self.alerts).where("rank IS NOT NULL").select(*alerts_plan.ALERT_COLUMNS)
 
     def writer(self):
+        add_lines = rollup_writer(self.hourly)
+
         def write(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            batch = batch.persist()
-            hourly = batch.where(F.col("kind") == "hourly").select(*[f.name for f in ROLLUP_SCHEMA.fields])
-            events = batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
-            hourly.write.mode("overwrite").parquet(os.path.join(self.hourly, f"batch_id={batch_id}"))
-            events.write.mode("overwrite").parquet(os.path.join(self.events, f"batch_id={batch_id}"))
-            buckets = [r[0] for r in batch.select(_bucket().alias("b")).distinct().collect()]
-            batch.unpersist()
-            self.refresh(spark, buckets)
+            add_lines(batch.where("event_id IS NULL").select(*LINE_COLUMNS), batch_id)
+            (batch.where("event_id IS NOT NULL").select(*EVENT_COLUMNS)
+             .write.mode("overwrite").parquet(os.path.join(self.events, f"batch_id={batch_id}")))
+            self.refresh(batch.sparkSession, batch)
         return write
 
 
 def start_alert_stream(records_stream: DataFrame, events_stream: DataFrame, sink: AlertSink,
                        available_now: bool = True):
-    hourly = _as_common(rollup_stream(records_stream).where(~F.col("closed")).drop("closed"), "hourly")
-    events = _as_common(events_stream.select(*EVENT_COLUMNS), "event")
-    writer = (hourly.unionByName(events).writeStream.foreachBatch(sink.writer())
-              .option("checkpointLocation", sink.checkpoint).outputMode("update"))
+    both = records_stream.select(*LINE_COLUMNS).unionByName(events_stream.select(*EVENT_COLUMNS), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(sink.writer()).option("checkpointLocation", sink.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -22,7 +22,7 @@ from hourwise.operators.recursion import EWMA_SPANS, HISTORY_ROWS
 from hourwise.plans.cost_series import SPAN_HOURS, SPAN_START
 from hourwise.plans.forecast import unpriced_paths
 from hourwise.sources.tables import read_written
-from hourwise.streaming.rollup import ROLLUP_SCHEMA, changelog_writer, rollup_stream
+from hourwise.streaming.rollup import ROLLUP_SCHEMA, rollup_writer
 
 #: ``n_hours`` closed hours since the start of the span, the newest costs, and the EWMA of each span over all hours.
 STATE_SCHEMA = "series_id string, history array<double>, ewma array<double>, n_hours long, batch_id long"
@@ -103,10 +103,10 @@ class ForecastSink:
         starts = forecast_starts(read_written(spark, STATE_SCHEMA, target), self.span_start)
         unpriced_paths(starts, self.model).write.mode("overwrite").parquet(self._folder("forecasts", 1 - turn))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Stores a batch of hourly values, and renews all forecasts if hours have closed."""
-        spark = batch.sparkSession
-        changelog_writer(self.hourly, self.closed)(batch, batch_id)
+    def write(self, lines: DataFrame, batch_id: int) -> None:
+        """Adds a batch of billing lines to the hourly values, and renews all forecasts if hours have closed."""
+        spark = lines.sparkSession
+        rollup_writer(self.hourly, self.closed)(lines, batch_id)
         closed = (spark.read.schema(ROLLUP_SCHEMA).parquet(os.path.join(self.closed, f"batch_id={batch_id}"))
                   .select("series_id", hours_between("window_start", self.span_start).alias("hour"), "cost")
                   .where((F.col("hour") >= 0) & (F.col("hour") < self.span_hours)))
@@ -129,6 +129,5 @@ class ForecastSink:
 
 def start_forecasts(lines: DataFrame, sink: ForecastSink, available_now: bool = True) -> StreamingQuery:
     """Starts the stream from billing lines to the forecasts in ``sink``."""
-    writer = (rollup_stream(lines).writeStream.foreachBatch(sink.write).option("checkpointLocation", sink.checkpoint)
-              .outputMode("update"))
+    writer = lines.writeStream.foreachBatch(sink.write).option("checkpointLocation", sink.checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -2,12 +2,13 @@
 
 A line belongs to the clock hour of ``usage_start`` and counts if it was
 ingested at most 24 hours after that hour ended. Per ``record_id`` only the
-latest counted version is kept. State lives per (series, hour) and expires
-once the ingestion watermark passes the hour's allowance, so it stays bounded
-by the lines of roughly one day.
+latest counted version is kept. An hour is open until the stream has passed its
+allowance. Each micro-batch joins its lines with those of the open hours in one
+aggregation, so the work and the stored lines stay bounded by the batch and
+roughly one day.
 
-The sink is an append-only change log: each micro-batch writes its updated
-hours to a folder named by its batch id. Replaying a batch after a restart
+The sink is an append-only change log: each micro-batch writes its hours and all
+open ones to a folder named by its batch id. Replaying a batch after a restart
 rewrites the same folder with the same rows, so the sink is idempotent; the
 current table is the newest row per (series, hour).
 """
@@ -16,25 +17,25 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hourwise.functions.numeric import finite_or_zero
+from hourwise.sources.tables import read_written
 
 ALLOWANCE_HOURS = 24
-WATERMARK_DELAY = "1 hour"
+#: How far lines may be out of order before the hours behind them close.
+DELAY_HOURS = 1
+HOUR_MICROS = 3_600_000_000
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("cost", T.DoubleType()),
     T.StructField("n_lines", T.LongType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("record_ids", T.ArrayType(T.LongType())), T.StructField("ingested", T.ArrayType(T.LongType())),
-    T.StructField("costs", T.ArrayType(T.DoubleType()))])
+HOUR = "struct<series_id: string, window_start: timestamp>"
+#: ``known_in`` is the hour in which a line was counted before the batch; ``seen`` is how far the stream has come.
+LINES_SCHEMA = f"record_id long, ingested_at timestamp, hour {HOUR}, cost double, known_in {HOUR}, seen long, batch_id long"
 
 
 def counted_lines(records: DataFrame, allowance_hours: int = ALLOWANCE_HOURS) -> DataFrame:
@@ -59,71 +60,68 @@ def batch_rollup(records: DataFrame, allowance_hours: int = ALLOWANCE_HOURS) ->
                     "cost", "n_lines"))
 
 
-def _micros(s: pd.Series) -> np.ndarray:
-    return ((pd.to_datetime(s, utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).to_numpy()
-
-
 CLOSED_SCHEMA = T.StructType(list(ROLLUP_SCHEMA.fields) + [T.StructField("closed", T.BooleanType())])
 
 
-def newest_versions(ids: np.ndarray, ingested: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The newest version of every line, in order of line ids; of equally new ones the first counts."""
-    order = np.lexsort((-ingested, ids))
-    order = order[np.append(True, np.diff(ids[order]) != 0)[:len(order)]]
-    return ids[order], ingested[order], costs[order]
-
-
-def _update_hour(key, pdfs, state):
-    series_id, window_start = key
-    start = pd.Timestamp(window_start)
-    start = start.tz_localize("UTC") if start.tzinfo is None else start.tz_convert("UTC")
-
-    def row(costs, closed):
-        return pd.DataFrame({"series_id": [series_id], "window_start": [start], "window_end": [start + pd.Timedelta(hours=1)],
-                             "cost": [float(np.sum(np.asarray(costs, dtype=np.float64)))], "n_lines": [len(costs)],
-                             "closed": [closed]})
-
-    if state.hasTimedOut:
-        # The allowance has passed: emit the hour's final value once, then drop its state.
-        if state.exists:
-            yield row(state.get[2], True)
-        state.remove()
-        return
-    known = state.get if state.exists else ([], [], [])
-    parts = [(np.array(known[0], dtype=np.int64), np.array(known[1], dtype=np.int64), np.array(known[2], dtype=np.float64))]
-    parts += [(pdf["record_id"].to_numpy(np.int64), _micros(pdf["ingested_at"]), pdf["cost"].to_numpy(np.float64)) for pdf in pdfs]
-    ids, ingested, costs = newest_versions(*[np.concatenate(column) for column in zip(*parts)])
-    state.update((ids.tolist(), ingested.tolist(), costs.tolist()))
-    expire = start + pd.Timedelta(hours=ALLOWANCE_HOURS + 1)
-    # A line that comes out of order can belong to an hour whose allowance has just passed; that hour closes next.
-    state.setTimeoutTimestamp(max(int(expire.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-    yield row(costs, False)
-
-
-def rollup_stream(records: DataFrame) -> DataFrame:
-    """Streaming updates of (series, hour) totals; each emitted row is the hour's current value.
-
-    Late lines don't count, but they show how far the stream has come, so they move the watermark too.
-    """
-    lines = counted_lines(records.withWatermark("ingested_at", WATERMARK_DELAY))
-    return lines.groupBy("series_id", "window_start").applyInPandasWithState(
-        _update_hour, CLOSED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+class HourlyRollup:
+    """Hourly costs kept up to date batch by batch.
 
+    The lines of open hours lie in two folders that take turns: a batch reads those that the batch before it wrote, and
+    writes the other folder. So a batch that is repeated after a restart finds the same lines again.
+    """
 
-def changelog_writer(sink: str, closed_sink: str | None = None):
-    """A ``foreachBatch`` function writing each batch's updates to ``sink/batch_id=<id>``.
+    def __init__(self, root: str, allowance_hours: int = ALLOWANCE_HOURS):
+        self.root, self.allowance_hours = root, allowance_hours
+
+    def _folder(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"lines-{batch_id % 2}")
+
+    def _closed(self, hour: str) -> Column:
+        return F.unix_micros(hour) + (self.allowance_hours + 1 + DELAY_HOURS) * HOUR_MICROS < F.col("seen")
+
+    def add(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The hours of a batch's lines and all open hours, with their costs so far; ``closed`` ones won't change again.
+
+        Late lines don't count, but they show how far the stream has come, so they close hours too.
+        """
+        spark = records.sparkSession
+        before = read_written(spark, LINES_SCHEMA, self._folder(batch_id - 1)).where(F.col("batch_id") == batch_id - 1)
+        seen = records.select(F.unix_micros("ingested_at").alias("seen")).union(before.select("seen")).agg(F.max("seen")).first()[0]
+        new = counted_lines(records, self.allowance_hours).select(
+            "record_id", "ingested_at", F.struct("series_id", "window_start").alias("hour"), "cost")
+        known = (before.where(~self._closed("hour.window_start")).select("record_id", "ingested_at", "hour", "cost")
+                 .withColumn("known_in", F.col("hour")))
+        (new.unionByName(known, allowMissingColumns=True).groupBy("record_id")
+         .agg(F.max_by(F.struct("ingested_at", "hour", "cost"), "ingested_at").alias("line"), F.max("known_in").alias("known_in"))
+         .select("record_id", "line.*", "known_in", F.lit(seen).cast("long").alias("seen"), F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").parquet(self._folder(batch_id)))
+
+        lines = read_written(spark, LINES_SCHEMA, self._folder(batch_id))
+        amount = F.col("cost").cast("decimal(38,18)")
+        # An hour that a line has left is listed too, so that it loses the line's cost.
+        left = lines.where("known_in != hour").select("known_in.*", F.lit(0).cast("decimal(38,18)"), F.lit(0), "seen")
+        return (lines.select("hour.*", amount.alias("cost"), F.lit(1).alias("n_lines"), "seen").union(left)
+                .groupBy("series_id", "window_start", "seen")
+                .agg(F.sum("cost").cast("double").alias("cost"), F.sum("n_lines").alias("n_lines"))
+                .select("series_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                        "cost", "n_lines", self._closed("window_start").alias("closed")))
+
+
+def rollup_writer(sink: str, closed_sink: str | None = None):
+    """A ``foreachBatch`` function that adds a batch of billing lines and writes its hours to ``sink/batch_id=<id>``.
 
     With ``closed_sink``, hours whose allowance has passed are also appended there,
     once each, for consumers that need final hourly values in order.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(~F.col("closed")).drop("closed").write.mode("overwrite").parquet(
-            os.path.join(sink, f"batch_id={batch_id}"))
+    rollup = HourlyRollup(f"{sink}-open")
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        path = os.path.join(sink, f"batch_id={batch_id}")
+        rollup.add(records, batch_id).write.mode("overwrite").parquet(path)
         if closed_sink:
-            batch.where(F.col("closed")).drop("closed").write.mode("overwrite").parquet(
-                os.path.join(closed_sink, f"batch_id={batch_id}"))
-        batch.unpersist()
+            hours = read_written(records.sparkSession, CLOSED_SCHEMA, path)
+            (hours.where("closed AND n_lines > 0").drop("closed").write.mode("overwrite")
+             .parquet(os.path.join(closed_sink, f"batch_id={batch_id}")))
     return write
 
 
@@ -136,18 +134,19 @@ def changelog_writer_plain(sink: str):
 
 def read_changelog(spark: SparkSession, sink: str, keys=("series_id", "window_start"),
                    schema: T.StructType = ROLLUP_SCHEMA) -> DataFrame:
-    """The newest row per key over all written batches."""
+    """The newest row per key over all written batches, without hours that have lost all their lines."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(full).parquet(sink)
     cols = [f.name for f in schema.fields if f.name not in keys]
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-            .select(*keys, *[F.col("r")[c].alias(c) for c in cols]))
+    newest = (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+              .select(*keys, *[F.col("r")[c].alias(c) for c in cols]))
+    return newest.where("n_lines > 0") if "n_lines" in cols else newest
 
 
 def start_rollup(records_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                  closed_sink: str | None = None):
-    writer = rollup_stream(records_stream).writeStream.foreachBatch(changelog_writer(sink, closed_sink)) \
-        .option("checkpointLocation", checkpoint).outputMode("update")
+    writer = (records_stream.writeStream.foreachBatch(rollup_writer(sink, closed_sink))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
