@@ -8,6 +8,9 @@ when it moves to another series, and the sum over all batches is the current ser
 A batch counts once it is committed, which is its last step. Readers and later batches see committed batches only, and
 a restart after a crash writes the unfinished batch again. Lines that are not newer than their stored version change
 nothing, so merging a day twice is harmless. A line without an ingestion time is no version of anything and is left out.
+
+The log of lines grows with every batch, so a merge must not shuffle it. The ids of a day's lines go to where the log
+is read, and only the stored versions of these lines are moved.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ VERSION = "series_id string, hour bigint, cost decimal(38,18)"
 LINES = f"record_id bigint, ingested_at timestamp, new struct<{VERSION}>, old struct<{VERSION}>, batch int"
 HOURS = f"{VERSION}, n_lines bigint, batch int"
 COMMITS = "number int, day date"
+#: A batch of more lines is joined with the log by a shuffle, since its ids would fill the memory of each machine.
+BROADCAST_LINES = 2_000_000
 
 
 class CostSeriesStore:
@@ -49,14 +54,19 @@ class CostSeriesStore:
                            finite_or_zero("cost").cast("decimal(38,18)").alias("cost"))
         return records.where("ingested_at IS NOT NULL").select("record_id", version.alias("version"), F.col("ingested_at").alias("arrived"))
 
-    def merge(self, spark: SparkSession, batch: DataFrame, day: dt.date, done: int | None = None) -> int:
+    def stored_versions(self, spark: SparkSession, batch: DataFrame, done: int, n_lines: int) -> DataFrame:
+        """What the batches up to ``done`` hold of the lines in a batch of ``n_lines``."""
+        ids = batch.where("ingested_at IS NOT NULL").select(F.col("record_id").alias("id"))
+        ids = F.broadcast(ids) if n_lines <= BROADCAST_LINES else ids
+        return (read_written(spark, LINES, self.lines).where(F.col("batch") <= done)
+                .join(ids, F.col("record_id").eqNullSafe(F.col("id")), "left_semi")
+                .select("record_id", F.col("new").alias("version"), F.col("ingested_at").alias("known")))
+
+    def merge(self, spark: SparkSession, batch: DataFrame, day: dt.date, done: int | None = None, n_lines: int | None = None) -> int:
         """Merge one day's lines after batch ``done`` (the last committed one) and return the new batch's number."""
         done = self._committed(spark)[0] if done is None else done
         number = done + 1
-        same = F.col("record_id").eqNullSafe(F.col("id"))
-        stored = (read_written(spark, LINES, self.lines).where(F.col("batch") <= done)
-                  .join(batch.where("ingested_at IS NOT NULL").select(F.col("record_id").alias("id")), same, "left_semi")
-                  .select("record_id", F.col("new").alias("version"), F.col("ingested_at").alias("known")))
+        stored = self.stored_versions(spark, batch, done, batch.count() if n_lines is None else n_lines)
         changed = (self._versions(batch).unionByName(stored, allowMissingColumns=True).groupBy("record_id")
                    .agg(F.max("arrived").alias("ingested_at"), F.max("known").alias("known"),
                         F.max_by("version", "arrived").alias("new"), F.max_by("version", "known").alias("old"))
@@ -78,10 +88,10 @@ class CostSeriesStore:
         """Merge every ingestion day after the last merged one, oldest first."""
         number, done = self._committed(spark)
         later = records if done is None else records.where(F.col("ingested_at") >= F.lit(done + dt.timedelta(days=1)).cast("timestamp"))
-        days = later.where("ingested_at IS NOT NULL").select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()
-        for (day,) in days:
+        days = later.where("ingested_at IS NOT NULL").groupBy(F.to_date("ingested_at").alias("day")).count().orderBy("day").collect()
+        for day, n_lines in days:
             start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
-            number = self.merge(spark, records.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), day, number)
+            number = self.merge(spark, records.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), day, number, n_lines)
 
     def read_series(self, spark: SparkSession) -> DataFrame:
         """The series as of the last committed batch: every hour of the span for each series with a current line in it."""

@@ -99,3 +99,21 @@ def test_an_unfinished_batch_does_not_count(spark):
     assert _rows(store.read_series(spark)) == before
     store.merge_by_day(spark, records)
     assert _rows(store.read_series(spark)) == _rows(CS.hourly_cost_series(records))
+
+
+def test_a_merge_does_not_shuffle_the_stored_lines(spark, capsys):
+    records = _lines(spark)
+    store = CostSeriesStore(work_dir(spark, "upsert_shuffle"))
+    store.merge_by_day(spark, records.where("ingested_at < '2024-01-03'"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        last = records.where("ingested_at >= '2024-01-03'")
+        stored = store.stored_versions(spark, last, 2, 4)
+        assert [r.record_id for r in stored.collect()] == [1]
+        stored.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        store.merge_by_day(spark, records)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert _rows(store.read_series(spark)) == _rows(CS.hourly_cost_series(records))
