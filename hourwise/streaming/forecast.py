@@ -5,8 +5,9 @@ is bounded: the last 337 hourly costs (enough for the longest lag and window)
 and the EWMAs over all hours. Hours with no billing lines never close on their
 own, so a gap between closed hours counts as 0, as in the dense series. Hours
 may arrive in any order: an EWMA is a weighted sum, so a late hour is added
-with the weight of its age. After each batch a series' 48-hour path is
-recomputed with the saved horizon-1 model, one path per provider price scale.
+with the weight of its age. After each batch the 48-hour paths of its series are
+recomputed with the saved horizon-1 model, one path per provider price scale,
+many series at a time.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hourwise.operators import recursion
-from hourwise.plans.alerts import HORIZON, PRICE_FLOOR
+from hourwise.plans.alerts import HORIZON
+from hourwise.plans.forecast import priced_paths
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("as_of", T.TimestampType()),
@@ -30,6 +33,10 @@ STATE_SCHEMA = T.StructType([
     T.StructField("history", T.ArrayType(T.DoubleType())), T.StructField("first", T.LongType()),
     T.StructField("first_cost", T.DoubleType()), T.StructField("last", T.LongType()),
     T.StructField("ewma", T.ArrayType(T.DoubleType()))])
+START_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()), T.StructField("history", T.ArrayType(T.DoubleType())),
+    T.StructField("last_ts", T.TimestampType()), *[T.StructField(f"ewma_{s}h", T.DoubleType()) for s in recursion.EWMA_SPANS],
+    T.StructField("median", T.DoubleType())])
 ALPHA = np.array([2.0 / (s + 1.0) for s in recursion.EWMA_SPANS])
 
 
@@ -78,44 +85,32 @@ class SeriesHours:
         return (self.ewma - ALPHA * self.history[-1]) / (1 - ALPHA)
 
 
-def _update_series(ensemble, scales: dict, steps: int):
-    spans = recursion.EWMA_SPANS
-    length = recursion.HISTORY_ROWS
-
-    def update(key, pdfs, state):
-        (series_id,) = key
-        known = None
-        if state.exists:
-            history, first, first_cost, last, ewma = state.get
-            known = SeriesHours(list(history), first, first_cost, last, np.array(ewma))
-        for pdf in pdfs:
-            hours = (pd.to_datetime(pdf["window_start"], utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(hours=1)
-            for hour, cost in zip(hours.tolist(), pdf["cost"].tolist()):
-                if known is None:
-                    known = SeriesHours.start(hour, cost)
-                else:
-                    known.add(hour, cost)
-        if known is None:
-            return
-        state.update((known.history, known.first, known.first_cost, known.last, known.ewma.tolist()))
-        hist, prev, last = known.history, known.ewma_before(), known.last * 3600
-        h = np.full((1, length), np.nan)
-        h[0, length - len(hist):] = hist
-        h[0, :length - len(hist)] = hist[0]
-        ewma_prev = {s: np.array([prev[i]]) for i, s in enumerate(spans)}
-        median = np.array([float(np.median(hist))])
-        as_of = pd.Timestamp(last + 3600, unit="s", tz="UTC")
-        for provider, scale in sorted(scales.items()):
-            path = recursion.recursive_paths(h, ewma_prev, np.array([float(last)]), median, np.array([scale]),
-                                             [ensemble], steps, PRICE_FLOOR)[0][0]
-            yield pd.DataFrame({"series_id": series_id, "as_of": as_of, "provider": provider,
-                                "hour_ahead": np.arange(1, steps + 1, dtype=np.int32),
-                                "ts": [as_of + pd.Timedelta(hours=k) for k in range(steps)],
-                                "predicted_cost": path})
-    return update
+def _update_series(key, pdfs, state):
+    """Adds a series' closed hours to its state and returns the start of its next forecast."""
+    (series_id,) = key
+    known = None
+    if state.exists:
+        history, first, first_cost, last, ewma = state.get
+        known = SeriesHours(list(history), first, first_cost, last, np.array(ewma))
+    for pdf in pdfs:
+        hours = (pd.to_datetime(pdf["window_start"], utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(hours=1)
+        for hour, cost in zip(hours.tolist(), pdf["cost"].tolist()):
+            if known is None:
+                known = SeriesHours.start(hour, cost)
+            else:
+                known.add(hour, cost)
+    if known is None:
+        return
+    state.update((known.history, known.first, known.first_cost, known.last, known.ewma.tolist()))
+    before = {f"ewma_{s}h": [e] for s, e in zip(recursion.EWMA_SPANS, known.ewma_before())}
+    yield pd.DataFrame({"series_id": [series_id], "history": [known.history], "last_ts": [pd.Timestamp(known.last * 3600, unit="s", tz="UTC")],
+                        **before, "median": [float(np.median(known.history))]})
 
 
 def forecast_stream(closed_hours: DataFrame, ensemble, scales: dict, steps: int = HORIZON) -> DataFrame:
     """Streaming forecast updates keyed by series from a stream of closed hourly costs."""
-    return closed_hours.groupBy("series_id").applyInPandasWithState(
-        _update_series(ensemble, scales, steps), FORECAST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    starts = closed_hours.groupBy("series_id").applyInPandasWithState(
+        _update_series, START_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    as_of = F.col("ts") - F.make_dt_interval(hours=F.col("hour_ahead") - 1)
+    return priced_paths(starts, [ensemble], scales, steps).select(
+        "series_id", as_of.alias("as_of"), "provider", "hour_ahead", "ts", "predicted_cost")

@@ -55,3 +55,25 @@ def test_stream_equals_batch_forecast(spark, sf001):
     want = {(r.series_id, r.provider, r.hour_ahead): r.predicted_cost for r in fc.recursive_forecast(dense, *models, scales).collect()}
     assert got == pytest.approx(want)
     assert len(want) == 3 * 2 * 48
+
+
+class RowCounter:
+    """Stands in for a model: predicts the number of rows that it is called with."""
+
+    feature_names = ["lag_cost_0h"]
+
+    def predict_log(self, x):
+        return np.full(len(x), np.log1p(len(x)))
+
+
+def test_series_of_a_batch_are_forecast_together(spark):
+    root = work_dir(spark, "stream-forecast-together")
+    (spark.range(40).select(F.concat(F.lit("s"), "id").alias("series_id"), F.lit("2024-01-05 00:00:00").cast("timestamp").alias("window_start"),
+                            F.lit("2024-01-05 01:00:00").cast("timestamp").alias("window_end"), F.lit(1.0).alias("cost"), F.lit(1).cast("long").alias("n_lines"))
+     .write.parquet(f"{root}/closed"))
+    stream = spark.readStream.schema(ROLLUP_SCHEMA).parquet(f"{root}/closed")
+    (sf.forecast_stream(stream, RowCounter(), {"aws": 1.0, "azure": 1.0}, steps=2).writeStream.foreachBatch(changelog_writer_plain(f"{root}/paths"))
+     .option("checkpointLocation", f"{root}/checkpoint").outputMode("update").trigger(availableNow=True).start().awaitTermination())
+    n, least, most = spark.read.parquet(f"{root}/paths").agg(F.count("*"), F.min("predicted_cost"), F.max("predicted_cost")).first()
+    assert n == 40 * 2 * 2
+    assert least > 1.5 and most > 2.5
